@@ -25,6 +25,11 @@ def _classify(cum_pct):
             .otherwise(F.lit("C")))
 
 
+def _abc_columns(revenue: DataFrame) -> list[str]:
+    lead = ["product_id", "category", "sales", "unit_cost", "annual_revenue"]
+    return [c for c in lead if c in revenue.columns] + [c for c in revenue.columns if c not in lead]
+
+
 def abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
                 n_ranges: int | None = None) -> DataFrame:
     """Exact running revenue share and ABC class for every catalogue row.
@@ -60,8 +65,7 @@ def abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     cum_pct = cum.cast("double") / F.when(total == 0, F.lit(1.0)).otherwise(total)
     out = (ranged.join(F.broadcast(offsets), "__range")
            .withColumn("cum_pct", cum_pct))
-    cols = [c for c in revenue.columns]
-    return out.select(*cols, "cum_pct", _classify(F.col("cum_pct")).alias("abc_class"))
+    return out.select(*_abc_columns(revenue), "cum_pct", _classify(F.col("cum_pct")).alias("abc_class"))
 
 
 def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
@@ -115,7 +119,7 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     w = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     heavy = (joined.filter(F.col("__heavy"))
              .withColumn("cum_pct", (F.col("__off") + F.sum("__vd").over(w)).cast("double") / denom))
-    cols = list(revenue.columns)
+    cols = _abc_columns(revenue)
     out = light.select(*cols, "cum_pct").unionByName(heavy.select(*cols, "cum_pct"))
     return out.withColumn("abc_class", _classify(F.col("cum_pct")))
 
