@@ -410,6 +410,9 @@ FROM (VALUES
 JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM clean_feed) ON COLUMNS(*) INTO NAME column_name VALUE non_null)
 USING (column_name)"""
 
+CURRENT_STOCK_TOTALS_SQL = _with(*_BASE) + \
+    "SELECT product_id, total_sales_to_date, current_stock FROM inventory"
+
 # Query name -> reference SQL, for the jobs whose result is stated exactly.
 BY_QUERY = {
     "load_products": LOAD_PRODUCTS_SQL,
