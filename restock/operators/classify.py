@@ -104,9 +104,10 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
                                              Window.unboundedFollowing)).alias("__total"))
     total_d = F.col("__total").cast("double")
     denom = F.when(total_d == 0, F.lit(1.0)).otherwise(total_d)
+    # A bucket is heavy when interpolating inside it could miss by more than the
+    # tolerance. Zero-revenue rows add nothing, so a large zero block is never heavy.
     stats = stats.withColumn(
-        "__heavy", (F.col("__bsum").cast("double") > F.lit(tolerance) * F.abs(denom))
-        & (F.col("__bmax") > F.col("__bmin")))
+        "__heavy", F.col("__bsum").cast("double") > F.lit(tolerance) * F.abs(denom))
     joined = bucketed.join(F.broadcast(stats), "__b")
 
     light = joined.filter(~F.col("__heavy"))

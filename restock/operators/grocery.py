@@ -125,17 +125,13 @@ def grocery_to_products(raw: DataFrame,
         count("Stock_Quantity").alias("current_stock"))
 
 
-def _weight(d: Column) -> Column:
-    """Integer day weight: 13 on Saturday and Sunday, 10 on weekdays (weekends +30%)."""
-    return F.when(F.dayofweek(d).isin(1, 7), F.lit(13)).otherwise(F.lit(10))
-
-
 def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
                  default_span_days: int = settings.DEFAULT_SPAN_DAYS) -> DataFrame:
     """Spread each feed row's sales volume over its receipt-to-last-order days.
 
-    Each day gets floor(T * w / S) units, w its weight and S the span's weight
-    sum; the remaining units (fewer than the days) each go to a day drawn
+    Weekdays weigh 10 and weekend days 13 (weekends +30%). Each day gets
+    floor(T * w / S) units, w its weight and S the span's weight sum (the
+    weekend count has a closed form, so no per-day arrays are built); the remaining units (fewer than the days) each go to a day drawn
     uniformly with replacement. Draws hash (seed, row key, unit index), so the
     result does not depend on partitioning or retries. Days left at 0 are
     dropped; each row's days sum to its total. Repeated feed rows are spread
@@ -160,24 +156,38 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
         F.concat_ws(":", F.xxhash64(*[F.col(c).cast("string") for c in feed.columns]).cast("string"),
                     F.monotonically_increasing_id().cast("string")).alias("__row"))
     base = base.filter(F.col("total") > 0)
-    days = base.withColumn("n_days", (F.datediff("last_day", "first_day") + 1).cast("int"))
-    days = days.withColumn("__weights", F.transform(
-        F.sequence(F.lit(0), F.col("n_days") - 1), lambda i: _weight(F.date_add("first_day", i))))
-    days = days.withColumn("__wsum", F.aggregate("__weights", F.lit(0).cast("long"),
-                                                 lambda acc, w: acc + w))
-    days = days.withColumn("__floors", F.transform(
-        "__weights", lambda w: F.floor(F.col("total") * w / F.col("__wsum")).cast("long")))
-    days = days.withColumn("__left", F.col("total") - F.aggregate(
-        "__floors", F.lit(0).cast("long"), lambda acc, x: acc + x))
+    n_days = (F.datediff("last_day", "first_day") + 1).cast("long")
+    # Weekend days in the span: two per full week plus those in the last partial week.
+    tail_start = F.date_add("first_day", (F.floor(n_days / 7) * 7).cast("int"))
+    tail_weekend = F.size(F.filter(
+        F.sequence(F.lit(0), F.lit(6)),
+        lambda i: (i < F.pmod(n_days, F.lit(7))) & F.dayofweek(F.date_add(tail_start, i)).isin(1, 7)))
+    spans = base.select("product_id", "category", "total", "first_day", "__row",
+                        n_days.alias("n_days"),
+                        (F.floor(n_days / 7) * 2 + tail_weekend).cast("long").alias("n_weekend"))
+    wsum = F.col("n_days") * 10 + F.col("n_weekend") * 3
+    spans = spans.select(
+        "*",
+        F.expr("(total * 10) div (n_days * 10 + n_weekend * 3)").alias("per_weekday"),
+        F.expr("(total * 13) div (n_days * 10 + n_weekend * 3)").alias("per_weekend"),
+        wsum.alias("wsum"))
+    spans = spans.withColumn(
+        "__left", F.col("total") - (F.col("n_days") - F.col("n_weekend")) * F.col("per_weekday")
+        - F.col("n_weekend") * F.col("per_weekend"))
     keys = ["__row", "product_id", "category", "first_day"]
-    floors = days.select(*keys, F.posexplode("__floors").alias("__i", "units"))
+    day_i = F.explode(F.sequence(F.lit(0), (F.col("n_days") - 1).cast("int"))).alias("__i")
+    floors = spans.select(*keys, "per_weekday", "per_weekend", day_i).select(
+        *keys, "__i",
+        F.when(F.dayofweek(F.date_add("first_day", F.col("__i"))).isin(1, 7), F.col("per_weekend"))
+        .otherwise(F.col("per_weekday")).cast("long").alias("units"))
     # Leftover units (fewer than the days): each hashed onto one day of the span.
-    leftover = days.filter(F.col("__left") > 0).select(
-        *keys, "n_days", F.explode(F.sequence(F.lit(1), F.col("__left").cast("int"))).alias("__u"))
-    extras = leftover.select(
-        *keys, F.pmod(F.xxhash64(F.lit(seed), F.col("__row"), F.col("__u")),
-                      F.col("n_days")).cast("int").alias("__i"),
-        F.lit(1).cast("long").alias("units"))
+    extras = (spans.filter(F.col("__left") > 0)
+              .select(*keys, "n_days",
+                      F.explode(F.sequence(F.lit(1), F.col("__left").cast("int"))).alias("__u"))
+              .select(*keys,
+                      F.pmod(F.xxhash64(F.lit(seed), F.col("__row"), F.col("__u")),
+                             F.col("n_days")).cast("int").alias("__i"),
+                      F.lit(1).cast("long").alias("units")))
     spread = (floors.unionByName(extras)
               .groupBy(*keys, "__i").agg(F.sum("units").alias("sales"))
               .filter(F.col("sales") > 0))

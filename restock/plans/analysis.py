@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,34 @@ from restock.operators import classify, cleaning, demand, forecast, replenish, s
 from restock.sources import readers, writers
 
 
-@dataclass
 class Prepared:
-    """Cleaned inputs and the derived demand tables, all lazy DataFrames."""
+    """Cleaned inputs and the derived demand tables.
+
+    Each table is built on first use, so a job that needs only the log never
+    plans the catalogue side. All tables are lazy DataFrames.
+    """
+
+    def __init__(self, products_raw: DataFrame, txns_raw: DataFrame):
+        readers.require_columns(products_raw, readers.schemas.PRODUCTS_REQUIRED, "Products table")
+        readers.require_columns(txns_raw, readers.schemas.SALE_TXNS_REQUIRED, "Sales log")
+        self._products_raw = products_raw
+        self._txns_raw = txns_raw
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return cleaning.clean_products(self._products_raw)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return cleaning.clean_transactions(self._txns_raw)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return demand.daily_sales(self.transactions)
 
-    products: DataFrame
-    transactions: DataFrame
-    daily: DataFrame
-    inventory: DataFrame
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return demand.current_stock(self.products, self.daily)
 
     def features(self) -> DataFrame:
         return demand.rolling_features(self.daily)
@@ -33,13 +54,7 @@ class Prepared:
 
 def prepare(products_raw: DataFrame, txns_raw: DataFrame) -> Prepared:
     """Clean catalogue and log; build daily demand and inventory."""
-    readers.require_columns(products_raw, readers.schemas.PRODUCTS_REQUIRED, "Products table")
-    readers.require_columns(txns_raw, readers.schemas.SALE_TXNS_REQUIRED, "Sales log")
-    products = cleaning.clean_products(products_raw)
-    txns = cleaning.clean_transactions(txns_raw)
-    daily = demand.daily_sales(txns)
-    inventory = demand.current_stock(products, daily)
-    return Prepared(products, txns, daily, inventory)
+    return Prepared(products_raw, txns_raw)
 
 
 def prepare_datasets(spark: SparkSession, products_path: str, txns_path: str) -> Prepared:

@@ -45,14 +45,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             else:
                 cols.append(F.col(f"`{c}`"))
         return raw.select(*cols)
-    present = set(spark.read.parquet(path).columns)
-    declared = T.StructType([f for f in schema.fields if f.name in present])
-    extra = [c for c in spark.read.parquet(path).columns if c not in declared.fieldNames()]
-    if not extra:
-        return spark.read.schema(declared).parquet(path)
     df = spark.read.parquet(path)
-    casts = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
-    return df.select(*casts, *extra)
+    present = set(df.columns)
+    declared = [f for f in schema.fields if f.name in present]
+    names = {f.name for f in declared}
+    casts = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared]
+    return df.select(*casts, *[c for c in df.columns if c not in names])
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> DataFrame:
