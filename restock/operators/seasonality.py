@@ -24,42 +24,26 @@ def _next_odd(x: float) -> int:
     return n if n % 2 == 1 else n + 1
 
 
-def _loess_at(y: np.ndarray, xs: np.ndarray, left: np.ndarray, length: int, span: int,
-              rw: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Locally linear fits of the rows of ``y`` (positions 1..n) at points ``xs``.
+# Window geometry per (length, span, extend); a plain dict so it travels with the
+# kernel to Python workers.
+_GEOMETRY: dict = {}
 
-    ``y`` is (batch, n); window m starts at 1-based position ``left[m]`` and holds
-    ``length`` points. Returns fits and a mask of fits that were possible, both
-    (batch, len(xs)).
+
+def _geometry(n: int, span: int, extend: bool):
+    """Evaluation points, window positions and tricube weights for a series of length n.
+
+    They depend only on (n, span), so they are computed once per length and
+    reused for every series, pass and robustness iteration.
     """
-    n = y.shape[1]
-    pos = left[:, None] + np.arange(length)[None, :]          # (m, length), 1-based
-    dist = np.abs(pos - xs[:, None])
-    h = np.maximum(xs - left, left + length - 1 - xs).astype(float)
-    if span > n:
-        h = h + (span - n) // 2
-    h = h[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        r = np.where(h > 0, dist / h, 0.0)
-    w = np.where(dist <= 0.999 * h, np.where(dist <= 0.001 * h, 1.0, (1 - r ** 3) ** 3), 0.0)
-    w = np.broadcast_to(w, (y.shape[0],) + w.shape)
-    if rw is not None:
-        w = w * rw[:, pos - 1]
-    total = w.sum(axis=2)
-    ok = total > 0
-    w = np.divide(w, total[..., None], out=np.zeros(w.shape), where=ok[..., None])
-    rng = float(n - 1)
-    a = (w * pos).sum(axis=2)
-    c = (w * (pos - a[..., None]) ** 2).sum(axis=2)
-    slope_ok = (h[:, 0] > 0) & (np.sqrt(c) > 0.001 * rng)
-    b = np.where(slope_ok, (xs - a) / np.where(slope_ok, c, 1.0), 0.0)
-    w = w * (b[..., None] * (pos - a[..., None]) + 1.0)
-    fit = (w * y[:, pos - 1]).sum(axis=2)
-    return fit, ok
+    key = (n, span, extend)
+    if key not in _GEOMETRY:
+        if len(_GEOMETRY) > 512:
+            _GEOMETRY.clear()
+        _GEOMETRY[key] = _build_geometry(n, span, extend)
+    return _GEOMETRY[key]
 
 
-def _windows(n: int, span: int, extend: bool):
-    """Evaluation points and sliding window starts for a series of length n."""
+def _build_geometry(n: int, span: int, extend: bool):
     length = min(span, n)
     xs = np.arange(1, n + 1, dtype=float)
     if span >= n:
@@ -70,7 +54,53 @@ def _windows(n: int, span: int, extend: bool):
     if extend:
         xs = np.concatenate([[0.0], xs, [float(n + 1)]])
         left = np.concatenate([[1], left, [max(1, n - span + 1)]])
-    return xs, left, length
+    pos = left[:, None] + np.arange(length)[None, :]          # (m, length), 1-based
+    dist = np.abs(pos - xs[:, None])
+    h = np.maximum(xs - left, left + length - 1 - xs).astype(float)
+    if span > n:
+        h = h + (span - n) // 2
+    hh = h[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.where(hh > 0, dist / hh, 0.0)
+    w0 = np.where(dist <= 0.999 * hh, np.where(dist <= 0.001 * hh, 1.0, (1 - r ** 3) ** 3), 0.0)
+    posf = pos.astype(float)
+    return xs, pos - 1, posf, posf ** 2, w0, h > 0
+
+
+def _loess_at(y: np.ndarray, span: int, rw: np.ndarray | None,
+              extend: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Locally linear fits of the rows of ``y`` (batch, n) at every position.
+
+    Each fit is a weighted least-squares line through the ``span`` nearest
+    points with tricube weights (times robustness weights ``rw``), evaluated
+    at the point; with ``extend`` also one step beyond each end. Returns fits
+    and a mask of fits that were possible, both (batch, points).
+    """
+    n = y.shape[1]
+    xs, idx, pos, pos2, w0, h_pos = _geometry(n, span, extend)
+    yg = y[:, idx]                                            # (batch, m, length)
+    if rw is None:
+        s0 = np.broadcast_to(w0.sum(axis=1), (y.shape[0], len(xs)))
+        s1 = np.broadcast_to((w0 * pos).sum(axis=1), s0.shape)
+        s2 = np.broadcast_to((w0 * pos2).sum(axis=1), s0.shape)
+        sy = np.einsum("ml,bml->bm", w0, yg)
+        spy = np.einsum("ml,bml->bm", w0 * pos, yg)
+    else:
+        w = w0[None, :, :] * rw[:, idx]
+        s0 = w.sum(axis=2)
+        s1 = np.einsum("bml,ml->bm", w, pos)
+        s2 = np.einsum("bml,ml->bm", w, pos2)
+        wy = w * yg
+        sy = wy.sum(axis=2)
+        spy = np.einsum("bml,ml->bm", wy, pos)
+    ok = s0 > 0
+    safe = np.where(ok, s0, 1.0)
+    a = s1 / safe
+    c = np.maximum(s2 / safe - a ** 2, 0.0)
+    slope_ok = h_pos[None, :] & (np.sqrt(c) > 0.001 * float(n - 1))
+    b = np.where(slope_ok, (xs[None, :] - a) / np.where(slope_ok, c, 1.0), 0.0)
+    fit = (sy + b * (spy - a * sy)) / safe
+    return fit, ok
 
 
 def _loess_smooth(y: np.ndarray, span: int, rw: np.ndarray | None, extend: bool = False) -> np.ndarray:
@@ -78,8 +108,7 @@ def _loess_smooth(y: np.ndarray, span: int, rw: np.ndarray | None, extend: bool
     n = y.shape[1]
     if n < 2:
         return np.concatenate([y[:, :1], y, y[:, -1:]], axis=1) if extend else y.copy()
-    xs, left, length = _windows(n, span, extend)
-    fit, ok = _loess_at(y, xs, left, length, span, rw)
+    fit, ok = _loess_at(y, span, rw, extend)
     if extend:
         inner = np.where(ok[:, 1:-1], fit[:, 1:-1], y)
         lo = np.where(ok[:, 0], fit[:, 0], inner[:, 0])
@@ -198,6 +227,12 @@ def seasonality_strength(daily: DataFrame, period: int = settings.SEASON_PERIOD)
             yield pd.DataFrame({"product_id": pdf["product_id"],
                                 "seasonality_strength": strength_batch(vals, period)})
 
-    parts = python_stage_partitions(daily.sparkSession)
-    # Round-robin: a hash exchange on product_id would be merged with the aggregate's own.
-    return series.repartition(parts).mapInPandas(score, _OUT)
+    # Work grows with series length, so use several tasks per core to even it out.
+    parts = 4 * python_stage_partitions(daily.sparkSession)
+    # Range-partition on (length, product): tasks stay balanced and series of equal
+    # length meet in the same batch, where they are decomposed as one stack.
+    ranged = (series.withColumn("__n", F.size("values"))
+              .repartitionByRange(parts, "__n", "product_id")
+              .sortWithinPartitions("__n")
+              .drop("__n"))
+    return ranged.mapInPandas(score, _OUT)
