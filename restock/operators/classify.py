@@ -84,6 +84,8 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     from pyspark.ml.feature import Bucketizer
 
     v = F.col(value_col)
+    # Three passes read the revenue table (quantiles, bucket sums, rows): compute it once.
+    revenue = cut_lineage(revenue)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     quantiles = revenue.filter(v.isNotNull()).approxQuantile(value_col, probs, 1.0 / (10 * n_buckets))
     splits = [float("-inf")] + sorted(set(q for q in quantiles)) + [float("inf")]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock import settings
 from restock.operators import classify, cleaning, demand, forecast, replenish, seasonality
+from restock.session import cut_lineage
 from restock.sources import readers, writers
 
 
@@ -127,6 +128,8 @@ def run_inventory_analysis(spark: SparkSession, products_path: str, txns_path: s
     model = settings.resolve_model(model)
     as_of = as_of or settings.today()
     prep = prepare_datasets(spark, products_path, txns_path)
+    # Four reports read the daily table: scan and aggregate the log once.
+    prep.daily = cut_lineage(prep.daily)
     out = analyse(prep, as_of, model, horizon, top_n, safety_factor)
     write_reports(out, report_dir)
     return writers.read_reorder_report(spark, _join(report_dir, "reorder_recommendations"))
