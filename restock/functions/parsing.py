@@ -87,17 +87,13 @@ def parse_iso_date(c: Column) -> Column:
 def parse_log_timestamp(c: Column) -> Column:
     """Timestamp (without time zone) of text ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
 
-    Impossible days or times, other layouts, junk and NULL give NULL. The
-    result does not depend on the session time zone.
+    The layout is checked exactly; the cast then rejects impossible days and
+    times (``2024-02-30``, ``25:00:00``). Junk and NULL give NULL. The result
+    does not depend on the session time zone.
     """
     t = c.cast("string")
     shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-    day_ok = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
-    hh = F.substring(t, 12, 2).try_cast("int")
-    mm = F.substring(t, 15, 2).try_cast("int")
-    ss = F.substring(t, 18, 2).try_cast("int")
-    time_ok = (F.length(t) == 10) | ((hh <= 23) & (mm <= 59) & (ss <= 59))
-    return F.when(shape & day_ok & time_ok, t.try_cast("timestamp_ntz"))
+    return F.when(shape, t.try_cast("timestamp_ntz"))
 
 
 def normalize_status(c: Column) -> Column:
