@@ -266,6 +266,20 @@ STOCK_PROJECTION_SQL = _with(*_BASE) + """
 SELECT i.product_id, f.step, f.ds, i.current_stock, f.cum_demand, i.current_stock - f.cum_demand AS stock_left
 FROM inventory i JOIN fc f USING (product_id)"""
 
+STOCKOUT_DATES_SQL = _with(*_BASE) + """
+, fc AS (
+  SELECT product_id, step, ds,
+         sum(greatest(yhat, 0.0)) OVER (PARTITION BY product_id ORDER BY step
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM forecast_feed WHERE step BETWEEN 1 AND 30
+),
+inv AS (SELECT row_number() OVER () AS inv_row, product_id, current_stock::DOUBLE AS s FROM inventory
+        WHERE product_id IN (SELECT product_id FROM fc)),
+hit AS (SELECT i.inv_row, i.product_id, i.s, min(CASE WHEN i.s - f.cum < 0 THEN f.step END) AS k
+        FROM inv i JOIN fc f USING (product_id) GROUP BY 1, 2, 3)
+SELECT h.product_id, h.s AS current_stock, f.ds AS stockout_date, (h.k - 1)::INTEGER AS days_of_cover
+FROM hit h LEFT JOIN fc f ON f.product_id = h.product_id AND f.step = h.k"""
+
 _FEED_REORDER = _with(*_BASE, _reorder_cte("forecast_feed"))
 _NAIVE_REORDER = _with(*_BASE, NAIVE_CTE, _reorder_cte("naive"))
 _FOCUS_REORDER = _with(*_BASE, ABC_CTE, NAIVE_CTE,
@@ -435,6 +449,7 @@ BY_QUERY = {
     "forecast_products": FORECAST_PRODUCTS_SQL,
     "forecast_totals": FORECAST_TOTALS_SQL,
     "stock_projection": STOCK_PROJECTION_SQL,
+    "stockout_dates": STOCKOUT_DATES_SQL,
     "lead_time_demand": LEAD_TIME_DEMAND_SQL,
     "reorder_quantity": REORDER_QUANTITY_SQL,
     "next_order_date": NEXT_ORDER_DATE_SQL,

@@ -101,6 +101,24 @@ def reorder_recommendations(inventory: DataFrame, forecasts: DataFrame, as_of: d
     return reorder_plan(inventory, forecasts, as_of, horizon, safety_factor).select(*REPORT_COLUMNS)
 
 
+def stockout_dates(inventory: DataFrame, forecasts: DataFrame,
+                   horizon: int = settings.HORIZON_DAYS) -> DataFrame:
+    """First forecast day on which each catalogue row's stock runs out, and its days of cover.
+
+    Stock runs out at the first step k where stock on hand less cumulative
+    non-negative demand falls below 0; days_of_cover is k - 1. Both are NULL
+    when the stock lasts the whole horizon. Rows without a forecast drop out.
+    """
+    curves = demand_curves(forecasts, horizon)
+    inv = inventory.select("product_id", F.col("current_stock").cast("double").alias("__s"))
+    hit = F.array_position(F.transform("cum", lambda c: F.col("__s") - c < 0), True).cast("int")
+    return (inv.join(curves, "product_id", "inner")
+            .withColumn("__k", hit)
+            .select("product_id", F.col("__s").alias("current_stock"),
+                    F.when(F.col("__k") > 0, F.element_at("days", F.col("__k"))).alias("stockout_date"),
+                    F.when(F.col("__k") > 0, F.col("__k") - 1).alias("days_of_cover")))
+
+
 def stock_projection(inventory: DataFrame, forecasts: DataFrame,
                      horizon: int = settings.HORIZON_DAYS) -> DataFrame:
     """Stock left after each forecast step: stock on hand less cumulative non-negative demand."""

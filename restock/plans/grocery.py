@@ -30,6 +30,8 @@ def clean_grocery_feed(spark: SparkSession, feed_path: str, snapshot_dir: str |
     if snapshot_dir is not None:
         stamp = stamp or dt.datetime.now().strftime("%Y%m%d_%H%M%S")
         snap = writers.write_snapshot(clean, snapshot_dir, stamp)
+        snap["audit"] = f"{snapshot_dir.rstrip('/')}/cleaning_audit_{stamp}.csv"
+        writers.write_csv(audit, snap["audit"])
         # Later steps read the saved snapshot rather than re-parsing the text.
         clean = spark.read.parquet(snap["parquet"])
     return CleanedFeed(clean, audit, snap)

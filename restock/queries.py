@@ -163,6 +163,12 @@ def stock_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _forecast_feed(spark, tables_dir))
 
 
+def stockout_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When delivered forecasts run each catalogue row's stock out, and its days of cover."""
+    return replenish.stockout_dates(_prep(spark, tables_dir).inventory,
+                                    _forecast_feed(spark, tables_dir))
+
+
 def lead_time_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_plan(spark, tables_dir).select(
         "product_id", "lead_time", "days_to_expiry", "projected_demand_lead_time")

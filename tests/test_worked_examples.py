@@ -221,3 +221,22 @@ def test_unknown_model_rejected_before_reading(spark):
     with pytest.raises(ValueError):
         analysis.run_inventory_analysis(spark, "/nonexistent/p", "/nonexistent/t", "/nonexistent/r",
                                         model="arima")
+
+
+def test_stockout_dates(spark):
+    inv = spark.createDataFrame([("a", 25), ("b", 500), ("c", 0)], "product_id string, current_stock long")
+    fc = spark.createDataFrame([(p, k, D(2024, 1, k), 10.0) for p in "abc" for k in range(1, 6)],
+                               "product_id string, step int, ds date, yhat double")
+    out = {r[0]: r[1:] for r in rows(replenish.stockout_dates(inv, fc, horizon=5),
+                                     "product_id", "stockout_date", "days_of_cover")}
+    # a: 25 - 30 < 0 at step 3; b lasts the horizon; c: 0 - 10 < 0 at step 1.
+    assert out == {"a": (D(2024, 1, 3), 2), "b": (None, None), "c": (D(2024, 1, 1), 0)}
+
+
+def test_empty_log_keeps_header(spark, tmp_path):
+    from restock.sources import writers
+    empty = spark.createDataFrame([], "date date, product_id string, category string, sales long")
+    path = str(tmp_path / "transactions.csv")
+    writers.write_csv(empty, path)
+    assert spark.read.option("header", True).csv(path).columns == ["date", "product_id", "category",
+                                                                   "sales"]
