@@ -27,18 +27,17 @@ from restock import settings, tables
 from restock.operators import classify, cleaning
 from restock.sources import schemas
 
+# Daily tables are partitioned by date: a micro-batch rewrites only the days it
+# touches (mostly the latest few, plus the days of late rows).
 DAILY_TABLE = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("sales", T.LongType()), T.StructField("month", T.DateType())])
+    T.StructField("product_id", T.StringType()), T.StructField("sales", T.LongType()),
+    T.StructField("date", T.DateType())])
 MONTHLY_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("monthly_sales", T.LongType())])
 TOTALS_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("total_sales_to_date", T.LongType()),
     T.StructField("bucket", T.IntegerType())])
-DAILY_BY_PRODUCT = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("sales", T.LongType()), T.StructField("bucket", T.IntegerType())])
 VELOCITY_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("speed_ratio", T.DoubleType()),
     T.StructField("velocity_label", T.StringType()), T.StructField("bucket", T.IntegerType())])
@@ -81,8 +80,7 @@ def run_daily_sales(spark: SparkSession, paths: StreamPaths,
            .agg(F.sum("sales").cast("long").alias("sales")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.withColumn("month", F.trunc("date", "MM"))
-        tables.upsert(batch.sparkSession, paths.table, upd, ["product_id", "date"], "month",
+        tables.upsert(batch.sparkSession, paths.table, batch, ["product_id", "date"], "date",
                       DAILY_TABLE)
 
     _run(agg, paths, sink)
@@ -139,21 +137,19 @@ def run_velocity(spark: SparkSession, paths: StreamPaths, daily_table: str,
                  files_per_trigger: int | None = None,
                  window: int = settings.VELOCITY_WINDOW,
                  threshold: float = settings.VELOCITY_THRESHOLD) -> DataFrame:
-    """Keep fast/slow labels current: per micro-batch, upsert the changed daily rows,
-    then rescore only the products those rows belong to."""
+    """Keep fast/slow labels current: per micro-batch, upsert the changed daily rows
+    into ``daily_table``, then rescore only the products those rows belong to."""
     clean = log_stream(spark, paths.landing, files_per_trigger)
     agg = (clean.groupBy("product_id", F.to_date("date").alias("date"))
            .agg(F.sum("sales").cast("long").alias("sales")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upd = batch.withColumn("bucket", tables.product_bucket(N_BUCKETS))
-        tables.upsert(s, daily_table, upd, ["product_id", "date"], "bucket", DAILY_BY_PRODUCT)
-        touched = upd.select("product_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        daily = (tables.read_or_empty(s, daily_table, DAILY_BY_PRODUCT)
-                 .filter(F.col("bucket").isin(buckets))
-                 .join(touched.select("product_id"), "product_id", "left_semi"))
+        tables.upsert(s, daily_table, batch, ["product_id", "date"], "date", DAILY_TABLE)
+        # Rescore only the products this batch touched (read-only pass over their days).
+        touched = batch.select("product_id").distinct()
+        daily = (tables.read_or_empty(s, daily_table, DAILY_TABLE)
+                 .join(touched, "product_id", "left_semi"))
         scores = classify.velocity(daily.select("product_id", "date", "sales"), window, threshold)
         tables.upsert(s, paths.table, scores.withColumn("bucket", tables.product_bucket(N_BUCKETS)),
                       ["product_id"], "bucket", VELOCITY_TABLE)
