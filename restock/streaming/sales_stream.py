@@ -133,26 +133,71 @@ def stock_from_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
                          F.greatest(stock, F.lit(0)).cast("long").alias("current_stock"))
 
 
-def run_velocity(spark: SparkSession, paths: StreamPaths, daily_table: str,
+def _preaggregate_days(batches):
+    """Sum sales per (product, day) inside one input partition, before any shuffle."""
+    for pdf in batches:
+        if len(pdf):
+            yield (pdf.groupby(["product_id", "date"], as_index=False, sort=False)["sales"].sum())
+
+
+_DAY_SUMS = T.StructType([T.StructField("product_id", T.StringType()),
+                          T.StructField("date", T.DateType()),
+                          T.StructField("sales", T.LongType())])
+_VELOCITY_OUT = T.StructType([T.StructField("product_id", T.StringType()),
+                              T.StructField("speed_ratio", T.DoubleType()),
+                              T.StructField("velocity_label", T.StringType())])
+_VELOCITY_STATE = T.StructType([T.StructField("days", T.ArrayType(T.DateType())),
+                                T.StructField("sales", T.ArrayType(T.LongType()))])
+
+
+def _velocity_state_fn(window: int, threshold: float):
+    import numpy as np
+    import pandas as pd
+
+    def update(key, batches, state):
+        days: dict = {}
+        if state.exists:
+            old_days, old_sales = state.get
+            days = dict(zip(old_days, old_sales))
+        for pdf in batches:
+            for d, v in zip(pdf["date"], pdf["sales"]):
+                days[d] = days.get(d, 0) + int(v)
+        ordered = sorted(days)
+        state.update((ordered, [days[d] for d in ordered]))
+        values = np.array([days[d] for d in ordered], dtype=float)
+        overall = values.mean() if len(values) else 0.0
+        ratio = float(values[-window:].mean() / overall) if overall > 0 else 0.0
+        yield pd.DataFrame({"product_id": [key[0]], "speed_ratio": [ratio],
+                            "velocity_label": ["fast" if ratio >= threshold else "slow"]})
+    return update
+
+
+def run_velocity(spark: SparkSession, paths: StreamPaths,
                  files_per_trigger: int | None = None,
                  window: int = settings.VELOCITY_WINDOW,
                  threshold: float = settings.VELOCITY_THRESHOLD) -> DataFrame:
-    """Keep fast/slow labels current: per micro-batch, upsert the changed daily rows
-    into ``daily_table``, then rescore only the products those rows belong to."""
+    """Keep fast/slow labels current with a custom stateful operator.
+
+    Cleaned rows are first summed per (product, day) inside each input
+    partition, so a product holding a large share of the log sends one row per
+    day and partition through the shuffle. The state of each product is its
+    daily totals (bounded by the number of days); every micro-batch updates the
+    touched products' state, late days included, and emits their new ratio,
+    which is upserted into the velocity table.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     clean = log_stream(spark, paths.landing, files_per_trigger)
-    agg = (clean.groupBy("product_id", F.to_date("date").alias("date"))
-           .agg(F.sum("sales").cast("long").alias("sales")))
+    days = clean.select("product_id", F.to_date("date").alias("date"), "sales") \
+        .mapInPandas(_preaggregate_days, _DAY_SUMS)
+    scored = days.groupBy("product_id").applyInPandasWithState(
+        _velocity_state_fn(window, threshold), _VELOCITY_OUT, _VELOCITY_STATE, "update",
+        GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        tables.upsert(s, daily_table, batch, ["product_id", "date"], "date", DAILY_TABLE)
-        # Rescore only the products this batch touched (read-only pass over their days).
-        touched = batch.select("product_id").distinct()
-        daily = (tables.read_or_empty(s, daily_table, DAILY_TABLE)
-                 .join(touched, "product_id", "left_semi"))
-        scores = classify.velocity(daily.select("product_id", "date", "sales"), window, threshold)
-        tables.upsert(s, paths.table, scores.withColumn("bucket", tables.product_bucket(N_BUCKETS)),
+        tables.upsert(batch.sparkSession, paths.table,
+                      batch.withColumn("bucket", tables.product_bucket(N_BUCKETS)),
                       ["product_id"], "bucket", VELOCITY_TABLE)
 
-    _run(agg, paths, sink)
+    _run(scored, paths, sink)
     return tables.read_or_empty(spark, paths.table, VELOCITY_TABLE).drop("bucket")
