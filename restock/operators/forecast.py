@@ -109,19 +109,23 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
     X = np.column_stack(cols + season_cols) if season_cols else np.column_stack(cols)
     Xo = X[:n]
 
+    # MAP fit: squared error / (2 sigma^2) + sum|delta| / tau + sum(beta_s^2) / (2 s^2),
+    # i.e. least squares with L1 weight 2 sigma^2 / tau on trend changes and ridge
+    # weight sigma^2 / s^2 on seasonal terms. The L1 part is solved by iteratively
+    # reweighted ridge; sigma is re-estimated from the residuals as the fit settles.
     p = X.shape[1]
-    base_pen = np.zeros(p)
-    base_pen[2:2 + n_trend_cp] = 0.0
-    base_pen[2 + n_trend_cp:] = 1.0 / (seasonality_prior ** 2)
-    beta = np.zeros(p)
-    l1 = 1.0 / changepoint_prior
-    for _ in range(20):
-        pen = base_pen.copy()
+    cp = slice(2, 2 + n_trend_cp)
+    seas = slice(2 + n_trend_cp, p)
+    beta = np.linalg.lstsq(Xo, ys, rcond=None)[0]
+    sigma2 = max(float(np.mean((ys - Xo @ beta) ** 2)), 1e-6)
+    for _ in range(50):
+        pen = np.zeros(p)
+        pen[seas] = sigma2 / seasonality_prior ** 2
         if n_trend_cp:
-            pen[2:2 + n_trend_cp] = l1 / np.maximum(np.abs(beta[2:2 + n_trend_cp]), 1e-4)
-        A = Xo.T @ Xo + np.diag(pen) * max(n, 1) * 1e-3
-        new = np.linalg.lstsq(A, Xo.T @ ys, rcond=None)[0]
-        if np.allclose(new, beta, atol=1e-8):
+            pen[cp] = sigma2 / (changepoint_prior * np.maximum(np.abs(beta[cp]), 1e-6))
+        new = np.linalg.solve(Xo.T @ Xo + np.diag(pen) + 1e-10 * np.eye(p), Xo.T @ ys)
+        sigma2 = max(float(np.mean((ys - Xo @ new) ** 2)), 1e-6)
+        if np.allclose(new, beta, atol=1e-7):
             beta = new
             break
         beta = new

@@ -62,3 +62,24 @@ def test_additive_forecast_table(spark):
     assert len(fut) == 30 and {r["product_id"] for r in fut} == {"p"}
     assert sorted(r["step"] for r in fut) == list(range(1, 31))
     assert fut[0]["ds"] > start + dt.timedelta(days=59)
+
+
+def test_additive_beats_recent_mean_on_held_out_days(spark, tables):
+    """Fit long series without their last 30 days; the forecast must beat a flat 28-day mean."""
+    from restock import queries
+    pdf = queries.daily_sales(spark, tables["sf0.01"]).toPandas()
+    errs_model, errs_flat = [], []
+    for _, g in pdf.groupby("product_id"):
+        if len(g) < 300:
+            continue
+        g = g.sort_values("date")
+        train, test = g.iloc[:-30], g.iloc[-30:]
+        ds = np.array(train["date"].tolist(), dtype="datetime64[D]")
+        days, yhat, lo, hi, fut = forecast.fit_additive(ds, train["sales"].to_numpy(), 60)
+        pred = dict(zip(days[fut], yhat[fut]))
+        for d, y in zip(np.array(test["date"].tolist(), dtype="datetime64[D]"), test["sales"]):
+            errs_model.append(abs(pred[d] - y))
+            errs_flat.append(abs(train["sales"].iloc[-28:].mean() - y))
+        assert np.all(lo <= hi)
+    assert len(errs_model) > 100
+    assert np.mean(errs_model) < np.mean(errs_flat)
