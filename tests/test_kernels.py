@@ -75,7 +75,8 @@ def test_additive_beats_recent_mean_on_held_out_days(spark, tables):
         g = g.sort_values("date")
         train, test = g.iloc[:-30], g.iloc[-30:]
         ds = np.array(train["date"].tolist(), dtype="datetime64[D]")
-        days, yhat, lo, hi, fut = forecast.fit_additive(ds, train["sales"].to_numpy(), 60)
+        ahead = int((np.datetime64(test["date"].iloc[-1], "D") - ds[-1]).astype(int))
+        days, yhat, lo, hi, fut = forecast.fit_additive(ds, train["sales"].to_numpy(), ahead)
         pred = dict(zip(days[fut], yhat[fut]))
         for d, y in zip(np.array(test["date"].tolist(), dtype="datetime64[D]"), test["sales"]):
             errs_model.append(abs(pred[d] - y))
