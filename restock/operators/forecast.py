@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock import settings
+from restock.session import python_stage_partitions
 from restock.sources import schemas
 
 
@@ -118,14 +119,14 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
     seas = slice(2 + n_trend_cp, p)
     beta = np.linalg.lstsq(Xo, ys, rcond=None)[0]
     sigma2 = max(float(np.mean((ys - Xo @ beta) ** 2)), 1e-6)
-    for _ in range(50):
+    for _ in range(30):
         pen = np.zeros(p)
         pen[seas] = sigma2 / seasonality_prior ** 2
         if n_trend_cp:
             pen[cp] = sigma2 / (changepoint_prior * np.maximum(np.abs(beta[cp]), 1e-6))
         new = np.linalg.solve(Xo.T @ Xo + np.diag(pen) + 1e-10 * np.eye(p), Xo.T @ ys)
         sigma2 = max(float(np.mean((ys - Xo @ new) ** 2)), 1e-6)
-        if np.allclose(new, beta, atol=1e-7):
+        if np.allclose(new, beta, atol=1e-6):
             beta = new
             break
         beta = new
@@ -175,8 +176,11 @@ def forecast_additive(daily: DataFrame, horizon: int = settings.HORIZON_DAYS,
     one product's daily series, bounded by the number of days, however many raw
     sales the product has.
     """
+    # An explicit partition count keeps adaptive coalescing from funnelling the fits
+    # into a few Python tasks; the window and the grouping reuse this partitioning.
+    parts = 4 * python_stage_partitions(daily.sparkSession)
     n = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
-    series = (daily.select("product_id", "date", "sales")
+    series = (daily.select("product_id", "date", "sales").repartition(parts, "product_id")
               .withColumn("__n", n).filter(F.col("__n") >= min_rows).drop("__n"))
     return series.groupBy("product_id").applyInPandas(_additive_group(horizon), schemas.FORECAST)
 
