@@ -34,7 +34,7 @@ _MARKER = T.StructType([T.StructField("batch_id", T.StringType())])
 
 def write_daily_table(daily: DataFrame, path: str) -> None:
     """Save a daily table partitioned by date, the layout the merge updates in place."""
-    (daily.select(*DAILY_TABLE.fieldNames())
+    (daily.select(*DAILY_TABLE.fieldNames()).hint("rebalance", "date")
      .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
@@ -67,8 +67,8 @@ def merge_daily_sales(spark: SparkSession, table: str, new_rows: DataFrame, batc
         merged.select(*DAILY_TABLE.fieldNames()).write.mode("overwrite").parquet(staging)
         spark.createDataFrame([(batch_id,)], _MARKER).write.mode("overwrite").parquet(staged)
     result = spark.read.schema(DAILY_TABLE).parquet(staging)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(table))
+    (result.hint("rebalance", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
     spark.createDataFrame([(batch_id,)], _MARKER).write.mode("overwrite").parquet(done)
 
 

@@ -49,7 +49,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     old = current.filter(F.col(partition_col).isin(touched))
     kept = old.join(updates.select(*keys), keys, "left_anti")
     merged = cut_lineage(kept.unionByName(updates))
-    (merged.write.mode("overwrite")
+    # Rebalance on the partition column: few files per partition, and adaptive
+    # execution splits a partition too large for one task.
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
