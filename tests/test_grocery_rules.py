@@ -1,4 +1,7 @@
-"""Parsers, cleaning rules and the spreading laws of the grocery feed."""
+"""Parsers, cleaning rules and the spreading laws of the grocery feed.
+
+All inputs are made-up feed values; the junk among them is junk on purpose.
+"""
 
 import datetime as dt
 

@@ -240,3 +240,25 @@ def test_empty_log_keeps_header(spark, tmp_path):
     writers.write_csv(empty, path)
     assert spark.read.option("header", True).csv(path).columns == ["date", "product_id", "category",
                                                                    "sales"]
+
+
+def test_catalogue_and_log_read_from_headed_csv(spark, tmp_path):
+    from restock.plans import analysis
+    from restock.sources import writers
+    # Made-up catalogue and log written the way an export would deliver them.
+    products = spark.createDataFrame(
+        [("P1", "Home", "3", "20", "100", "2.50", "2025-02-01", "7"),
+         ("P2", "Home", "", "20", "100", "1.50", "soon", "")],
+        "product_id string, category string, lead_time string, reorder_level string, "
+        "initial_stock string, unit_cost string, expiration_date string, current_stock string")
+    log = spark.createDataFrame([("2024-01-01", "P1", "Home", "2"), ("bad", "P1", "Home", "1")],
+                                "date string, product_id string, category string, sales string")
+    writers.write_csv(products, str(tmp_path / "products.csv"))
+    writers.write_csv(log, str(tmp_path / "transactions.csv"))
+    prep = analysis.prepare_datasets(spark, str(tmp_path / "products.csv"),
+                                     str(tmp_path / "transactions.csv"))
+    inv = {r["product_id"]: r for r in prep.inventory.collect()}
+    assert inv["P1"]["lead_time"] == 3 and inv["P2"]["lead_time"] == 3
+    assert inv["P1"]["expiration_date"] == D(2025, 2, 1) and inv["P2"]["expiration_date"] is None
+    assert inv["P1"]["current_stock"] == 7 and inv["P2"]["current_stock"] == 0
+    assert inv["P1"]["total_sales_to_date"] == 2
