@@ -427,7 +427,7 @@ USING (column_name)"""
 CURRENT_STOCK_TOTALS_SQL = _with(*_BASE) + \
     "SELECT product_id, total_sales_to_date, current_stock FROM inventory"
 
-# Query name -> reference SQL, for the jobs whose result is stated exactly.
+# Query name -> expected SQL statement, for the jobs whose result is stated exactly.
 BY_QUERY = {
     "load_products": LOAD_PRODUCTS_SQL,
     "load_transactions": LOAD_TRANSACTIONS_SQL,

@@ -3,7 +3,7 @@
 import pytest
 
 from restock import queries
-from restock.operators.reference_sql import BY_QUERY
+from restock.operators.expected_sql import BY_QUERY
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 NAMES = sorted(BY_QUERY)
@@ -16,7 +16,7 @@ def duck_by_dir(tables):
 
 @pytest.mark.parametrize("which", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference(spark, tables, duck_by_dir, name, which):
+def test_query_matches_expected(spark, tables, duck_by_dir, name, which):
     got = spark_rows(getattr(queries, name)(spark, tables[which]))
     want = duck_rows(duck_by_dir[which], BY_QUERY[name])
     assert_same_rows(got, want)
