@@ -262,3 +262,20 @@ def test_catalogue_and_log_read_from_headed_csv(spark, tmp_path):
     assert inv["P1"]["expiration_date"] == D(2025, 2, 1) and inv["P2"]["expiration_date"] is None
     assert inv["P1"]["current_stock"] == 7 and inv["P2"]["current_stock"] == 0
     assert inv["P1"]["total_sales_to_date"] == 2
+
+
+def test_abc_ranges_stay_balanced_when_a_third_of_rows_tie(spark):
+    # Made-up catalogue: one in three products never sold (revenue 0), the rest distinct.
+    data = [(f"P{i:05d}", "c", 0 if i % 3 == 0 else i, 1.0, 0.0 if i % 3 == 0 else float(i))
+            for i in range(3000)]
+    df = spark.createDataFrame(data, "product_id string, category string, sales long, "
+                                     "unit_cost double, annual_revenue double")
+    from restock.session import cut_lineage
+    ranged = cut_lineage(df.repartitionByRange(8, F.col("annual_revenue").desc_nulls_last(),
+                                               F.col("product_id").asc_nulls_last())
+                         .withColumn("r", F.spark_partition_id()))
+    sizes = [r[1] for r in ranged.groupBy("r").count().collect()]
+    assert max(sizes) < 2 * (3000 / 8)
+    out = classify.abc_classes(df, n_ranges=8)
+    zero = out.filter(F.col("annual_revenue") == 0).select("cum_pct").distinct().collect()
+    assert len(zero) == 1 and zero[0][0] == pytest.approx(1.0)
