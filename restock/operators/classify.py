@@ -30,6 +30,32 @@ def _abc_columns(revenue: DataFrame) -> list[str]:
     return [c for c in lead if c in revenue.columns] + [c for c in revenue.columns if c not in lead]
 
 
+def _ranged_running_sum(df: DataFrame, order: list, n_ranges: int,
+                        group: str | None = None) -> DataFrame:
+    """Add ``__cum``: the running sum of ``__vd`` along ``order`` (within ``group`` if given).
+
+    Rows are range-partitioned on ``order`` and reliably checkpointed, so equal
+    keys and large ties are split across ranges by the trailing sort keys and
+    every later pass sees the same ranges. Each (range, group) is summed once;
+    those few sums give each range the total of the same group's rows in
+    earlier ranges (a table of at most n_ranges x groups rows, broadcast), and
+    the running sum inside a range finishes the job.
+    """
+    keys = [group] if group else []
+    ranged = cut_lineage(df.repartitionByRange(n_ranges, *order)
+                         .withColumn("__range", F.spark_partition_id()))
+    sums = ranged.groupBy("__range", *keys).agg(F.sum("__vd").alias("__range_sum"))
+    w_prior = (Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prior = sums.select("__range", *keys,
+                        F.coalesce(F.sum("__range_sum").over(w_prior),
+                                   F.lit(0).cast(_DEC)).alias("__prior"))
+    w = (Window.partitionBy("__range", *keys).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.join(F.broadcast(prior), ["__range", *keys])
+            .withColumn("__cum", F.col("__prior") + F.sum("__vd").over(w)))
+
+
 def abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
                 n_ranges: int | None = None) -> DataFrame:
     """Exact running revenue share and ABC class for every catalogue row.
@@ -43,33 +69,19 @@ def abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     if n_ranges is None:
         n_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(value_col).desc_nulls_last(), F.col("product_id").asc_nulls_last()]
-    ranged = (revenue.repartitionByRange(n_ranges, *order)
-              .withColumn("__range", F.spark_partition_id())
-              .withColumn("__v", F.coalesce(F.col(value_col).cast(_DEC), F.lit(0).cast(_DEC))))
-    # Partition ids must be identical for the range sums and the running sums.
-    ranged = cut_lineage(ranged)
-    sums = ranged.groupBy("__range").agg(F.sum("__v").alias("__range_sum"))
-    # One row per range: the prefix over ranges is tiny and bounded by n_ranges.
-    w_ranges = Window.orderBy("__range")
-    offsets = sums.select(
-        "__range",
-        F.coalesce(F.sum("__range_sum").over(w_ranges.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0).cast(_DEC)).alias("__offset"),
-        F.sum("__range_sum").over(w_ranges.rowsBetween(Window.unboundedPreceding,
-                                                       Window.unboundedFollowing)).alias("__total"),
-    )
-    w = (Window.partitionBy("__range").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = F.col("__offset") + F.sum("__v").over(w)
-    total = F.col("__total").cast("double")
-    cum_pct = cum.cast("double") / F.when(total == 0, F.lit(1.0)).otherwise(total)
-    out = (ranged.join(F.broadcast(offsets), "__range")
-           .withColumn("cum_pct", cum_pct))
-    return out.select(*_abc_columns(revenue), "cum_pct", _classify(F.col("cum_pct")).alias("abc_class"))
+    base = revenue.withColumn("__vd", F.coalesce(F.col(value_col).cast(_DEC), F.lit(0).cast(_DEC)))
+    summed = _ranged_running_sum(base, order, n_ranges)
+    # The grand total is one scalar, read from the checkpointed rows.
+    total = summed.agg(F.sum("__vd")).first()[0]
+    t = float(total) if total else 0.0
+    cum_pct = F.col("__cum").cast("double") / F.lit(t if t != 0 else 1.0)
+    return summed.select(*_abc_columns(revenue), cum_pct.alias("cum_pct")) \
+        .withColumn("abc_class", _classify(F.col("cum_pct")))
 
 
 def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
-                       tolerance: float = 0.001, n_buckets: int = 1000) -> DataFrame:
+                       tolerance: float = 0.001, n_buckets: int = 1000,
+                       n_ranges: int | None = None) -> DataFrame:
     """ABC classes from an approximate running share, with no global sort.
 
     Revenue is cut into value buckets at approximate quantiles. Each bucket's
@@ -77,12 +89,15 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     gives each bucket's offset. Inside a bucket holding at most ``tolerance``
     of the total, a row's share is interpolated by value between the bucket's
     bounds, which keeps the error below ``tolerance`` and the share
-    non-decreasing along the order. Only the few heavier buckets (at most
-    1/tolerance of them, each a quantile slice of rows) get an exact running
-    sum inside the bucket.
+    non-decreasing along the order. Only rows of the few heavier buckets (at
+    most 1/tolerance of them) get an exact running sum, range-partitioned so
+    that even a large block of tied values is split across tasks.
     """
     from pyspark.ml.feature import Bucketizer
 
+    spark = revenue.sparkSession
+    if n_ranges is None:
+        n_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     v = F.col(value_col)
     # Three passes read the revenue table (quantiles, bucket sums, rows): compute it once.
     revenue = cut_lineage(revenue)
@@ -97,6 +112,7 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     stats = bucketed.groupBy("__b").agg(
         F.sum("__vd").alias("__bsum"), F.max(v).alias("__bmax"), F.min(v).alias("__bmin"))
     # Higher buckets hold larger values and come first; NULLs (bucket -1) last.
+    # One row per bucket, so this window and the broadcast below are bounded by n_buckets.
     w_b = Window.orderBy(F.col("__b").desc())
     stats = stats.select(
         "*",
@@ -118,10 +134,9 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
     est = F.col("__off").cast("double") + F.col("__bsum").cast("double") * F.coalesce(frac, F.lit(1.0))
     light = light.withColumn("cum_pct", est / denom)
 
-    order = [v.desc_nulls_last(), F.col("product_id").asc_nulls_last()]
-    w = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    heavy = (joined.filter(F.col("__heavy"))
-             .withColumn("cum_pct", (F.col("__off") + F.sum("__vd").over(w)).cast("double") / denom))
+    order = [F.col("__b").desc(), v.desc_nulls_last(), F.col("product_id").asc_nulls_last()]
+    heavy = _ranged_running_sum(joined.filter(F.col("__heavy")), order, n_ranges, group="__b")
+    heavy = heavy.withColumn("cum_pct", (F.col("__off") + F.col("__cum")).cast("double") / denom)
     cols = _abc_columns(revenue)
     out = light.select(*cols, "cum_pct").unionByName(heavy.select(*cols, "cum_pct"))
     return out.withColumn("abc_class", _classify(F.col("cum_pct")))

@@ -15,16 +15,22 @@ def clean_products(products: DataFrame) -> DataFrame:
     """Fill missing numbers with column medians and type the optional fields.
 
     One output row per input row; repeated rows and SKUs stay. The medians come
-    from one aggregate (partial per task, merged once) joined back as a single
-    broadcast row. lead_time, reorder_level and initial_stock are truncated to
+    from one aggregate (partial per task, merged once) and enter the plan as
+    constants. A column that is entirely NULL has no median and is an error. lead_time, reorder_level and initial_stock are truncated to
     whole numbers after filling. When present, expiration_date becomes a date
     (``yyyy-MM-dd`` only, else NULL) and current_stock a whole count (junk,
     NaN or NULL give 0).
     """
-    medians = products.agg(*[F.median(F.col(c).cast("double")).alias(f"__med_{c}")
-                             for c in _MEDIAN_FILLED])
-    joined = products.crossJoin(F.broadcast(medians))
-    filled = {c: F.coalesce(F.col(c).cast("double"), F.col(f"__med_{c}")) for c in _MEDIAN_FILLED}
+    # One aggregate returns four medians and NULL counts: a single row of scalars,
+    # used as literals in the plan.
+    stats = products.agg(
+        *[F.median(F.col(c).cast("double")).alias(f"med_{c}") for c in _MEDIAN_FILLED],
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in _MEDIAN_FILLED]).first()
+    for c in _MEDIAN_FILLED:
+        if stats[f"med_{c}"] is None and stats[f"nulls_{c}"]:
+            raise ValueError(f"Products column {c!r} has no values to take a median from")
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(stats[f"med_{c}"]).cast("double"))
+              for c in _MEDIAN_FILLED}
     for c in _TRUNCATED:
         filled[c] = filled[c].try_cast("long")
     out = [F.col("product_id").cast("string").alias("product_id"),
@@ -37,7 +43,7 @@ def clean_products(products: DataFrame) -> DataFrame:
         out.append(parsing.parse_count(F.col("current_stock")).alias("current_stock"))
     fixed = {"product_id", "category", *_MEDIAN_FILLED, "expiration_date", "current_stock"}
     out += [F.col(c) for c in products.columns if c not in fixed]
-    return joined.select(*out)
+    return products.select(*out)
 
 
 def _typed_log(txns: DataFrame) -> DataFrame:
