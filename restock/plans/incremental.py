@@ -25,17 +25,19 @@ from restock.operators import cleaning, demand
 from restock.plans import analysis
 from restock.sources import schemas
 
-# Partitioned by date, so a merge rewrites only the days its rows fall on.
+# Partitioned by month. A merge batch carries late rows from up to a few weeks back,
+# so it touches two or three months either way; monthly folders rewrite about the same
+# volume as daily ones with a thirtieth of the files.
 DAILY_TABLE = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("sales", T.LongType()),
-    T.StructField("date", T.DateType())])
+    T.StructField("product_id", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("sales", T.LongType()), T.StructField("month", T.DateType())])
 _MARKER = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
 def write_daily_table(daily: DataFrame, path: str) -> None:
-    """Save a daily table partitioned by date, the layout the merge updates in place."""
-    (daily.select(*DAILY_TABLE.fieldNames()).hint("rebalance", "date")
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+    """Save a daily table partitioned by month, the layout the merge updates in place."""
+    (daily.withColumn("month", F.trunc("date", "MM")).select(*DAILY_TABLE.fieldNames())
+     .hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path))
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +52,7 @@ def merge_daily_sales(spark: SparkSession, table: str, new_rows: DataFrame, batc
     """Add the clean sales of ``new_rows`` (raw log rows) to the daily table at ``table``.
 
     Matching (product_id, date) rows are increased, new pairs inserted, nothing
-    deleted. Only the days the batch touches are rewritten.
+    deleted. Only the months the batch touches are rewritten.
     """
     done = _marker(spark, table, batch_id, "done")
     staged = _marker(spark, table, batch_id, "staged")
@@ -58,17 +60,18 @@ def merge_daily_sales(spark: SparkSession, table: str, new_rows: DataFrame, batc
     if tables.exists(spark, done):
         return
     if not tables.exists(spark, staged):
-        delta = demand.daily_sales(cleaning.clean_transactions(new_rows))
-        touched = [r[0] for r in delta.select("date").distinct().collect()]
-        current = tables.read_or_empty(spark, table, DAILY_TABLE).filter(F.col("date").isin(touched))
+        delta = demand.daily_sales(cleaning.clean_transactions(new_rows)) \
+            .withColumn("month", F.trunc("date", "MM"))
+        touched = [r[0] for r in delta.select("month").distinct().collect()]
+        current = tables.read_or_empty(spark, table, DAILY_TABLE).filter(F.col("month").isin(touched))
         merged = (current.unionByName(delta.select(*DAILY_TABLE.fieldNames()))
-                  .groupBy("product_id", "date")
+                  .groupBy("product_id", "date", "month")
                   .agg(F.sum("sales").cast("long").alias("sales")))
         merged.select(*DAILY_TABLE.fieldNames()).write.mode("overwrite").parquet(staging)
         spark.createDataFrame([(batch_id,)], _MARKER).write.mode("overwrite").parquet(staged)
     result = spark.read.schema(DAILY_TABLE).parquet(staging)
-    (result.hint("rebalance", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
+    (result.hint("rebalance", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
     spark.createDataFrame([(batch_id,)], _MARKER).write.mode("overwrite").parquet(done)
 
 
