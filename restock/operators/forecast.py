@@ -59,8 +59,8 @@ def forecast_inputs(daily: DataFrame, focus: DataFrame,
 # Additive model: piecewise-linear trend with sparse changepoints, weekly and
 # yearly Fourier seasonality, fitted by penalised least squares (Taylor and
 # Letham, 2018). The trend changes carry an L1 (Laplace prior) penalty solved by
-# iteratively reweighted ridge; the 80% band combines residual noise with
-# trend uncertainty that grows with the distance past the last observation.
+# iteratively reweighted ridge; the 80% band combines the spread of the residuals
+# with trend uncertainty that grows with the distance past the last observation.
 # ---------------------------------------------------------------------------
 
 _Z80 = 1.2815515655446004  # standard normal quantile for an 80% two-sided band
@@ -77,6 +77,9 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
                  changepoint_prior: float = 0.05, seasonality_prior: float = 10.0):
     """Fit one series and predict its observed days plus ``horizon`` days after the last.
 
+    The 80% band spans the 10th to 90th percentile of in-sample residuals,
+    widened by the variance of future trend changes drawn at the historical rate.
+
     ``ds`` are datetime64[D] days in increasing order, ``y`` the values.
     Returns (days, yhat, lower, upper, is_future).
     """
@@ -132,8 +135,6 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
         beta = new
     fit = X @ beta
     resid = ys - fit[:n]
-    dof = max(n - p, 1)
-    sigma = float(np.sqrt(np.sum(resid ** 2) / dof)) if n > 1 else 0.0
     # Trend uncertainty: future trend changes drawn at the historical rate and
     # mean magnitude, accumulated as a random walk in the slope.
     deltas = beta[2:2 + n_trend_cp]
@@ -141,10 +142,14 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
     mean_abs = float(np.mean(np.abs(deltas))) if n_trend_cp else 0.0
     ahead = np.maximum(t_all - t_obs[-1], 0.0) / span
     trend_var = rate * span * (mean_abs ** 2) * ahead ** 3 / 3.0
-    sd = np.sqrt(sigma ** 2 + trend_var)
+    # Noise part of the band: the 10th and 90th percentiles of the in-sample
+    # residuals (sales residuals are skewed, so a normal band is too wide);
+    # the trend part widens it symmetrically with the distance past the data.
+    q_lo, q_hi = (np.quantile(resid, [0.1, 0.9]) if n > 1 else (0.0, 0.0))
+    widen = _Z80 * np.sqrt(trend_var)
     yhat = fit * scale
-    lower = (fit - _Z80 * sd) * scale
-    upper = (fit + _Z80 * sd) * scale
+    lower = (fit + min(q_lo, 0.0) - widen) * scale
+    upper = (fit + max(q_hi, 0.0) + widen) * scale
     is_future = np.arange(len(days)) >= n
     return days, yhat, lower, upper, is_future
 

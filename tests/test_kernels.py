@@ -68,7 +68,7 @@ def test_additive_beats_recent_mean_on_held_out_days(spark, tables):
     """Fit long series without their last 30 days; the forecast must beat a flat 28-day mean."""
     from restock import queries
     pdf = queries.daily_sales(spark, tables["sf0.01"]).toPandas()
-    errs_model, errs_flat = [], []
+    errs_model, errs_flat, inside = [], [], []
     for _, g in pdf.groupby("product_id"):
         if len(g) < 300:
             continue
@@ -78,9 +78,13 @@ def test_additive_beats_recent_mean_on_held_out_days(spark, tables):
         ahead = int((np.datetime64(test["date"].iloc[-1], "D") - ds[-1]).astype(int))
         days, yhat, lo, hi, fut = forecast.fit_additive(ds, train["sales"].to_numpy(), ahead)
         pred = dict(zip(days[fut], yhat[fut]))
+        band = dict(zip(days[fut], zip(lo[fut], hi[fut])))
         for d, y in zip(np.array(test["date"].tolist(), dtype="datetime64[D]"), test["sales"]):
             errs_model.append(abs(pred[d] - y))
             errs_flat.append(abs(train["sales"].iloc[-28:].mean() - y))
+            inside.append(band[d][0] <= y <= band[d][1])
         assert np.all(lo <= hi)
     assert len(errs_model) > 100
     assert np.mean(errs_model) < np.mean(errs_flat)
+    # The nominal 80% band should hold roughly that share of held-out days.
+    assert 0.6 <= np.mean(inside) <= 0.95
