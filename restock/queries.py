@@ -49,39 +49,48 @@ def _revenue(prep: analysis.Prepared) -> DataFrame:
 # --- catalogue and log ------------------------------------------------------
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned catalogue: median-filled numbers, typed expiry and supplied stock."""
     return _prep(spark, tables_dir).products
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned sales log: valid dates and products only, whole non-negative units."""
     return _prep(spark, tables_dir).transactions
 
 
 def rejected_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows the cleaning drops, each with the first rule it failed."""
     raw = readers.read_sale_txns(spark, readers.table_path(tables_dir, "sale_txns"))
     return cleaning.rejected_transactions(raw)
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product and calendar day; days without sales get no row."""
     return _prep(spark, tables_dir).daily
 
 
 def prepare_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily demand with trailing means, running totals and the previous day's sales."""
     return _prep(spark, tables_dir).features()
 
 
 def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue row with units sold to date and stock on hand (never below 0)."""
     return _prep(spark, tables_dir).inventory
 
 
 def product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold over the whole history times unit cost, per catalogue row."""
     return _revenue(_prep(spark, tables_dir))
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product and calendar month."""
     return demand.monthly_sales(_prep(spark, tables_dir).daily)
 
 
 def stock_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock, units sold, category and revenue per product (scatter-chart data)."""
     prep = _prep(spark, tables_dir)
     return demand.stock_vs_sales(prep.inventory, _revenue(prep))
 
@@ -89,58 +98,70 @@ def stock_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- classification -----------------------------------------------------------
 
 def abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact running revenue share and A/B/C class per catalogue row."""
     return classify.abc_classes(_revenue(_prep(spark, tables_dir)))
 
 
 def approx_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A/B/C classes from a running share within 0.001, without a global sort."""
     return classify.approx_abc_classes(_revenue(_prep(spark, tables_dir)))
 
 
 def abc_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and share of catalogue rows per ABC class (pie-chart data)."""
     return classify.abc_share(abc_classes(spark, tables_dir))
 
 
 def focus_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest-revenue catalogue rows, ranked."""
     return classify.focus_products(_revenue(_prep(spark, tables_dir)))
 
 
 def focus_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of the three leading focus products (trend-chart data)."""
     prep = _prep(spark, tables_dir)
     focus = classify.focus_products(_revenue(prep))
     return classify.focus_monthly_trend(focus, demand.monthly_sales(prep.daily))
 
 
 def velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent over all-history mean daily sales per product, labelled fast or slow."""
     return classify.velocity(_prep(spark, tables_dir).daily)
 
 
 def abc_velocity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows counted per ABC class and velocity label."""
     prep = _prep(spark, tables_dir)
     return classify.abc_velocity_matrix(classify.abc_classes(_revenue(prep)),
                                         classify.velocity(prep.daily))
 
 
 def seasonality_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly seasonality strength per product from robust STL."""
     return seasonality.seasonality_strength(_prep(spark, tables_dir).daily)
 
 
 # --- forecasting ----------------------------------------------------------------
 
 def forecast_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily history handed to the forecaster for focus products with enough rows."""
     prep = _prep(spark, tables_dir)
     return forecast.forecast_inputs(prep.daily, classify.focus_products(_revenue(prep)))
 
 
 def forecast_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last observed daily sales repeated for 30 days, for every product with history."""
     return forecast.forecast_naive(_prep(spark, tables_dir).daily) \
         .select("product_id", "step", "ds", "yhat")
 
 
 def forecast_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend plus weekly and yearly seasonality forecast with an 80% band, per product."""
     return forecast.forecast_additive(_prep(spark, tables_dir).daily)
 
 
 def forecast_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive forecasts of the focus products, all future days."""
     prep = _prep(spark, tables_dir)
     focus = classify.focus_products(_revenue(prep))
     return forecast.forecast_products(prep.daily, focus, settings.MODEL_NAIVE) \
@@ -148,6 +169,7 @@ def forecast_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total delivered forecast demand and step count per product."""
     return forecast.forecast_totals(_forecast_feed(spark, tables_dir))
 
 
@@ -159,6 +181,7 @@ def _feed_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock left after each delivered forecast day, per catalogue row."""
     return replenish.stock_projection(_prep(spark, tables_dir).inventory,
                                       _forecast_feed(spark, tables_dir))
 
@@ -170,26 +193,31 @@ def stockout_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_time_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast demand over the lead time, cut short by expiry."""
     return _feed_plan(spark, tables_dir).select(
         "product_id", "lead_time", "days_to_expiry", "projected_demand_lead_time")
 
 
 def reorder_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order quantity with the safety margin, and the reorder flag."""
     return _feed_plan(spark, tables_dir).select(
         "product_id", "current_stock", "reorder_level", "projected_demand_lead_time",
         "recommended_reorder_qty", "needs_reorder")
 
 
 def next_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When to order: lead time before stock first reaches its reorder level."""
     return _feed_plan(spark, tables_dir).select("product_id", "lead_time", "next_order_date")
 
 
 def waste_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock likely left unsold when it expires."""
     return _feed_plan(spark, tables_dir).select(
         "product_id", "current_stock", "days_to_expiry", "waste_estimate")
 
 
 def reorder_from_forecast_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reorder advice from the delivered forecasts."""
     return _feed_plan(spark, tables_dir).select(*replenish.REPORT_COLUMNS)
 
 
@@ -209,26 +237,31 @@ def reorder_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reorder_additive_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder advice for every product from the additive model."""
     prep = _prep(spark, tables_dir)
     return replenish.reorder_recommendations(prep.inventory, forecast.forecast_additive(prep.daily),
                                              PLANNING_DAY)
 
 
 def top_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest recommended order quantities."""
     return replenish.top_reorders(_all_products_naive(spark, tables_dir))
 
 
 def earliest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products to order soonest."""
     return replenish.earliest_orders(_all_products_naive(spark, tables_dir))
 
 
 def top_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest expiry-waste estimates."""
     return replenish.top_waste(_all_products_naive(spark, tables_dir))
 
 
 # --- whole runs -----------------------------------------------------------------
 
 def run_inventory_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole analysis run with the naive model; writes the four reports."""
     return analysis.run_inventory_analysis(
         spark, readers.table_path(tables_dir, "products"),
         readers.table_path(tables_dir, "sale_txns"), work_dir(spark, "analysis"),
@@ -236,6 +269,7 @@ def run_inventory_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_inventory_analysis_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole analysis run with the additive model; writes the four reports."""
     return analysis.run_inventory_analysis(
         spark, readers.table_path(tables_dir, "products"),
         readers.table_path(tables_dir, "sale_txns"), work_dir(spark, "analysis"),
@@ -245,26 +279,31 @@ def run_inventory_analysis_additive(spark: SparkSession, tables_dir: str) -> Dat
 # --- grocery feed ------------------------------------------------------------------
 
 def type_grocery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grocery feed text parsed into money, percentages, counts and dates."""
     typed = grocery.type_grocery(_feed(spark, tables_dir))
     return typed.select(*[c for c in grocery.CLEAN_COLUMNS if c in typed.columns])
 
 
 def fill_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank grocery categories filled from the product name."""
     return grocery.fill_category(_feed(spark, tables_dir)) \
         .select("Product_ID", "Product_Name", "Category")
 
 
 def clamp_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative stock, reorder and sales counts set to 0; percentages kept in bounds."""
     out = grocery.clamp_ranges(grocery.type_grocery(_feed(spark, tables_dir)))
     return out.select("Product_ID", "Stock_Quantity", "Reorder_Level", "Reorder_Quantity",
                       "Sales_Volume", "Inventory_Turnover_Rate", "percentage")
 
 
 def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-text item status mapped onto Active, Backordered or Discontinued."""
     return grocery.normalize_status(_feed(spark, tables_dir)).select("Product_ID", "Status")
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many feed rows each cleaning rule touched."""
     return grocery.cleaning_audit(_feed(spark, tables_dir))
 
 
@@ -276,14 +315,17 @@ def clean_grocery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grocery_to_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw grocery feed projected onto the analysis catalogue."""
     return grocery.grocery_to_products(_feed(spark, tables_dir))
 
 
 def spread_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's sales volume spread over its date span as daily sales."""
     return grocery.spread_sales(_feed(spark, tables_dir), PLANNING_DAY)
 
 
 def convert_grocery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw feed converted into catalogue and daily log files; returns the log."""
     conv = grocery_plans.convert_grocery(
         spark, readers.table_path(tables_dir, "grocery_feed"), work_dir(spark, "grocery-convert"),
         PLANNING_DAY)
@@ -291,6 +333,7 @@ def convert_grocery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert_cleaned_grocery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned feed converted into catalogue and daily log files; returns the log."""
     conv = grocery_plans.convert_grocery(
         spark, readers.table_path(tables_dir, "grocery_feed"), work_dir(spark, "grocery-convert"),
         PLANNING_DAY, cleaned=True)
@@ -304,30 +347,37 @@ def _spread_rows(conv: grocery_plans.Converted) -> DataFrame:
 
 
 def grocery_reorder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole analysis on inputs converted from the cleaned grocery feed."""
     return grocery_plans.grocery_reorder_report(
         spark, readers.table_path(tables_dir, "grocery_feed"), work_dir(spark, "grocery-reorder"),
         PLANNING_DAY)
 
 
 def low_stock_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned feed rows at or below their reorder level."""
     return grocery.low_stock_items(_clean_feed(spark, tables_dir))
 
 
 def expiring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned feed rows expiring within 30 days of the planning day."""
     return grocery.expiring_items(_clean_feed(spark, tables_dir), PLANNING_DAY)
 
 
 def top_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten feed rows holding the most stock."""
     return grocery.top_stock(_clean_feed(spark, tables_dir))
 
 
 def category_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories with the highest mean unit price."""
     return grocery.category_avg_price(_clean_feed(spark, tables_dir))
 
 
 def category_avg_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stock per category (bar-chart data)."""
     return grocery.category_avg_stock(_clean_feed(spark, tables_dir))
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type and non-missing count of every cleaned feed column."""
     return grocery.table_profile(_clean_feed(spark, tables_dir))
