@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock import settings
+from restock.operators.ranking import top_k
 from restock.session import cut_lineage
 
 _DEC = "decimal(38,10)"
@@ -153,15 +154,10 @@ def abc_share(abc: DataFrame) -> DataFrame:
 
 def focus_products(revenue: DataFrame, top_n: int = settings.FOCUS_TOP_N,
                    value_col: str = "annual_revenue") -> DataFrame:
-    """The top ``top_n`` catalogue rows by revenue (ties by product_id), with their rank.
-
-    Runs as a distributed top-k (``TakeOrderedAndProject``), not a full sort.
-    """
-    top = (revenue.select("product_id", value_col)
-           .orderBy(F.col(value_col).desc_nulls_last(), F.col("product_id").asc_nulls_last())
-           .limit(top_n))
-    w = Window.orderBy(F.col(value_col).desc_nulls_last(), F.col("product_id").asc_nulls_last())
-    return top.select(F.row_number().over(w).alias("rank"), "product_id", value_col)
+    """The top ``top_n`` catalogue rows by revenue (ties by product_id), with their rank."""
+    return top_k(revenue, top_n, [F.col(value_col).desc_nulls_last(),
+                                  F.col("product_id").asc_nulls_last()],
+                 ["product_id", value_col])
 
 
 def velocity(daily: DataFrame, window: int = settings.VELOCITY_WINDOW,

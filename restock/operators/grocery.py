@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock import settings
 from restock.functions import parsing
+from restock.operators.ranking import top_k
 
 COUNT_COLUMNS = ("Stock_Quantity", "Reorder_Level", "Reorder_Quantity", "Sales_Volume",
                  "Inventory_Turnover_Rate")
@@ -208,18 +209,18 @@ def expiring_items(clean: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
 
 
 def top_stock(clean: DataFrame, k: int = 10) -> DataFrame:
-    order = [F.col("Stock_Quantity").desc_nulls_last(), F.col("Product_ID").asc_nulls_last()]
-    top = clean.select("Product_ID", "Stock_Quantity").orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "Product_ID", "Stock_Quantity")
+    """The ``k`` feed rows holding the most stock, ties by Product_ID."""
+    return top_k(clean, k, [F.col("Stock_Quantity").desc_nulls_last(),
+                            F.col("Product_ID").asc_nulls_last()],
+                 ["Product_ID", "Stock_Quantity"])
 
 
 def category_avg_price(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` categories with the highest mean unit price, ties by Category."""
     means = clean.groupBy("Category").agg(F.avg("Unit_Price").alias("avg_unit_price"))
-    order = [F.col("avg_unit_price").desc_nulls_last(), F.col("Category").asc_nulls_last()]
-    top = means.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "Category", "avg_unit_price")
+    return top_k(means, k, [F.col("avg_unit_price").desc_nulls_last(),
+                            F.col("Category").asc_nulls_last()],
+                 ["Category", "avg_unit_price"])
 
 
 def category_avg_stock(clean: DataFrame) -> DataFrame:

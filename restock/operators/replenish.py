@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock import settings
+from restock.operators.ranking import top_k
 
 
 def cumulative_demand(forecasts: DataFrame, horizon: int = settings.HORIZON_DAYS) -> DataFrame:
@@ -129,12 +130,6 @@ def stock_projection(inventory: DataFrame, forecasts: DataFrame,
                     (F.col("current_stock") - F.col("cum_demand")).alias("stock_left")))
 
 
-def top_k(df: DataFrame, k: int, order: list, cols: list[str]) -> DataFrame:
-    """First ``k`` rows in ``order`` with a 1-based rank (distributed top-k, then a k-row window)."""
-    top = df.select(*cols).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
-
-
 def top_reorders(report: DataFrame, k: int = 10) -> DataFrame:
     return top_k(report, k, [F.col("recommended_reorder_qty").desc_nulls_last(),
                              F.col("product_id").asc_nulls_last()],
