@@ -71,3 +71,57 @@ def test_spreading_keeps_totals_and_floors(spark, items):
         for d in span:
             assert days.get(d, 0) >= (total * weights[d]) // wsum
     assert out.filter(F.col("sales") <= 0).count() == 0
+
+
+_NUM = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _py_number(text):
+    import re
+    if text is None:
+        return None
+    t = text.strip(" \t\r\n")
+    if not re.fullmatch(_NUM, t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def _py_count(text):
+    v = _py_number(text)
+    return int(v) if v is not None else 0
+
+
+def _py_money(text):
+    v = _py_number(None if text is None else text.strip(" \t\r\n").replace("$", "").replace(",", ""))
+    return v if v is not None else 0.0
+
+
+def _py_percent(text):
+    import re
+    if text is None:
+        return 0.0
+    v = _py_number(re.sub(r"[^0-9.\-]", "", text.strip(" \t\r\n")))
+    return min(max(v / 100.0 if v is not None else 0.0, -3.0), 3.0)
+
+
+_numberish = st.one_of(
+    st.floats(min_value=-1e12, max_value=1e12, allow_nan=False).map(lambda f: f"{f:.3f}"),
+    st.integers(min_value=-10**9, max_value=10**9).map(str),
+    st.sampled_from(["1,200", "$8.87", " $3.20 ", "$1,234.50", "089%", "-033%", "5.6%", "1-2",
+                     ".", "-", "", "n/a", "NaN", "inf", "12d", "\t7 ", "+5", ".5", "5.", "1e3"]),
+    st.text(alphabet="0123456789$,.-%e +abc", max_size=8))
+
+
+@SLOW
+@given(values=st.lists(st.one_of(st.none(), _numberish), min_size=1, max_size=40))
+def test_parsers_follow_their_rules(spark, values):
+    from restock.functions import parsing
+    # Made-up feed text, junk included on purpose.
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    got = df.select(parsing.parse_count(F.col("x")), parsing.parse_money(F.col("x")),
+                    parsing.parse_percent(F.col("x"))).collect()
+    for v, (c, m, p) in zip(values, got):
+        assert c == _py_count(v), v
+        assert math.isclose(m, _py_money(v), rel_tol=1e-12, abs_tol=1e-12), v
+        assert math.isclose(p, _py_percent(v), rel_tol=1e-12, abs_tol=1e-12), v
