@@ -9,6 +9,10 @@ mode every micro-batch emits the new absolute totals of the keys it changed;
 restart resumes from the checkpoint: files already committed are not read
 again, and a retried micro-batch rewrites the same absolute values.
 
+The velocity job keeps richer state with ``applyInPandasWithState``: each
+product's daily totals, from which its recent-over-overall ratio is recomputed
+whenever a micro-batch touches the product.
+
 No watermark is set on purpose: a sale may land weeks late and must still
 correct its day. The state therefore holds one entry per key of the output
 table (product x day, product x month, or product), the same size as the table
