@@ -125,3 +125,33 @@ def test_parsers_follow_their_rules(spark, values):
         assert c == _py_count(v), v
         assert math.isclose(m, _py_money(v), rel_tol=1e-12, abs_tol=1e-12), v
         assert math.isclose(p, _py_percent(v), rel_tol=1e-12, abs_tol=1e-12), v
+
+
+@SLOW
+@given(series=st.lists(st.lists(st.tuples(st.integers(min_value=0, max_value=400),
+                                          st.integers(min_value=0, max_value=9)),
+                                min_size=1, max_size=45, unique_by=lambda t: t[0]),
+                       min_size=1, max_size=4),
+       window=st.integers(min_value=1, max_value=35))
+def test_velocity_and_rolling_equal_brute_force(spark, series, window):
+    from restock.operators import demand
+    base = dt.date(2023, 1, 1)
+    rows = [(f"P{p}", base + dt.timedelta(days=d), v)
+            for p, s in enumerate(series) for d, v in s]
+    daily = spark.createDataFrame(rows, "product_id string, date date, sales long")
+    vel = {r[0]: (r[1], r[2]) for r in classify.velocity(daily, window=window).collect()}
+    feats = {(r["product_id"], r["date"]): r for r in
+             demand.rolling_features(daily, windows=(window,)).collect()}
+    for p, s in enumerate(series):
+        values = [v for _, v in sorted(s)]
+        mean_all = sum(values) / len(values)
+        ratio = (sum(values[-window:]) / len(values[-window:])) / mean_all if mean_all > 0 else 0.0
+        got_ratio, label = vel[f"P{p}"]
+        assert math.isclose(got_ratio, ratio, rel_tol=1e-9, abs_tol=1e-12)
+        assert label == ("fast" if ratio >= 1.3 else "slow")
+        for i, (d, _) in enumerate(sorted(s)):
+            r = feats[(f"P{p}", base + dt.timedelta(days=d))]
+            recent = values[max(0, i - window + 1):i + 1]
+            assert math.isclose(r[f"rolling_{window}"], sum(recent) / len(recent), rel_tol=1e-9)
+            assert r["cumulative"] == sum(values[:i + 1])
+            assert r["lag_1"] == (values[i - 1] if i > 0 else None)
