@@ -155,3 +155,49 @@ def test_velocity_and_rolling_equal_brute_force(spark, series, window):
             assert math.isclose(r[f"rolling_{window}"], sum(recent) / len(recent), rel_tol=1e-9)
             assert r["cumulative"] == sum(values[:i + 1])
             assert r["lag_1"] == (values[i - 1] if i > 0 else None)
+
+
+@SLOW
+@given(products=st.lists(
+    st.tuples(st.integers(min_value=0, max_value=40),           # lead time
+              st.integers(min_value=0, max_value=60),           # reorder level
+              st.integers(min_value=0, max_value=300),          # stock
+              st.one_of(st.none(), st.integers(min_value=-10, max_value=50)),  # expiry offset
+              st.lists(st.integers(min_value=-6, max_value=20), min_size=1, max_size=30)),
+    min_size=1, max_size=8))
+def test_reorder_plan_equals_brute_force(spark, products):
+    from restock.operators import replenish
+    as_of = dt.date(2025, 1, 1)
+    inv_rows, fc_rows = [], []
+    for i, (lead, level, stock, exp, yhats) in enumerate(products):
+        expiry = None if exp is None else as_of + dt.timedelta(days=exp)
+        inv_rows.append((f"P{i}", lead, level, stock, expiry))
+        fc_rows += [(f"P{i}", k, as_of + dt.timedelta(days=k - 1), y / 2.0)
+                    for k, y in enumerate(yhats, start=1)]
+    inv = spark.createDataFrame(inv_rows, "product_id string, lead_time long, reorder_level long, "
+                                          "current_stock long, expiration_date date")
+    fc = spark.createDataFrame(fc_rows, "product_id string, step int, ds date, yhat double")
+    got = {r["product_id"]: r for r in replenish.reorder_plan(inv, fc, as_of, horizon=30).collect()}
+    for i, (lead, level, stock, exp, yhats) in enumerate(products):
+        ys = [max(y / 2.0, 0.0) for y in yhats]
+        cum = [sum(ys[:k]) for k in range(1, len(ys) + 1)]
+
+        def c(k):
+            k = min(k, len(cum))
+            return cum[k - 1] if k >= 1 else 0.0
+        L, S, R = max(lead, 1), float(stock), float(level)
+        W = None if exp is None else max(0, exp)
+        D = c(L) if W is None else c(min(L, W))
+        hit = next((k for k in range(1, len(cum) + 1) if S - cum[k - 1] <= R), None)
+        want_next = (None if hit is None else
+                     max(as_of, as_of + dt.timedelta(days=hit - 1) - dt.timedelta(days=L)))
+        r = got[f"P{i}"]
+        assert r["lead_time"] == L
+        assert math.isclose(r["projected_demand_lead_time"], D, abs_tol=1e-9)
+        assert r["recommended_reorder_qty"] == max(0, int(round(D * 1.2 - S)))
+        assert r["needs_reorder"] == (S - D < R)
+        assert r["next_order_date"] == want_next
+        want_waste = max(0.0, S - c(W)) if W else None
+        assert (r["waste_estimate"] is None) == (want_waste is None)
+        if want_waste is not None:
+            assert math.isclose(r["waste_estimate"], want_waste, abs_tol=1e-9)
