@@ -1,5 +1,61 @@
-"""Prepares a text corpus for training: filter, deduplicate, mix and pack."""
+"""Prepares a text corpus for training: filter, deduplicate, mix and pack.
+
+Each stage takes (spark, docs, tables_dir) and returns the documents that go on, with the columns
+they came with; the last returns their places in training sequences.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from restock.llm import line_dedup, mixing, packing, quality_classifier, queries, simhash
+from restock.llm.scratch import Scratch
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality model, fitted on the labelled ones, scores 0.7 or more."""
+    model = queries.fitted_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.where(model.score(quality_classifier.statistics(F.col("text"))) >= queries.QUALITY_THRESHOLD)
+
+
+def drop_common_blocks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Texts without the blocks of lines that an earlier document has; emptied documents go."""
+    shorter = line_dedup.delete_common_blocks(docs)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        shorter = shorter.withColumn("n_chars", F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(length))
+    return shorter.where("removed_lines is null or trim(text) != ''").select(docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return simhash.keep_one_of_each(docs)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The sources in their target proportions; a document taken twice is there twice."""
+    return mixing.repeated(mixing.mix_sources(docs), docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in the training sequences."""
+    return packing.pack(docs, queries.tokenizer_path())
+
+
+STAGES = [
+    ("quality classifier", keep_good_quality),
+    ("line dedup", drop_common_blocks),
+    ("near dedup", drop_near_copies),
+    ("source mix", mix_to_weights),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies the stages to the documents table, each written and read again by the next."""
+    scratch = Scratch(spark, "pipeline")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = scratch.save(stage(spark, docs, tables_dir))
+    return docs

@@ -9,7 +9,7 @@ from restock.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row (node, root) per linked node, root being the smallest node of its component.
+    """One row (node, root) per linked node but the roots, the smallest nodes of their components.
 
     links: columns a and b, in either direction. Works by alternating star steps (Kiveris et al.,
     2014): each node hands its larger neighbours, then its smaller ones, to the smallest

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from restock.llm.vectorised import vectorised
+
 STATISTICS = ("log words", "log word length", "upper case", "digits", "symbols", "punctuation",
               "distinct words", "distinct word pairs", "repeated lines", "words a line")
 #: Part of each class covariance that is replaced by the pooled variances.
@@ -21,29 +23,39 @@ _SYMBOLS = np.frombuffer(b"#*$%&|<>=@\\^_`{}~", np.uint8)
 _PUNCTUATION = np.frombuffer(b"!?.,;:'\"-()[]/+", np.uint8)
 
 
+#: Ordinary prose that each text is filled up with, so that chance says little about short ones:
+#: characters with the usual shares, words of the usual length, and lines without repeats.
+_PROSE_CHARS, _PROSE_WORDS, _PROSE_LINES = 200, 30, 10
+_USUAL = {"upper": 0.015, "digits": 0.001, "symbols": 0.0, "punctuation": 0.025, "word": 5.3}
+
+
 def _describe(text: bytes | None) -> list[float]:
     """Statistics of one text, transformed so that their spread is alike at any text length."""
     text = text or b""
     words = text.split()
-    n, size = len(words), max(1, len(text))
+    n = len(words)
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lines = [x for x in text.split(b"\n") if x.strip()]
-    log_n = np.log(n + 1)
+
+    def share(of: np.ndarray, usual: str) -> float:
+        return np.sqrt((counts[of].sum() + _PROSE_CHARS * _USUAL[usual]) / (len(text) + _PROSE_CHARS))
+
+    def distinct(items: int, different: int) -> float:
+        return np.log(different + _PROSE_WORDS) / np.log(items + _PROSE_WORDS)
+
     return [
-        log_n,
-        np.log(sum(map(len, words)) / n) if n else 0.0,
-        np.sqrt(counts[_UPPER].sum() / size),
-        np.sqrt(counts[_DIGITS].sum() / size),
-        np.sqrt(counts[_SYMBOLS].sum() / size),
-        np.sqrt(counts[_PUNCTUATION].sum() / size),
-        np.log(len(set(words)) + 1) / log_n if n else 1.0,
-        np.log(len(set(zip(words, words[1:]))) + 2) / np.log(n + 1) if n > 1 else 1.0,
-        np.sqrt(1 - len(set(lines)) / len(lines)) if lines else 0.0,
-        np.log(n / len(lines)) if lines else 0.0,
+        np.log(n + _PROSE_WORDS),
+        np.log((sum(map(len, words)) + _PROSE_WORDS * _USUAL["word"]) / (n + _PROSE_WORDS)),
+        share(_UPPER, "upper"), share(_DIGITS, "digits"), share(_SYMBOLS, "symbols"),
+        share(_PUNCTUATION, "punctuation"),
+        distinct(n, len(set(words))),
+        distinct(max(0, n - 1), len(set(zip(words, words[1:])))),
+        np.sqrt((len(lines) - len(set(lines))) / (len(lines) + _PROSE_LINES)),
+        np.log((n + _PROSE_WORDS) / (len(lines) + 1)),
     ]
 
 
-@F.pandas_udf("array<double>")
+@vectorised("array<double>")
 def _statistics(texts: pd.Series) -> pd.Series:
     return pd.Series([_describe(t) for t in texts], dtype=object)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import (chat, mixing, packing, quality_classifier, repetition, sharding, simhash)
+from restock.llm import (chat, line_dedup, mixing, neighbours, packing, quality_classifier, repetition,
+                         sharding, simhash, substring_dedup)
 
 QUALITY_THRESHOLD = 0.7
 
@@ -21,7 +22,13 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def held_out() -> F.Column:
+def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletes from every document the blocks of lines it has in common with an earlier one."""
+    return line_dedup.delete_common_blocks(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "text", "removed_lines")
+
+
+def held_out() -> Column:
     """A quarter of the documents, by a checksum of their id; never used in fitting."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
@@ -63,6 +70,17 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes long passages that occur earlier in the corpus, and says where they were."""
+    return substring_dedup.remove_repeats(_table(spark, tables_dir, "documents")).select("doc_id", "text", "removed")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest others of every 20th embedding, by inner product."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixes the sources 3 : 1 : 2 into one and a half times the corpus."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from restock.llm.vectorised import vectorised
+
 #: Words a repeated window has in the base rule, and a maximal repeat at least in the verdict.
 WINDOW = 5
 LEAST_REPEAT = 20
@@ -115,7 +117,7 @@ def _measure(texts: list[bytes]) -> pd.DataFrame:
         "longest_repeat": longest})
 
 
-@F.pandas_udf(MEASURES)
+@vectorised(MEASURES)
 def _measures(texts: pd.Series) -> pd.DataFrame:
     parts, chunk, size = [], [], 0
     for text in texts:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.components import connected_components
 from restock.llm.scratch import Scratch
+from restock.llm.vectorised import vectorised
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -39,7 +40,7 @@ def _fingerprint(text: bytes | None) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-@F.pandas_udf("long")
+@vectorised("long")
 def _fingerprints(texts: pd.Series) -> pd.Series:
     return pd.Series([_fingerprint(t) for t in texts], dtype="int64")
 
@@ -91,7 +92,7 @@ def _links(prints: np.ndarray) -> np.ndarray:
         root = lower
 
 
-@F.pandas_udf("array<struct<a:long,b:long>>")
+@vectorised("array<struct<a:long,b:long>>")
 def _list_links(lists: pd.Series) -> pd.Series:
     out = []
     for prints in lists:
