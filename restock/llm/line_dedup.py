@@ -94,7 +94,8 @@ def delete_common_blocks(docs: DataFrame) -> DataFrame:
         F.transform(lines, lambda x: F.length(F.trim(x))).alias("sizes")).dropDuplicates(["ref"]))
     long = F.array_distinct(F.expr("filter(lines, (x, k) -> sizes[k] >= %d)" % LEAST_CHARS))
     held = texts.select(F.explode(long).alias("line"), "ref")
-    shared = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("ref").alias("first")).where("n > 1")
+    shared = scratch.save(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("ref").alias("first"))
+                          .where("n > 1"))
     holders = scratch.save(held.join(shared, "line"))
 
     common = holders.where((F.col("n") > RARE) & (F.col("ref") != F.col("first"))).select(
@@ -108,7 +109,7 @@ def delete_common_blocks(docs: DataFrame) -> DataFrame:
             .join(texts.select(F.col("ref").alias("earlier"), F.col("lines").alias("a")), "earlier"))
     blocks = both.select(F.col("later").alias("ref"), F.explode(_common_blocks("a", "b", "sizes")).alias("line"))
     removed = scratch.save(blocks.groupBy("ref").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")))
-    scratch.drop(holders, texts)
+    scratch.drop(holders, shared, texts)
 
     marked = with_found(docs, removed, "removed_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))

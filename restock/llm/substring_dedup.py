@@ -84,11 +84,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = scratch.save(units.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"))
     again = scratch.save(units.join(repeated, "digest"))
     place = F.struct("ref", "unit")
-    first = again.groupBy("digest").agg(F.min(place).alias("first"))
+    first = scratch.save(again.groupBy("digest").agg(F.min(place).alias("first")))
     later = again.join(first, "digest").where(F.struct("ref", "unit") != F.col("first"))
     unit = F.struct("unit", "start", "end", "words")
     removed = scratch.save(later.groupBy("ref").agg(F.collect_set(unit).alias("units"))
                            .select("ref", _passages("units").alias("removed")).where(F.size("removed") > 0))
-    scratch.drop(again, repeated)
+    scratch.drop(again, repeated, first)
     return with_found(docs, removed, "removed").withColumn(
         "text", without_spans(F.col("text"), F.col("removed")))
