@@ -10,6 +10,10 @@ by product_id, so no range grows with a hot value.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,29 +35,24 @@ def _abc_columns(revenue: DataFrame) -> list[str]:
     return [c for c in lead if c in revenue.columns] + [c for c in revenue.columns if c not in lead]
 
 
-def _ranged_running_sum(df: DataFrame, order: list, n_ranges: int,
-                        group: str | None = None) -> DataFrame:
-    """Add ``__cum``: the running sum of ``__vd`` along ``order`` (within ``group`` if given).
+def _ranged_running_sum(df: DataFrame, order: list, n_ranges: int) -> DataFrame:
+    """Add ``__cum``: the running sum of ``__vd`` along ``order``.
 
     Rows are range-partitioned on ``order`` and reliably checkpointed, so equal
     keys and large ties are split across ranges by the trailing sort keys and
-    every later pass sees the same ranges. Each (range, group) is summed once;
-    those few sums give each range the total of the same group's rows in
-    earlier ranges (a table of at most n_ranges x groups rows, broadcast), and
-    the running sum inside a range finishes the job.
+    every later pass sees the same ranges. Each range is summed once; those few
+    sums give each range the total of earlier ranges (n_ranges rows at most,
+    broadcast), and the running sum inside a range finishes the job.
     """
-    keys = [group] if group else []
     ranged = cut_lineage(df.repartitionByRange(n_ranges, *order)
                          .withColumn("__range", F.spark_partition_id()))
-    sums = ranged.groupBy("__range", *keys).agg(F.sum("__vd").alias("__range_sum"))
-    w_prior = (Window.partitionBy(*keys).orderBy("__range") if keys else Window.orderBy("__range")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = sums.select("__range", *keys,
-                        F.coalesce(F.sum("__range_sum").over(w_prior),
-                                   F.lit(0).cast(_DEC)).alias("__prior"))
-    w = (Window.partitionBy("__range", *keys).orderBy(*order)
+    sums = ranged.groupBy("__range").agg(F.sum("__vd").alias("__range_sum"))
+    w_prior = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    prior = sums.select("__range", F.coalesce(F.sum("__range_sum").over(w_prior),
+                                              F.lit(0).cast(_DEC)).alias("__prior"))
+    w = (Window.partitionBy("__range").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (ranged.join(F.broadcast(prior), ["__range", *keys])
+    return (ranged.join(F.broadcast(prior), "__range")
             .withColumn("__cum", F.col("__prior") + F.sum("__vd").over(w)))
 
 
@@ -81,66 +80,57 @@ def abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
 
 
 def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
-                       tolerance: float = 0.001, n_buckets: int = 1000,
-                       n_ranges: int | None = None) -> DataFrame:
-    """ABC classes from an approximate running share, with no global sort.
-
-    Revenue is cut into value buckets at approximate quantiles. Each bucket's
-    count and sum come from one aggregate; the bounded table of bucket sums
-    gives each bucket's offset. Inside a bucket holding at most ``tolerance``
-    of the total, a row's share is interpolated by value between the bucket's
-    bounds, which keeps the error below ``tolerance`` and the share
-    non-decreasing along the order. Only rows of the few heavier buckets (at
-    most 1/tolerance of them) get an exact running sum, range-partitioned so
-    that even a large block of tied values is split across tasks.
+                       tolerance: float = 0.001) -> DataFrame:
+    """ABC classes from a running share that is off by at most ``tolerance``, without a global order.
+
+    The catalogue is cut into intervals over (revenue descending, product_id). The cuts are keys
+    picked with a chance in proportion to their revenue, about 20 / tolerance of them whatever the
+    size of the catalogue; each cut is an interval of its own. One aggregate gives the intervals'
+    sums and so their offsets. Should an interval of several keys hold more than ``tolerance`` of
+    the total, more cuts are picked. Copies of one key are numbered among themselves.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    spark = revenue.sparkSession
-    if n_ranges is None:
-        n_ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    v = F.col(value_col)
-    # Three passes read the revenue table (quantiles, bucket sums, rows): compute it once.
+    # Several passes read the revenue table: compute it once.
     revenue = cut_lineage(revenue)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    quantiles = revenue.filter(v.isNotNull()).approxQuantile(value_col, probs, 1.0 / (10 * n_buckets))
-    splits = [float("-inf")] + sorted(set(q for q in quantiles)) + [float("inf")]
-    base = revenue.withColumn("__v", F.coalesce(v.cast("double"), F.lit(float("nan"))))
-    bucketed = (Bucketizer(splits=splits, inputCol="__v", outputCol="__b", handleInvalid="keep")
-                .transform(base)
-                .withColumn("__b", F.when(v.isNull(), F.lit(-1.0)).otherwise(F.col("__b")))
-                .withColumn("__vd", F.coalesce(v.cast(_DEC), F.lit(0).cast(_DEC))))
-    stats = bucketed.groupBy("__b").agg(
-        F.sum("__vd").alias("__bsum"), F.max(v).alias("__bmax"), F.min(v).alias("__bmin"))
-    # Higher buckets hold larger values and come first; NULLs (bucket -1) last.
-    # One row per bucket, so this window and the broadcast below are bounded by n_buckets.
-    w_b = Window.orderBy(F.col("__b").desc())
-    stats = stats.select(
-        "*",
-        F.coalesce(F.sum("__bsum").over(w_b.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0).cast(_DEC)).alias("__off"),
-        F.sum("__bsum").over(w_b.rowsBetween(Window.unboundedPreceding,
-                                             Window.unboundedFollowing)).alias("__total"))
-    total_d = F.col("__total").cast("double")
-    denom = F.when(total_d == 0, F.lit(1.0)).otherwise(total_d)
-    # A bucket is heavy when interpolating inside it could miss by more than the
-    # tolerance. Zero-revenue rows add nothing, so a large zero block is never heavy.
-    stats = stats.withColumn(
-        "__heavy", F.col("__bsum").cast("double") > F.lit(tolerance) * F.abs(denom))
-    joined = bucketed.join(F.broadcast(stats), "__b")
-
-    light = joined.filter(~F.col("__heavy"))
-    span = F.col("__bmax") - F.col("__bmin")
-    frac = F.when(span > 0, (F.col("__bmax") - v) / span).otherwise(F.lit(0.5))
-    est = F.col("__off").cast("double") + F.col("__bsum").cast("double") * F.coalesce(frac, F.lit(1.0))
-    light = light.withColumn("cum_pct", est / denom)
-
-    order = [F.col("__b").desc(), v.desc_nulls_last(), F.col("product_id").asc_nulls_last()]
-    heavy = _ranged_running_sum(joined.filter(F.col("__heavy")), order, n_ranges, group="__b")
-    heavy = heavy.withColumn("cum_pct", (F.col("__off") + F.col("__cum")).cast("double") / denom)
-    cols = _abc_columns(revenue)
-    out = light.select(*cols, "cum_pct").unionByName(heavy.select(*cols, "cum_pct"))
-    return out.withColumn("abc_class", _classify(F.col("cum_pct")))
+    value = F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))
+    total = revenue.agg(F.sum(value)).first()[0] or 1.0
+    # Rows without revenue come last and add nothing.
+    keyed = revenue.withColumn("__v", value).withColumn(
+        "__after", F.coalesce(-F.col(value_col).cast("double"), F.lit(float("inf"))))
+    chance = F.pmod(F.xxhash64("product_id", "__v"), F.lit(1 << 40)) / float(1 << 40)
+    wanted = 20 / tolerance
+    while True:
+        cuts = sorted(tuple(r) for r in keyed.filter(chance < F.col("__v") * wanted / total)
+                      .select("__after", F.coalesce("product_id", F.lit(""))).distinct().collect())
+        placed = keyed.withColumn("__i", _interval(cuts)("__after", F.coalesce("product_id", F.lit(""))))
+        key = F.struct("__after", "product_id")
+        sums = placed.groupBy("__i").agg(F.sum("__v").alias("__sum"), (F.min(key) == F.max(key)).alias("__single"))
+        if sums.filter(~F.col("__single") & (F.col("__sum") > tolerance * total)).isEmpty():
+            break
+        wanted *= 2
+    # One row per interval, bounded by the number of cuts.
+    before = Window.orderBy("__i").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("__before", F.coalesce(F.sum("__sum").over(before), F.lit(0.0)))
+    copy = F.row_number().over(Window.partitionBy("product_id", "__after").orderBy("__i"))
+    within = F.when(F.col("__single"), F.col("__v") * F.col("__copy")).otherwise(F.col("__sum"))
+    return (placed.withColumn("__copy", copy).join(F.broadcast(offsets), "__i")
+            .select(*_abc_columns(revenue), ((F.col("__before") + within) / total).alias("cum_pct"))
+            .withColumn("abc_class", _classify(F.col("cum_pct"))))
+
+
+def _interval(cuts: list[tuple[float, str]]):
+    """Column function numbering the intervals between ordered cuts (even) and the cuts (odd)."""
+    values, ids = np.array([c[0] for c in cuts]), [c[1] for c in cuts]
+
+    @F.pandas_udf("long")
+    def interval(after: pd.Series, product_id: pd.Series) -> pd.Series:
+        first, last = (np.searchsorted(values, after, side) for side in ("left", "right"))
+        number = 2 * first
+        for k in np.flatnonzero(last > first):  # the value of a cut: the id decides
+            cut = bisect_left(ids, product_id[k], first[k], last[k])
+            number[k] = 2 * cut + (cut < last[k] and ids[cut] == product_id[k])
+        return pd.Series(number)
+
+    return interval
 
 
 def abc_share(abc: DataFrame) -> DataFrame:

@@ -48,8 +48,7 @@ def forecast_inputs(daily: DataFrame, focus: DataFrame,
                     min_rows: int = settings.MIN_HISTORY_ROWS) -> DataFrame:
     """Daily history ``(product_id, ds, y)`` of focus products with at least ``min_rows`` rows."""
     ids = focus.select("product_id").distinct()
-    # The focus list is a top-k, so its size is bounded by top_n.
-    chosen = daily.join(F.broadcast(ids), "product_id", "left_semi")
+    chosen = daily.join(ids, "product_id", "left_semi")
     n = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
     return (chosen.withColumn("__n", n).filter(F.col("__n") >= min_rows)
             .select("product_id", F.col("date").alias("ds"), F.col("sales").alias("y")))
@@ -199,7 +198,7 @@ def forecast_products(daily: DataFrame, focus: DataFrame, model: str = settings.
     """
     model = settings.resolve_model(model)
     ids = focus.select("product_id").distinct()
-    chosen = daily.join(F.broadcast(ids), "product_id", "left_semi")
+    chosen = daily.join(ids, "product_id", "left_semi")
     if model == settings.MODEL_NAIVE:
         return forecast_naive(chosen, horizon, min_rows)
     return forecast_additive(chosen, horizon, min_rows)

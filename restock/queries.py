@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from restock import settings
 from restock.operators import (classify, cleaning, demand, forecast, grocery, replenish,
-                               seasonality)
+                               seasonality, stock_reports)
 from restock.plans import analysis, grocery as grocery_plans
 from restock.session import work_dir
 from restock.sources import readers, writers
@@ -243,6 +243,29 @@ def reorder_additive_all(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              PLANNING_DAY)
 
 
+def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier order lines in full packs for every product to reorder."""
+    terms = spark.read.parquet(readers.table_path(tables_dir, "supplier_terms"))
+    return stock_reports.purchase_orders(_all_products_naive(spark, tables_dir), load_products(spark, tables_dir), terms)
+
+
+def unmatched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of product ids that the catalogue lacks, with the id probably meant."""
+    prep = _prep(spark, tables_dir)
+    return stock_reports.unmatched_sales(prep.transactions, prep.products)
+
+
+def overstock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money tied up in stock beyond the next 30 days' forecast demand."""
+    prep = _prep(spark, tables_dir)
+    return stock_reports.overstock_value(prep.inventory, prep.daily, forecast.forecast_naive(prep.daily))
+
+
+def stock_vs_sales_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scatter-chart data with one point per catalogue row."""
+    return stock_reports.stock_vs_sales_by_row(_prep(spark, tables_dir).inventory)
+
+
 def top_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest recommended order quantities."""
     return replenish.top_reorders(_all_products_naive(spark, tables_dir))

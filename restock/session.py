@@ -40,6 +40,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return _join(base, f"restock-{name}-{uuid.uuid4().hex[:12]}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 

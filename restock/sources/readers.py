@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     result, so callers can check required columns; extra columns pass through.
     """
     if _is_csv(path):
-        raw = (spark.read.option("header", True).option("escape", '"')
+        raw = (spark.read.option("header", True).option("escape", '"').option("nullValue", r"\N")
                .option("inferSchema", False).csv(path))
         raw = raw.toDF(*[c.strip() for c in raw.columns])
         known = {f.name: f.dataType for f in schema.fields}
@@ -78,7 +78,7 @@ def read_grocery_feed(spark: SparkSession, path: str) -> DataFrame:
     ``Category`` unless a ``Category`` column already exists.
     """
     if _is_csv(path):
-        raw = (spark.read.option("header", True).option("escape", '"')
+        raw = (spark.read.option("header", True).option("escape", '"').option("nullValue", r"\N")
                .option("inferSchema", False).csv(path))
     else:
         raw = spark.read.parquet(path)

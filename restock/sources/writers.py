@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+CSV_OPTIONS = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd", "nullValue": r"\N"}
+
 REORDER_REPORT = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("lead_time", T.LongType()),
@@ -19,9 +21,12 @@ REORDER_REPORT = T.StructType([
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, replacing what was there. An empty table still gets a header."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+    """Headed CSV folder, replacing what was there. An empty table still gets a header.
+
+    Outer spaces, empty text and NULL (written as ``\\N``) all read back as they were.
+    """
+    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -29,8 +34,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path))
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def read_reorder_report(spark: SparkSession, path: str) -> DataFrame:
