@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock import settings
@@ -132,11 +132,11 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
 
     Weekdays weigh 10 and weekend days 13 (weekends +30%). Each day gets
     floor(T * w / S) units, w its weight and S the span's weight sum (the
-    weekend count has a closed form, so no per-day arrays are built); the remaining units (fewer than the days) each go to a day drawn
-    uniformly with replacement. Draws hash (seed, row key, unit index), so the
-    result does not depend on partitioning or retries. Days left at 0 are
-    dropped; each row's days sum to its total. Repeated feed rows are spread
-    separately: the row key includes the row's scan position.
+    weekend count has a closed form); the remaining units (fewer than the days)
+    each go to a day drawn uniformly with replacement. Draws hash (seed, row
+    content, copy number, unit index), so the result does not depend on
+    partitioning or retries. Days left at 0 are dropped; each row's days sum to
+    its total. Repeated feed rows are numbered and spread separately.
     """
     def count(c: str) -> Column:
         col = F.col(c)
@@ -153,17 +153,17 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
         F.col("Product_ID").alias("product_id"), category.alias("category"),
         count("Sales_Volume").alias("total"),
         F.least(start, end).alias("first_day"), F.greatest(start, end).alias("last_day"),
-        # Row identity: content hash plus scan position, so repeated rows differ.
-        F.concat_ws(":", F.xxhash64(*[F.col(c).cast("string") for c in feed.columns]).cast("string"),
-                    F.monotonically_increasing_id().cast("string")).alias("__row"))
-    base = base.filter(F.col("total") > 0)
+        F.xxhash64(*[F.col(c).cast("string") for c in feed.columns]).alias("__row"))
+    # The one shuffle: feed rows by content, before they are spread over days.
+    copies = Window.partitionBy("__row").orderBy("product_id")
+    base = base.filter(F.col("total") > 0).withColumn("__copy", F.row_number().over(copies))
     n_days = (F.datediff("last_day", "first_day") + 1).cast("long")
     # Weekend days in the span: two per full week plus those in the last partial week.
     tail_start = F.date_add("first_day", (F.floor(n_days / 7) * 7).cast("int"))
     tail_weekend = F.size(F.filter(
         F.sequence(F.lit(0), F.lit(6)),
         lambda i: (i < F.pmod(n_days, F.lit(7))) & F.dayofweek(F.date_add(tail_start, i)).isin(1, 7)))
-    spans = base.select("product_id", "category", "total", "first_day", "__row",
+    spans = base.select("product_id", "category", "total", "first_day", "__row", "__copy",
                         n_days.alias("n_days"),
                         (F.floor(n_days / 7) * 2 + tail_weekend).cast("long").alias("n_weekend"))
     wsum = F.col("n_days") * 10 + F.col("n_weekend") * 3
@@ -175,22 +175,16 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
     spans = spans.withColumn(
         "__left", F.col("total") - (F.col("n_days") - F.col("n_weekend")) * F.col("per_weekday")
         - F.col("n_weekend") * F.col("per_weekend"))
-    keys = ["__row", "product_id", "category", "first_day"]
-    day_i = F.explode(F.sequence(F.lit(0), (F.col("n_days") - 1).cast("int"))).alias("__i")
-    floors = spans.select(*keys, "per_weekday", "per_weekend", day_i).select(
-        *keys, "__i",
-        F.when(F.dayofweek(F.date_add("first_day", F.col("__i"))).isin(1, 7), F.col("per_weekend"))
-        .otherwise(F.col("per_weekday")).cast("long").alias("units"))
+    keys = ["__row", "__copy", "product_id", "category", "first_day"]
+    floors = F.transform(F.sequence(F.lit(0), (F.col("n_days") - 1).cast("int")), lambda i: F.struct(
+        i.alias("day"), F.when(F.dayofweek(F.date_add("first_day", i)).isin(1, 7), F.col("per_weekend"))
+        .otherwise(F.col("per_weekday")).cast("long").alias("units")))
     # Leftover units (fewer than the days): each hashed onto one day of the span.
-    extras = (spans.filter(F.col("__left") > 0)
-              .select(*keys, "n_days",
-                      F.explode(F.sequence(F.lit(1), F.col("__left").cast("int"))).alias("__u"))
-              .select(*keys,
-                      F.pmod(F.xxhash64(F.lit(seed), F.col("__row"), F.col("__u")),
-                             F.col("n_days")).cast("int").alias("__i"),
-                      F.lit(1).cast("long").alias("units")))
-    spread = (floors.unionByName(extras)
-              .groupBy(*keys, "__i").agg(F.sum("units").alias("sales"))
+    extras = F.transform(F.filter(F.sequence(F.lit(0), F.col("__left").cast("int")), lambda u: u > 0), lambda u: F.struct(
+        F.pmod(F.xxhash64(F.lit(seed), "__row", "__copy", u), F.col("n_days")).cast("int").alias("day"),
+        F.lit(1).cast("long").alias("units")))
+    spread = (spans.select(*keys, F.explode(F.concat(floors, extras)).alias("__d"))
+              .groupBy(*keys, F.col("__d.day").alias("__i")).agg(F.sum("__d.units").alias("sales"))
               .filter(F.col("sales") > 0))
     return spread.select(F.date_add("first_day", F.col("__i")).alias("date"), "product_id",
                          "category", F.col("sales").cast("long").alias("sales"))

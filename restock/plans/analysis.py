@@ -80,7 +80,7 @@ class AnalysisOutputs:
 def analyse(prep: Prepared, as_of: dt.date, model: str = settings.MODEL_NAIVE,
             horizon: int = settings.HORIZON_DAYS, top_n: int | None = settings.FOCUS_TOP_N,
             safety_factor: float = settings.SAFETY_FACTOR) -> AnalysisOutputs:
-    """Build every analysis table lazily; nothing is computed until a sink runs."""
+    """Build every analysis table. Medians and ABC ranges are computed at once, the rest by its sink."""
     model = settings.resolve_model(model)
     revenue = demand.product_revenue(prep.products, prep.daily)
     abc = classify.abc_classes(revenue)

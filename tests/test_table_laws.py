@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock import queries
+from restock.operators import grocery
 from tests.compare import duck
 
 POSITIVE_VOLUME = r"""
@@ -42,3 +43,11 @@ def test_forecast_totals_match_delivered_rows(spark, tables):
     feed = spark.read.parquet(tables["odd"] + "/forecast_feed.parquet")
     assert out.count() == feed.select("product_id").distinct().count()
     assert out.agg(F.sum("n_steps")).collect()[0][0] == feed.count()
+
+
+def test_spread_does_not_depend_on_partitioning(spark, tables):
+    feed = queries._feed(spark, tables["odd"])
+    one, other = (grocery.spread_sales(f, queries.PLANNING_DAY) for f in (feed, feed.repartition(7)))
+    assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+    exchanges = one._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges == 1
