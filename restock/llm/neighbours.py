@@ -15,12 +15,12 @@ DEGREE = 20
 REVERSE = 12
 LEAF = 256
 FORESTS = 2
-ROUNDS = 2
+ROUNDS = 3
 #: Vectors a search starts from, best ones it keeps per query (more than are asked for), and those
 #: it follows at a time.
 ENTRIES = 512
-BEAM = 64
-FOLLOWED = 16
+BEAM = 200
+FOLLOWED = 40
 #: Queries that search together.
 BLOCK = 64
 
