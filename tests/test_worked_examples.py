@@ -118,7 +118,7 @@ def test_approx_abc_within_tolerance(spark):
     df = _revenue_with_ties(spark)
     exact = classify.abc_classes(df, n_ranges=4).select(
         "product_id", "annual_revenue", F.col("cum_pct").alias("exact"))
-    approx = classify.approx_abc_classes(df, n_buckets=16).select(
+    approx = classify.approx_abc_classes(df).select(
         "product_id", "annual_revenue", F.col("cum_pct").alias("approx"), "abc_class")
     exact_rows = sorted(rows(exact, "product_id", "annual_revenue", "exact"))
     approx_rows = sorted(rows(approx, "product_id", "annual_revenue", "approx"))
