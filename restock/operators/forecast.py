@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock import settings
@@ -56,13 +56,18 @@ def forecast_inputs(daily: DataFrame, focus: DataFrame,
 
 # ---------------------------------------------------------------------------
 # Additive model: piecewise-linear trend with sparse changepoints, weekly and
-# yearly Fourier seasonality, fitted by penalised least squares (Taylor and
-# Letham, 2018). The trend changes carry an L1 (Laplace prior) penalty solved by
-# iteratively reweighted ridge; the 80% band combines the spread of the residuals
-# with trend uncertainty that grows with the distance past the last observation.
+# yearly Fourier seasonality (Taylor and Letham, 2018), fitted by penalised least
+# squares. Sales have rare bulk orders far above the usual day, so days far from
+# the fit weigh less (Huber, 1964), and the noise is measured on residuals that
+# leave their own day out: a short series cannot pass for noiseless.
 # ---------------------------------------------------------------------------
 
-_Z80 = 1.2815515655446004  # standard normal quantile for an 80% two-sided band
+CHANGEPOINTS = 25
+CHANGEPOINT_RANGE = 0.8     # part of the history in which the trend may change
+CHANGEPOINT_PRIOR = 0.05    # usual size of a trend change, of a slope and of a seasonal
+SLOPE_PRIOR = 0.5           # term, relative to the product's high sales days
+SEASONALITY_PRIOR = 0.1
+HUBER_LIMIT = 2.0           # deviations beyond which a day loses weight
 
 
 def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -71,86 +76,62 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(ang), np.cos(ang)])
 
 
-def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int,
-                 n_changepoints: int = 25, changepoint_range: float = 0.8,
-                 changepoint_prior: float = 0.05, seasonality_prior: float = 10.0):
-    """Fit one series and predict its observed days plus ``horizon`` days after the last.
+def predict_additive(ds: np.ndarray, y: np.ndarray, days: np.ndarray):
+    """Fit one series and return (yhat, lower, upper) for its own days followed by ``days``.
+
+    ``ds`` are datetime64[D] days in increasing order, ``y`` their values. The 80% band spans
+    the 10th to 90th percentile of the left-out residuals.
+    """
+    y, n = y.astype(float), len(y)
+    t = (np.concatenate([ds, days]) - ds[0]).astype(float)
+    last = t[n - 1]
+    tt = t / max(last, 1.0)
+    scale = max(float(np.quantile(np.abs(y), 0.9)), 1.0)
+    ys = y / scale
 
-    The 80% band spans the 10th to 90th percentile of in-sample residuals,
-    widened by the variance of future trend changes drawn at the historical rate.
+    cut = int(CHANGEPOINT_RANGE * n)
+    n_changes = min(CHANGEPOINTS, max(0, cut - 1))
+    changes = np.unique(tt[np.linspace(0, cut - 1, n_changes + 1).round().astype(int)[1:]]) if n_changes else []
+    terms = [np.ones_like(tt), tt, *(np.maximum(tt - c, 0.0) for c in changes)]
+    if last >= 14:
+        terms.extend(_fourier(t, 7.0, 3).T)
+    if last >= 730:
+        terms.extend(_fourier(t, 365.25, 10).T)
+    x = np.column_stack(terms)
+    own = x[:n]
+
+    # Each pass renews the weights of the days, the noise and the penalties. The L1
+    # penalty on trend changes is a ridge weighted by their present size.
+    change, season = slice(2, 2 + len(changes)), slice(2 + len(changes), None)
+    beta = np.zeros(x.shape[1])
+    beta[change] = CHANGEPOINT_PRIOR
+    resid = ys - np.median(ys)
+    for _ in range(30):
+        noise = max(1.4826 * float(np.median(np.abs(resid))), 0.02)
+        weight = np.minimum(1.0, HUBER_LIMIT * noise / np.maximum(np.abs(resid), 1e-9))
+        penalty = np.full(len(beta), 1e-8)
+        penalty[1] = (noise / SLOPE_PRIOR) ** 2
+        penalty[change] = noise ** 2 / (CHANGEPOINT_PRIOR * np.maximum(np.abs(beta[change]), 1e-6))
+        penalty[season] = (noise / SEASONALITY_PRIOR) ** 2
+        inverse = np.linalg.inv((own.T * weight) @ own + np.diag(penalty))
+        before, beta = beta, inverse @ (own.T @ (weight * ys))
+        leverage = weight * np.einsum("ij,jk,ik->i", own, inverse, own)
+        resid = (ys - own @ beta) / np.maximum(1.0 - leverage, 0.1)
+        if np.allclose(beta, before, atol=1e-4):
+            break
+    fit = x @ beta
+    low, high = np.quantile(resid, [0.1, 0.9])
+    return fit * scale, (fit + min(low, 0.0)) * scale, (fit + max(high, 0.0)) * scale
+
+
+def fit_additive(ds: np.ndarray, y: np.ndarray, horizon: int):
+    """Fit one series and predict its observed days plus ``horizon`` days after the last.
 
-    ``ds`` are datetime64[D] days in increasing order, ``y`` the values.
     Returns (days, yhat, lower, upper, is_future).
     """
-    y = y.astype(float)
-    n = len(y)
-    day0 = ds[0]
-    t_obs = (ds - day0).astype(float)
-    span = max(t_obs[-1], 1.0)
     future = ds[-1] + np.arange(1, horizon + 1).astype("timedelta64[D]")
     days = np.concatenate([ds, future])
-    t_all = (days - day0).astype(float)
-    scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / scale
-    tt = t_all / span
-
-    cols = [np.ones_like(tt), tt]
-    n_cp = min(n_changepoints, max(0, int(np.floor(changepoint_range * n)) - 1))
-    cps = np.array([])
-    if n_cp > 0:
-        cut = int(np.floor(changepoint_range * n))
-        idx = np.linspace(0, cut - 1, n_cp + 1).round().astype(int)[1:]
-        cps = np.unique(t_obs[idx] / span)
-        for c in cps:
-            cols.append(np.maximum(tt - c, 0.0))
-    n_trend_cp = len(cps)
-    season_cols = []
-    if t_obs[-1] >= 14:
-        season_cols.append(_fourier(t_all, 7.0, 3))
-    if t_obs[-1] >= 730:
-        season_cols.append(_fourier(t_all, 365.25, 10))
-    X = np.column_stack(cols + season_cols) if season_cols else np.column_stack(cols)
-    Xo = X[:n]
-
-    # MAP fit: squared error / (2 sigma^2) + sum|delta| / tau + sum(beta_s^2) / (2 s^2),
-    # i.e. least squares with L1 weight 2 sigma^2 / tau on trend changes and ridge
-    # weight sigma^2 / s^2 on seasonal terms. The L1 part is solved by iteratively
-    # reweighted ridge; sigma is re-estimated from the residuals as the fit settles.
-    p = X.shape[1]
-    cp = slice(2, 2 + n_trend_cp)
-    seas = slice(2 + n_trend_cp, p)
-    beta = np.linalg.lstsq(Xo, ys, rcond=None)[0]
-    sigma2 = max(float(np.mean((ys - Xo @ beta) ** 2)), 1e-6)
-    for _ in range(30):
-        pen = np.zeros(p)
-        pen[seas] = sigma2 / seasonality_prior ** 2
-        if n_trend_cp:
-            pen[cp] = sigma2 / (changepoint_prior * np.maximum(np.abs(beta[cp]), 1e-6))
-        new = np.linalg.solve(Xo.T @ Xo + np.diag(pen) + 1e-10 * np.eye(p), Xo.T @ ys)
-        sigma2 = max(float(np.mean((ys - Xo @ new) ** 2)), 1e-6)
-        if np.allclose(new, beta, atol=1e-6):
-            beta = new
-            break
-        beta = new
-    fit = X @ beta
-    resid = ys - fit[:n]
-    # Trend uncertainty: future trend changes drawn at the historical rate and
-    # mean magnitude, accumulated as a random walk in the slope.
-    deltas = beta[2:2 + n_trend_cp]
-    rate = n_trend_cp / span if n_trend_cp else 0.0
-    mean_abs = float(np.mean(np.abs(deltas))) if n_trend_cp else 0.0
-    ahead = np.maximum(t_all - t_obs[-1], 0.0) / span
-    trend_var = rate * span * (mean_abs ** 2) * ahead ** 3 / 3.0
-    # Noise part of the band: the 10th and 90th percentiles of the in-sample
-    # residuals (sales residuals are skewed, so a normal band is too wide);
-    # the trend part widens it symmetrically with the distance past the data.
-    q_lo, q_hi = (np.quantile(resid, [0.1, 0.9]) if n > 1 else (0.0, 0.0))
-    widen = _Z80 * np.sqrt(trend_var)
-    yhat = fit * scale
-    lower = (fit + min(q_lo, 0.0) - widen) * scale
-    upper = (fit + max(q_hi, 0.0) + widen) * scale
-    is_future = np.arange(len(days)) >= n
-    return days, yhat, lower, upper, is_future
+    return days, *predict_additive(ds, y, future), np.arange(len(days)) >= len(ds)
 
 
 def _additive_group(horizon: int):
@@ -209,3 +190,59 @@ def forecast_totals(forecasts: DataFrame) -> DataFrame:
     fut = forecasts.filter(F.col("is_future")) if "is_future" in forecasts.columns else forecasts
     return fut.groupBy("product_id").agg(F.sum("yhat").alias("total_demand"),
                                          F.count(F.lit(1)).alias("n_steps"))
+
+
+_HELD_OUT = """product_id string, n_train long, days_ahead int, sales double, naive double,
+additive double, lower double, upper double, recent_mean double"""
+
+
+def held_out_forecasts(daily: DataFrame, days: int = settings.HORIZON_DAYS,
+                       min_rows: int = settings.MIN_HISTORY_ROWS) -> DataFrame:
+    """Both models' forecasts of each product's last ``days`` days, beside the sales they had.
+
+    The models see only the earlier rows, of which a product needs ``min_rows``. recent_mean, the
+    mean of the last 28 of them, is a constant forecast to compare with.
+    """
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        ds, y = pdf["date"].to_numpy().astype("datetime64[D]"), pdf["sales"].to_numpy(float)
+        end = ds[-1] - np.timedelta64(days, "D")
+        n = int(np.searchsorted(ds, end, side="right"))
+        if n < min_rows:
+            return pd.DataFrame(columns=["product_id", "n_train", "days_ahead", "sales", "naive",
+                                         "additive", "lower", "upper", "recent_mean"])
+        yhat, lower, upper = (v[n:] for v in predict_additive(ds[:n], y[:n], ds[n:]))
+        return pd.DataFrame({
+            "product_id": pdf["product_id"].iloc[0], "n_train": n,
+            "days_ahead": (ds[n:] - end).astype(int), "sales": y[n:], "naive": y[n - 1],
+            "additive": yhat, "lower": lower, "upper": upper, "recent_mean": y[:n][-28:].mean()})
+
+    parts = 4 * python_stage_partitions(daily.sparkSession)
+    return (daily.select("product_id", "date", "sales").repartition(parts, "product_id")
+            .groupBy("product_id").applyInPandas(forecast, _HELD_OUT))
+
+
+def _mae(model: str) -> Column:
+    return F.avg(F.abs(F.col(model) - F.col("sales")))
+
+
+def _rmse(model: str) -> Column:
+    return F.sqrt(F.avg((F.col(model) - F.col("sales")) ** 2))
+
+
+def forecast_accuracy(held_out: DataFrame) -> DataFrame:
+    """Errors of both models per product, in units, and the model with the smaller mean error."""
+    return (held_out.groupBy("product_id", "n_train")
+            .agg(F.count(F.lit(1)).alias("n_held_out"),
+                 _mae("naive").alias("naive_mae"), _rmse("naive").alias("naive_rmse"),
+                 _mae("additive").alias("additive_mae"), _rmse("additive").alias("additive_rmse"))
+            .withColumn("better_model", F.when(F.col("additive_mae") < F.col("naive_mae"), settings.MODEL_ADDITIVE)
+                        .otherwise(settings.MODEL_NAIVE)))
+
+
+def additive_accuracy_by_day(held_out: DataFrame) -> DataFrame:
+    """Errors of the additive model over all products by days ahead, with its band's coverage."""
+    inside = F.col("sales").between(F.col("lower"), F.col("upper"))
+    return held_out.groupBy("days_ahead").agg(
+        F.count(F.lit(1)).alias("n_rows"), _mae("additive").alias("mae"), _rmse("additive").alias("rmse"),
+        _mae("recent_mean").alias("baseline_mae"), F.avg(inside.cast("double")).alias("band_coverage"))

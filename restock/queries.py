@@ -160,6 +160,20 @@ def forecast_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_additive(_prep(spark, tables_dir).daily)
 
 
+def _held_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.held_out_forecasts(_prep(spark, tables_dir).daily)
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the naive and the additive forecast on each product's last 30 days, kept from both."""
+    return forecast.forecast_accuracy(_held_out(spark, tables_dir))
+
+
+def forecast_additive_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors and band coverage of the additive forecast by days ahead, over all products."""
+    return forecast.additive_accuracy_by_day(_held_out(spark, tables_dir))
+
+
 def forecast_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive forecasts of the focus products, all future days."""
     prep = _prep(spark, tables_dir)

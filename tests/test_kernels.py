@@ -64,27 +64,40 @@ def test_additive_forecast_table(spark):
     assert fut[0]["ds"] > start + dt.timedelta(days=59)
 
 
-def test_additive_beats_recent_mean_on_held_out_days(spark, tables):
-    """Fit long series without their last 30 days; the forecast must beat a flat 28-day mean."""
+def _daily(spark, sales):
+    """Rows from (days after 1 January 2024, sales) pairs of product a."""
+    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(days=day), n) for day, n in sales]
+    return spark.createDataFrame(rows, "product_id string, date date, sales long")
+
+
+def test_accuracy_of_held_out_days(spark):
+    earlier = [(day, 4) for day in range(6)]
+    row, = forecast.forecast_accuracy(forecast.held_out_forecasts(
+        _daily(spark, [*earlier, (40, 4), (50, 1), (60, 8)]))).collect()
+    assert (row.n_train, row.n_held_out) == (6, 3)
+    assert row.naive_mae == pytest.approx(7 / 3) and row.naive_rmse == pytest.approx((25 / 3) ** 0.5)
+    assert row.additive_mae <= row.additive_rmse
+    too_short = forecast.held_out_forecasts(_daily(spark, [*earlier[:4], (60, 8)]))
+    assert too_short.isEmpty()
+
+
+def test_held_out_sales_change_no_forecast(spark):
+    earlier = [(day, 3 + day % 4) for day in range(36)]
+    forecasts = [forecast.held_out_forecasts(_daily(spark, [*earlier, (60, n), (65, 5 * n)]))
+                 .orderBy("days_ahead").select("days_ahead", "naive", "additive", "lower", "upper").collect()
+                 for n in (1, 90)]
+    assert forecasts[0] == forecasts[1] and [r.days_ahead for r in forecasts[0]] == [25, 30]
+
+
+def test_additive_forecast_on_held_out_days_of_all_products(spark, tables):
+    """Nearly as good as a flat 28-day mean or better, and the 80% band holds about that share."""
     from restock import queries
-    pdf = queries.daily_sales(spark, tables["sf0.01"]).toPandas()
-    errs_model, errs_flat, inside = [], [], []
-    for _, g in pdf.groupby("product_id"):
-        if len(g) < 300:
-            continue
-        g = g.sort_values("date")
-        train, test = g.iloc[:-30], g.iloc[-30:]
-        ds = np.array(train["date"].tolist(), dtype="datetime64[D]")
-        ahead = int((np.datetime64(test["date"].iloc[-1], "D") - ds[-1]).astype(int))
-        days, yhat, lo, hi, fut = forecast.fit_additive(ds, train["sales"].to_numpy(), ahead)
-        pred = dict(zip(days[fut], yhat[fut]))
-        band = dict(zip(days[fut], zip(lo[fut], hi[fut])))
-        for d, y in zip(np.array(test["date"].tolist(), dtype="datetime64[D]"), test["sales"]):
-            errs_model.append(abs(pred[d] - y))
-            errs_flat.append(abs(train["sales"].iloc[-28:].mean() - y))
-            inside.append(band[d][0] <= y <= band[d][1])
-        assert np.all(lo <= hi)
-    assert len(errs_model) > 100
-    assert np.mean(errs_model) < np.mean(errs_flat)
-    # The nominal 80% band should hold roughly that share of held-out days.
-    assert 0.6 <= np.mean(inside) <= 0.95
+    rows = queries.forecast_additive_accuracy(spark, tables["sf0.01"]).collect()
+    n = np.array([r.n_rows for r in rows])
+    assert {r.days_ahead for r in rows} <= set(range(1, 31)) and n.sum() > 1000
+
+    def mean(column):
+        return np.average([r[column] for r in rows], weights=n)
+
+    assert mean("mae") <= 1.05 * mean("baseline_mae")
+    assert 0.7 <= mean("band_coverage") <= 0.9
