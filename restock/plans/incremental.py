@@ -1,9 +1,8 @@
 """Incremental upkeep in batch: merge late sales into the daily table, ingest appended rows.
 
 ``merge_daily_sales`` adds a batch of newly landed log rows to an existing daily
-table in place. It is safe to rerun: the merged partitions are staged first,
-and markers record that a batch was staged and applied, so a retry after a
-crash finishes the same merge instead of adding the batch twice.
+table in place. It is safe to rerun after a stop at any point: each batch counts
+exactly once (see :mod:`restock.tables`).
 
 ``ingest_appended`` copies rows landed since the previous run from a landing
 folder into the ingested log with Structured Streaming's exactly-once file
@@ -23,7 +22,6 @@ from pyspark.sql import types as T
 from restock import settings, tables
 from restock.operators import cleaning, demand
 from restock.plans import analysis
-from restock.session import delete_folder
 from restock.sources import schemas
 
 # Partitioned by month. A merge batch carries late rows from up to a few weeks back,
@@ -32,7 +30,6 @@ from restock.sources import schemas
 DAILY_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("sales", T.LongType()), T.StructField("month", T.DateType())])
-_MARKER = T.StructType([T.StructField("batch_id", T.StringType())])
 
 
 def write_daily_table(daily: DataFrame, path: str) -> None:
@@ -45,56 +42,14 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_or_empty(spark, path, DAILY_TABLE).select("product_id", "date", "sales")
 
 
-def _staging(table: str, batch_id: str) -> str:
-    return f"{table.rstrip('/')}/_merges/staging/batch_id={batch_id}"
-
-
-def _marker(table: str, batch_id: str, state: str) -> str:
-    return f"{table.rstrip('/')}/_merges/{state}/batch_id={batch_id}"
-
-
-def _mark(spark: SparkSession, table: str, batch_id: str, state: str) -> None:
-    spark.createDataFrame([(True,)], "marked boolean").write.mode("overwrite").parquet(
-        _marker(table, batch_id, state))
-
-
 def merge_daily_sales(spark: SparkSession, table: str, new_rows: DataFrame, batch_id: str) -> None:
     """Add the clean sales of ``new_rows`` (raw log rows) to the daily table at ``table``.
 
-    Matching (product_id, date) rows are increased, new pairs inserted, nothing
-    deleted. Only the months the batch touches are rewritten. A batch that was
-    staged but not applied is finished first: its staged months would otherwise
-    undo whatever is merged in between.
+    Matching (product_id, date) rows are increased, new pairs inserted, nothing deleted. Only the
+    months that the batch touches are rewritten, and a batch_id counts once.
     """
-    for pending in _batches(spark, table, "staged") - _batches(spark, table, "done"):
-        _apply_staged(spark, table, pending)
-    if tables.exists(spark, _marker(table, batch_id, "done")):
-        return
-    delta = demand.daily_sales(cleaning.clean_transactions(new_rows)) \
-        .withColumn("month", F.trunc("date", "MM"))
-    touched = [r[0] for r in delta.select("month").distinct().collect()]
-    current = tables.read_or_empty(spark, table, DAILY_TABLE).filter(F.col("month").isin(touched))
-    merged = (current.unionByName(delta.select(*DAILY_TABLE.fieldNames()))
-              .groupBy("product_id", "date", "month")
-              .agg(F.sum("sales").cast("long").alias("sales")))
-    merged.select(*DAILY_TABLE.fieldNames()).write.mode("overwrite").parquet(_staging(table, batch_id))
-    _mark(spark, table, batch_id, "staged")
-    _apply_staged(spark, table, batch_id)
-    delete_folder(spark, _staging(table, batch_id))
-
-
-def _batches(spark: SparkSession, table: str, state: str) -> set[str]:
-    """Batches marked as staged or done."""
-    marked = tables.read_or_empty(spark, f"{table.rstrip('/')}/_merges/{state}", _MARKER)
-    return {r.batch_id for r in marked.collect()}
-
-
-def _apply_staged(spark: SparkSession, table: str, batch_id: str) -> None:
-    """Replace the staged months. Repeating it after a crash half way gives the same table."""
-    result = spark.read.schema(DAILY_TABLE).parquet(_staging(table, batch_id))
-    (result.hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
-    _mark(spark, table, batch_id, "done")
+    daily = demand.daily_sales(cleaning.clean_transactions(new_rows)).withColumn("month", F.trunc("date", "MM"))
+    tables.add_totals(spark, table, daily, batch_id, DAILY_TABLE, "sales", "month")
 
 
 def ingest_appended(spark: SparkSession, landing: str, store: str, checkpoint: str) -> None:

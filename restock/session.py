@@ -46,6 +46,26 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file, replacing the one there."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file, True)
+    out.writeUTF(text)
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left; None if there is none, or its writer was stopped."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(file) or system.getFileStatus(file).getLen() == 0:
+        return None
+    source = system.open(file)
+    text = source.readUTF()
+    source.close()
+    return text
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 

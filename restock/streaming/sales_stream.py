@@ -1,26 +1,19 @@
-"""Streaming upkeep of daily, monthly, per-product totals and velocity tables.
-
-The sales log arrives as Parquet files in a landing folder, oldest first. Each
-job reads them with ``readStream`` (files in arrival order), cleans rows as the
-batch loader does, and aggregates with Spark's state store, which holds one
-running total per key and is checkpointed with the stream's progress. In update
-mode every micro-batch emits the new absolute totals of the keys it changed;
-``foreachBatch`` upserts them into a partitioned Parquet table. A stop and
-restart resumes from the checkpoint: files already committed are not read
-again, and a retried micro-batch rewrites the same absolute values.
-
-The velocity job keeps richer state with ``applyInPandasWithState``: each
-product's daily totals, from which its recent-over-overall ratio is recomputed
-whenever a micro-batch touches the product.
-
-No watermark is set on purpose: a sale may land weeks late and must still
-correct its day. The state therefore holds one entry per key of the output
-table (product x day, product x month, or product), the same size as the table
-it maintains; on a cluster use the RocksDB state store provider.
+"""Streaming upkeep of daily and monthly sales, current stock and velocity.
+
+The sales log arrives as Parquet files in a landing folder, oldest first. Each micro-batch is
+cleaned as the batch loader does, summed, and added to a partitioned Parquet table under its
+number. A sale may land weeks late and still corrects its day. The stream keeps no state but its
+position in the log: a restart goes on from there, and a micro-batch that is tried again counts
+once.
+
+Stock and velocity follow from the daily table, which is far smaller than the log.
+
+A table belongs to one checkpoint folder: start a new table with a new checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,180 +21,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restock import settings, tables
-from restock.operators import classify, cleaning
+from restock.operators import classify, cleaning, demand
+from restock.plans import incremental
 from restock.sources import schemas
 
-# Daily tables are partitioned by date: a micro-batch rewrites only the days it
-# touches (mostly the latest few, plus the days of late rows).
-DAILY_TABLE = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("sales", T.LongType()),
-    T.StructField("date", T.DateType())])
 MONTHLY_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("monthly_sales", T.LongType())])
-TOTALS_TABLE = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("total_sales_to_date", T.LongType()),
-    T.StructField("bucket", T.IntegerType())])
-VELOCITY_TABLE = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("speed_ratio", T.DoubleType()),
-    T.StructField("velocity_label", T.StringType()), T.StructField("bucket", T.IntegerType())])
-
-# Partitions of the per-product tables; raise with the catalogue size.
-N_BUCKETS = 16
 
 
 @dataclass
 class StreamPaths:
     landing: str        # folder the log files land in
-    checkpoint: str     # stream progress and state
+    checkpoint: str     # stream progress
     table: str          # maintained output table
 
 
-def log_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The sales log as a stream of cleaned rows, files taken oldest first."""
+def _run(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None,
+         add: Callable[[SparkSession, DataFrame, str], None]) -> None:
+    """Hand every landed file not yet seen to ``add``, in micro-batches, then stop."""
     reader = spark.readStream.schema(schemas.SALE_TXNS).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return cleaning.clean_transactions(reader.parquet(landing))
-
-
-def _run(query_builder, paths: StreamPaths, sink) -> None:
-    writer = (query_builder.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(sink)
-              .trigger(availableNow=True))
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    query = (reader.parquet(paths.landing).writeStream
+             .option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(lambda rows, number: add(rows.sparkSession, rows, f"stream-{number}"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def run_daily_sales(spark: SparkSession, paths: StreamPaths,
                     files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file into the daily table; return the table."""
-    clean = log_stream(spark, paths.landing, files_per_trigger)
-    agg = (clean.groupBy("product_id", F.to_date("date").alias("date"))
-           .agg(F.sum("sales").cast("long").alias("sales")))
+    _run(spark, paths, files_per_trigger,
+         lambda session, rows, batch_id: incremental.merge_daily_sales(session, paths.table, rows, batch_id))
+    return incremental.read_daily_table(spark, paths.table)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, paths.table, batch, ["product_id", "date"], "date",
-                      DAILY_TABLE)
-
-    _run(agg, paths, sink)
-    return read_daily(spark, paths.table)
 
+def run_monthly_sales(spark: SparkSession, paths: StreamPaths,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Process every landed file into the monthly table; return the table."""
+    def add(session: SparkSession, rows: DataFrame, batch_id: str) -> None:
+        monthly = (cleaning.clean_transactions(rows)
+                   .groupBy("product_id", F.trunc(F.to_date("date"), "MM").alias("month"))
+                   .agg(F.sum("sales").cast("long").alias("monthly_sales")))
+        tables.add_totals(session, paths.table, monthly, batch_id, MONTHLY_TABLE, "monthly_sales", "month")
 
-def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_or_empty(spark, table, DAILY_TABLE).select("product_id", "date", "sales")
+    _run(spark, paths, files_per_trigger, add)
+    return tables.read_or_empty(spark, paths.table, MONTHLY_TABLE).select(*MONTHLY_TABLE.fieldNames())
 
 
-def run_monthly_sales(spark: SparkSession, paths: StreamPaths,
+def run_current_stock(spark: SparkSession, paths: StreamPaths, products: DataFrame,
                       files_per_trigger: int | None = None) -> DataFrame:
-    clean = log_stream(spark, paths.landing, files_per_trigger)
-    agg = (clean.groupBy("product_id", F.trunc(F.to_date("date"), "MM").alias("month"))
-           .agg(F.sum("sales").cast("long").alias("monthly_sales")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, paths.table, batch, ["product_id", "month"], "month",
-                      MONTHLY_TABLE)
-
-    _run(agg, paths, sink)
-    return tables.read_or_empty(spark, paths.table, MONTHLY_TABLE) \
-        .select("product_id", "month", "monthly_sales")
-
-
-def run_sales_totals(spark: SparkSession, paths: StreamPaths,
-                     files_per_trigger: int | None = None) -> DataFrame:
-    """Units sold to date per product_id, kept current; returns the totals table."""
-    clean = log_stream(spark, paths.landing, files_per_trigger)
-    agg = clean.groupBy("product_id").agg(F.sum("sales").cast("long").alias("total_sales_to_date"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, paths.table,
-                      batch.withColumn("bucket", tables.product_bucket(N_BUCKETS)),
-                      ["product_id"], "bucket", TOTALS_TABLE)
-
-    _run(agg, paths, sink)
-    return tables.read_or_empty(spark, paths.table, TOTALS_TABLE).drop("bucket")
-
-
-def stock_from_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
-    """Current stock per catalogue row from the streamed totals (same rules as the batch job)."""
-    joined = products.join(totals.select("product_id", "total_sales_to_date"), "product_id", "left")
-    sold = F.coalesce(F.col("total_sales_to_date"), F.lit(0).cast("long"))
-    if "current_stock" in products.columns:
-        stock = F.coalesce(F.col("current_stock"), F.lit(0).cast("long"))
-    else:
-        stock = F.col("initial_stock") - sold
-    return joined.select("product_id", sold.alias("total_sales_to_date"),
-                         F.greatest(stock, F.lit(0)).cast("long").alias("current_stock"))
-
-
-def _preaggregate_days(batches):
-    """Sum sales per (product, day) inside one input partition, before any shuffle."""
-    for pdf in batches:
-        if len(pdf):
-            yield (pdf.groupby(["product_id", "date"], as_index=False, sort=False)["sales"].sum())
-
-
-_DAY_SUMS = T.StructType([T.StructField("product_id", T.StringType()),
-                          T.StructField("date", T.DateType()),
-                          T.StructField("sales", T.LongType())])
-_VELOCITY_OUT = T.StructType([T.StructField("product_id", T.StringType()),
-                              T.StructField("speed_ratio", T.DoubleType()),
-                              T.StructField("velocity_label", T.StringType())])
-_VELOCITY_STATE = T.StructType([T.StructField("days", T.ArrayType(T.DateType())),
-                                T.StructField("sales", T.ArrayType(T.LongType()))])
-
-
-def _velocity_state_fn(window: int, threshold: float):
-    import numpy as np
-    import pandas as pd
-
-    def update(key, batches, state):
-        days: dict = {}
-        if state.exists:
-            old_days, old_sales = state.get
-            days = dict(zip(old_days, old_sales))
-        for pdf in batches:
-            for d, v in zip(pdf["date"], pdf["sales"]):
-                days[d] = days.get(d, 0) + int(v)
-        ordered = sorted(days)
-        state.update((ordered, [days[d] for d in ordered]))
-        values = np.array([days[d] for d in ordered], dtype=float)
-        overall = values.mean() if len(values) else 0.0
-        ratio = float(values[-window:].mean() / overall) if overall > 0 else 0.0
-        yield pd.DataFrame({"product_id": [key[0]], "speed_ratio": [ratio],
-                            "velocity_label": ["fast" if ratio >= threshold else "slow"]})
-    return update
-
-
-def run_velocity(spark: SparkSession, paths: StreamPaths,
-                 files_per_trigger: int | None = None,
+    """Bring the daily table up to date; return units sold and stock per cleaned catalogue row."""
+    daily = run_daily_sales(spark, paths, files_per_trigger)
+    return demand.current_stock(products, daily).select("product_id", "total_sales_to_date", "current_stock")
+
+
+def run_velocity(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None = None,
                  window: int = settings.VELOCITY_WINDOW,
                  threshold: float = settings.VELOCITY_THRESHOLD) -> DataFrame:
-    """Keep fast/slow labels current with a custom stateful operator.
-
-    Cleaned rows are first summed per (product, day) inside each input
-    partition, so a product holding a large share of the log sends one row per
-    day and partition through the shuffle. The state of each product is its
-    daily totals (bounded by the number of days); every micro-batch updates the
-    touched products' state, late days included, and emits their new ratio,
-    which is upserted into the velocity table.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    clean = log_stream(spark, paths.landing, files_per_trigger)
-    days = clean.select("product_id", F.to_date("date").alias("date"), "sales") \
-        .mapInPandas(_preaggregate_days, _DAY_SUMS)
-    scored = days.groupBy("product_id").applyInPandasWithState(
-        _velocity_state_fn(window, threshold), _VELOCITY_OUT, _VELOCITY_STATE, "update",
-        GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, paths.table,
-                      batch.withColumn("bucket", tables.product_bucket(N_BUCKETS)),
-                      ["product_id"], "bucket", VELOCITY_TABLE)
-
-    _run(scored, paths, sink)
-    return tables.read_or_empty(spark, paths.table, VELOCITY_TABLE).drop("bucket")
+    """Bring the daily table up to date; return each product's fast or slow label."""
+    return classify.velocity(run_daily_sales(spark, paths, files_per_trigger), window, threshold)

@@ -1,20 +1,21 @@
-"""Upserts into partitioned Parquet tables, used by the streaming and merge jobs.
+"""Partitioned Parquet tables of totals that grow by batches, each counted exactly once.
 
-A table is a Parquet folder partitioned by one column. An upsert replaces the
-rows of the given keys with new absolute values, rewriting only the partitions
-that the update touches (dynamic partition overwrite). Writing absolute values
-makes a repeated upsert harmless, which is what gives exactly-once results when
-a micro-batch or a merge is retried.
+A batch's sums are added to the rows already there. The new content of the partitions it touches
+is written beside the table first and then put in place, so a job that stops at any point can be
+run again: a batch that was ready is put in place before anything else is added, and one that has
+been counted is left out.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restock.session import cut_lineage
+from restock.session import delete_folder, read_note, write_note
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -27,38 +28,48 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def add_totals(spark: SparkSession, table: str, batch: DataFrame, batch_id: str,
+               schema: T.StructType, total: str, partition: str) -> None:
+    """Add the sums in ``batch`` to the table's rows with the same other columns, or insert them.
 
+    Only the partitions of the batch are rewritten. One job at a time may add to a table.
+    """
+    _finish(spark, table, schema, partition)
+    if read_note(spark, f"{_notes(table)}/counted/{batch_id}") is not None:
+        return
+    name = f"ready-{uuid.uuid4().hex}"
+    folder = f"{_notes(table)}/{name}"
+    columns = schema.fieldNames()
+    batch.select(*columns).write.parquet(f"{folder}/added")
+    added = spark.read.schema(schema).parquet(f"{folder}/added")
+    touched = [r[0] for r in added.select(partition).distinct().collect()]
+    if touched:
+        old = read_or_empty(spark, table, schema).select(*columns).where(F.col(partition).isin(touched))
+        (old.union(added).groupBy(*[c for c in columns if c != total])
+         .agg(F.sum(total).cast("long").alias(total)).write.parquet(f"{folder}/merged"))
+        write_note(spark, f"{_notes(table)}/next", f"{batch_id}\n{name}")
+        _finish(spark, table, schema, partition)
+    delete_folder(spark, folder)
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-           partition_col: str, schema: T.StructType) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path``; insert new keys.
 
-    Only partitions named by the updates are read and rewritten. The merged
-    partitions are materialised in the checkpoint folder before the overwrite,
-    so the job never reads files it is replacing.
-    """
-    cols = schema.fieldNames()
-    updates = updates.select(*cols)
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
+def _notes(table: str) -> str:
+    # Spark does not read folders whose names start with an underscore as part of the table.
+    return f"{table.rstrip('/')}/_batches"
+
+
+def _finish(spark: SparkSession, table: str, schema: T.StructType, partition: str) -> None:
+    """Put the batch that is ready in place, unless that was done. Doing it twice is harmless."""
+    note = read_note(spark, f"{_notes(table)}/next")
+    if note is None:
         return
-    current = read_or_empty(spark, path, schema)
-    old = current.filter(F.col(partition_col).isin(touched))
-    kept = old.join(updates.select(*keys), keys, "left_anti")
-    merged = cut_lineage(kept.unionByName(updates))
-    # Rebalance on the partition column: few files per partition, and adaptive
-    # execution splits a partition too large for one task.
-    (merged.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-def product_bucket(n_buckets: int):
-    """Stable bucket of product_id, used to partition per-product tables."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col("product_id"), F.lit(""))), F.lit(n_buckets)).cast("int")
+    batch_id, name = note.rsplit("\n", 1)
+    counted = f"{_notes(table)}/counted/{batch_id}"
+    if read_note(spark, counted) is None:
+        replace_partitions(spark.read.schema(schema).parquet(f"{_notes(table)}/{name}/merged"), table, partition)
+        write_note(spark, counted, name)
+
+
+def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
+    """Write ``rows`` in place of the table's partitions that they belong to, in few files each."""
+    (rows.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table))

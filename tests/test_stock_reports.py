@@ -1,13 +1,11 @@
-"""Worked cases of the stock reports, lossless CSV, interrupted merges and approximate shares."""
+"""Worked cases of the stock reports, lossless CSV and approximate shares."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from restock import queries
 from restock.operators import classify, stock_reports
-from restock.plans import incremental
 from restock.session import work_dir
 from restock.sources import writers
 
@@ -53,24 +51,6 @@ def test_csv_keeps_spaces_blanks_and_nulls(spark):
     assert sorted(map(repr, writers.read_csv(spark, path, df.schema).collect())) == sorted(map(repr, df.collect()))
 
 
-def log_rows(spark, *sales):
-    return spark.createDataFrame([(k, "2024-03-05", "p%d" % k, float(n)) for k, n in sales],
-                                 "txn_id long, date string, product_id string, sales double")
-
-
-def test_merge_finishes_an_interrupted_batch_first(spark, monkeypatch):
-    table = work_dir(spark, "merge-test") + "/daily"
-    incremental.write_daily_table(spark.createDataFrame([("p1", dt.date(2024, 3, 5), 1)], "product_id string, date date, sales long"), table)
-    with monkeypatch.context() as crash:
-        crash.setattr(incremental, "_apply_staged", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            incremental.merge_daily_sales(spark, table, log_rows(spark, (1, 10)), "first")
-    incremental.merge_daily_sales(spark, table, log_rows(spark, (1, 100), (2, 5)), "second")
-    incremental.merge_daily_sales(spark, table, log_rows(spark, (1, 10)), "first")
-    spark.catalog.refreshByPath(table)
-    assert {r.product_id: r.sales for r in incremental.read_daily_table(spark, table).collect()} == {"p1": 111, "p2": 5}
-
-
 def test_approximate_share_splits_ties_and_heavy_copies(spark):
     rows = [("k%05d" % k, 10.0) for k in range(3000)] + [("big", 9000.0)] * 3 + [("z%d" % k, 0.0) for k in range(500)] + [("n", None)]
     revenue = spark.createDataFrame(rows, "product_id string, annual_revenue double")
