@@ -1,10 +1,14 @@
-"""Supplier orders, surplus stock, sales without a catalogue entry, and chart rows."""
+"""Supplier orders, advice per location, surplus stock, sales without a catalogue entry, and chart rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restock.operators import demand, forecast, replenish
+
 
 def purchase_orders(advice: DataFrame, products: DataFrame, terms: DataFrame) -> DataFrame:
     """One supplier order line per product that needs stock.
@@ -60,3 +64,26 @@ def stock_vs_sales_by_row(inventory: DataFrame) -> DataFrame:
     """Stock, units sold and revenue with exactly one point per catalogue row, at its own cost."""
     return inventory.select("product_id", "category", "current_stock", "total_sales_to_date",
                             (F.col("total_sales_to_date") * F.col("unit_cost")).alias("annual_revenue"))
+
+
+def location_reorder_report(clean_txns: DataFrame, sale_locations: DataFrame, location_stock: DataFrame,
+                            products: DataFrame, as_of: dt.date) -> DataFrame:
+    """Reorder advice per location, from the sales made there and the stock held there.
+
+    Sales without a location are left out. A location's product needs five days with sales there,
+    a count of its stock and a catalogue entry. Of repeated catalogue entries the longest lead time
+    and the earliest expiry count. Missing or negative stock is none; a missing reorder level is 0.
+    """
+    # Forecasts and advice are made per product_id: here that is the pair of location and product.
+    pair = F.struct("location_id", "product_id").alias("product_id")
+    placed = clean_txns.join(sale_locations.select("txn_id", "location_id"), "txn_id")
+    daily = demand.daily_sales(placed.select(pair, "date", "sales"))
+    catalogue = products.groupBy("product_id").agg(
+        F.max("lead_time").alias("lead_time"), F.min("expiration_date").alias("expiration_date"))
+    held = location_stock.join(catalogue, "product_id").select(
+        pair, "lead_time", "expiration_date",
+        F.greatest(F.coalesce("on_hand", F.lit(0)), F.lit(0)).alias("current_stock"),
+        F.coalesce("reorder_level", F.lit(0)).alias("reorder_level"))
+    advice = replenish.reorder_recommendations(held, forecast.forecast_naive(daily), as_of)
+    return advice.select("product_id.location_id", "product_id.product_id",
+                         *[c for c in replenish.REPORT_COLUMNS if c != "product_id"])

@@ -263,6 +263,14 @@ def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_reports.purchase_orders(_all_products_naive(spark, tables_dir), load_products(spark, tables_dir), terms)
 
 
+def location_reorder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder advice for every product at every location that sells and stocks it."""
+    prep = _prep(spark, tables_dir)
+    places, stock = (spark.read.parquet(readers.table_path(tables_dir, name))
+                     for name in ("sale_locations", "location_stock"))
+    return stock_reports.location_reorder_report(prep.transactions, places, stock, prep.products, PLANNING_DAY)
+
+
 def unmatched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales of product ids that the catalogue lacks, with the id probably meant."""
     prep = _prep(spark, tables_dir)

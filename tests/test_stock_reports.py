@@ -43,6 +43,25 @@ def test_chart_has_one_point_per_catalogue_row(spark, tables):
     assert queries.stock_vs_sales_by_row(spark, tables["odd"]).count() == queries.load_products(spark, tables["odd"]).count()
 
 
+def test_reorder_advice_per_location(spark):
+    as_of = dt.date(2025, 1, 1)
+    sales = [(k, p, dt.date(2024, 12, 20 + k % 5), n) for k, p, n in
+             [*((k, "a", 2) for k in range(5)), *((k, "a", 9) for k in range(5, 9)), *((k, "b", 1) for k in range(10, 15))]]
+    txns = spark.createDataFrame(sales, "txn_id long, product_id string, date date, sales long")
+    places = spark.createDataFrame([(k, "north" if k < 5 or k >= 10 else "south") for k in range(15)],
+                                   "txn_id long, location_id string")
+    stock = spark.createDataFrame([("north", "a", -4, None), ("south", "a", 50, 1), ("north", "b", 9, 3)],
+                                  "location_id string, product_id string, on_hand long, reorder_level long")
+    products = spark.createDataFrame([("a", 3, None), ("a", 5, as_of + dt.timedelta(days=4))],
+                                     "product_id string, lead_time long, expiration_date date")
+    row, = stock_reports.location_reorder_report(txns, places, stock, products, as_of).collect()
+    # South sold on four days only, and b is not in the catalogue. Four days' demand until a expires.
+    assert row.asDict() == {
+        "location_id": "north", "product_id": "a", "lead_time": 5, "current_stock": 0.0, "reorder_level": 0.0,
+        "projected_demand_lead_time": 8.0, "recommended_reorder_qty": 10, "needs_reorder": True,
+        "next_order_date": as_of, "waste_estimate": 0.0}
+
+
 def test_csv_keeps_spaces_blanks_and_nulls(spark):
     rows = [(" a ", "", None), (None, " ", 1), ('say "x", \\ y', "N", 2)]
     df = spark.createDataFrame(rows, "a string, b string, c long")
