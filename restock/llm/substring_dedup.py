@@ -1,4 +1,4 @@
-"""Substring deduplication: passages that earlier documents hold already, by hashing their parts."""
+"""Substring deduplication: passages that earlier documents hold already, by hashing runs of words."""
 
 from __future__ import annotations
 
@@ -18,77 +18,152 @@ from restock.llm.vectorised import vectorised
 
 #: Words of a passage, at least, that is removed as a repeat.
 LEAST_WORDS = 30
-#: A shorter unit is hashed with the words before it, so that chance repeats are few.
-CONTEXT_WORDS = 4
+#: Words hashed together as an anchor, a power of two; a window of LEAST_WORDS words holds ANCHORS of them.
+ANCHOR_WORDS = 16
+ANCHORS = LEAST_WORDS - ANCHOR_WORDS + 1
 
-#: A unit is a line or, as passages may begin and end inside lines, a clause of one.
-_UNIT = re.compile(r"[^.!?,;:\n]*[.!?,;:\n]+|[^.!?,;:\n]+")
+_WORD = re.compile(r"\S+")
+_FACTOR = 0x9E3779B97F4A7C15
+_BATCH_ROWS = 200_000
 
 
-def _units(text: str):
-    """(digest, start, end, words) of every unit with a word, its case and spacing normalised."""
-    before: list[str] = []
-    for unit in _UNIT.finditer(text):
-        words = unit[0].lower().split()
-        if words:
-            hashed = words if len(words) >= CONTEXT_WORDS else (before + words)[-CONTEXT_WORDS:]
-            yield xxhash.xxh3_64_intdigest(" ".join(hashed)) - (1 << 63), unit.start(), unit.end(), len(words)
-            before = hashed[-CONTEXT_WORDS:]
+def _anchors(text: str) -> np.ndarray:
+    """A hash of every run of ANCHOR_WORDS words, their case and spacing normalised."""
+    words = text.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = 1
+    while width < ANCHOR_WORDS:
+        hashes = hashes[:-width] * np.uint64(pow(_FACTOR, width, 1 << 64)) + hashes[width:]
+        width *= 2
+    return hashes
 
 
-def _exploded(docs: DataFrame) -> DataFrame:
-    """One row per unit: ref, digest, unit (its number), start, end, words."""
-    named = docs.where("text is not null").select(document_ref().alias("ref"), "text")
-    schema = StructType([named.schema["ref"], StructField("digest", LongType()), *[
-        StructField(c, IntegerType()) for c in ("unit", "start", "end", "words")]])
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a ^ (a >> np.uint64(32))) * np.uint64(_FACTOR) + b
 
-    def units(batches):
+
+def _hashed_windows(anchors: np.ndarray) -> np.ndarray:
+    return _pairs(anchors[:1 - ANCHORS], anchors[ANCHORS - 1:])
+
+
+def _blocks(text: str) -> tuple[np.ndarray, ...]:
+    """(anchor, digest, low, high, twice) of the blocks, neighbouring windows with one least anchor.
+
+    low and high are the first words of its first and last window; twice is 1 if it holds equal windows.
+    """
+    least = anchors = _anchors(text)
+    width = 1
+    while width < ANCHORS:
+        step = min(width, ANCHORS - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    windows, at = _hashed_windows(anchors), np.arange(len(least))
+    changed = np.append(True, least[1:] != least[:-1])[:len(least)]
+    # Blocks are so short that their first and last window hold all of their words.
+    low = np.flatnonzero((at - np.maximum.accumulate(np.where(changed, at, 0))) % ANCHORS == 0)
+    high = np.append(low[1:], len(least))[:len(low)] - 1
+    digest = _pairs(_pairs(windows[low], windows[high]), (high - low).astype(np.uint64))
+    twice = np.zeros(len(low), int)
+    if len(np.unique(windows)) < len(windows):
+        twice[:] = [len(np.unique(windows[a:b + 1])) <= b - a for a, b in zip(low, high)]
+    return least[low].view(np.int64), digest.view(np.int64), low, high, twice
+
+
+def _windows(text: str, blocks: list[dict]) -> tuple[np.ndarray, ...]:
+    """(digest, low) of the windows in some blocks."""
+    low = np.concatenate([np.arange(block["low"], block["high"] + 1) for block in blocks])
+    return _hashed_windows(_anchors(text))[low].view(np.int64), low
+
+
+def _exploded(docs: DataFrame, function, columns: dict) -> DataFrame:
+    """One row per result: ref and the given columns. docs has ref and the arguments."""
+    schema = StructType([docs.schema["ref"], *[StructField(c, t()) for c, t in columns.items()]])
+    types = [pa.int64() if t is LongType else pa.int32() for t in columns.values()]
+
+    def rows(batches):
         for batch in batches:
-            rows = [(k, n, *u) for k, text in enumerate(batch.column("text"))
-                    for n, u in enumerate(_units(text.as_py()))]
-            if rows:
-                k, n, digest, start, end, words = zip(*rows)
-                columns = [pa.array(digest, pa.int64()), *[pa.array(x, pa.int32()) for x in (n, start, end, words)]]
-                yield pa.RecordBatch.from_arrays([batch.column("ref").take(pa.array(k)), *columns], names=schema.names)
+            refs, found, size = [], [], 0
+            arguments = [batch.column(k) for k in range(1, batch.num_columns)]
+            for k in range(batch.num_rows):
+                found.append(function(*(a[k].as_py() for a in arguments)))
+                refs.append(np.full(len(found[-1][0]), k))
+                size += len(refs[-1])
+                if size >= _BATCH_ROWS or size and k == batch.num_rows - 1:
+                    ref = batch.column("ref").take(pa.array(np.concatenate(refs)))
+                    yield pa.RecordBatch.from_arrays(
+                        [ref, *(pa.array(np.concatenate(c), t) for c, t in zip(zip(*found), types))], names=schema.names)
+                    refs, found, size = [], [], 0
 
-    return named.mapInArrow(units, schema)
+    return docs.mapInArrow(rows, schema)
 
 
 @vectorised("array<struct<start:int,end:int>>")
-def _passages(units: pd.Series) -> pd.Series:
-    """Runs of neighbouring repeated units that hold enough words."""
+def _passages(texts: pd.Series, covered: pd.Series) -> pd.Series:
+    """Places in the text of the stretches that some spans of words cover together.
+
+    The space after a passage belongs to it.
+    """
     out = []
-    for own in units:
-        unit, start, end, words = np.array(sorted((u["unit"], u["start"], u["end"], u["words"]) for u in own)).T
-        first = np.flatnonzero(np.diff(unit, prepend=-2) > 1)
-        last = np.append(first[1:], len(unit)) - 1
-        long = np.add.reduceat(words, first) >= LEAST_WORDS
-        out.append([{"start": int(a), "end": int(b)} for a, b in zip(start[first][long], end[last][long])])
+    for text, own in zip(texts, covered):
+        if own is None:
+            out.append(None)
+            continue
+        start, end = np.array(sorted((w["start"], w["end"]) for w in own)).T
+        end = np.maximum.accumulate(end)
+        first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+        last = np.append(first[1:], len(start)) - 1
+        edges = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+        edges[0] = 0
+        out.append([{"start": edges[a], "end": edges[b]} for a, b in zip(start[first], end[last])])
     return pd.Series(out, dtype=object)
 
 
+def _later(rows: DataFrame, first: DataFrame, keys: list[str], high: str) -> DataFrame:
+    """Words (ref, start, end) of rows that are not the first of their keys.
+
+    What overlaps its own first place leaves the window there whole.
+    """
+    start = F.when(F.col("ref") == F.col("first.ref"), F.greatest("low", F.col("first.low") + LEAST_WORDS))
+    return rows.join(first, keys).where(F.struct("ref", "low") != F.struct("first.ref", "first.low")).select(
+        "ref", start.otherwise(F.col("low")).alias("start"), (F.col(high) + LEAST_WORDS).alias("end"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Removes passages of 30 words or more that occur earlier, in another document or the same.
 
-    Texts are cut into units, their lines and the clauses of these; digests of the normalised
-    units are grouped over the whole corpus, and of each the first occurrence, by doc_id and
-    place, is kept. Neighbouring units that are all repeats form a passage; passages of enough
-    words go, and shorter ones stay, being common phrases and notices.
+    A passage may begin and end at any word; case and spacing do not tell words apart. Every
+    window of 30 words that occurs more than once stays where it is first, by doc_id and place,
+    and goes elsewhere. Shorter repeats stay, being common phrases and notices.
+
+    Equal windows have the same least anchor, a hash of 16 words (winnowing; Schleimer et al.,
+    2003). Neighbouring windows with one least anchor form a block, and inside a repeated passage
+    the blocks are repeated too. So blocks are compared first, and single windows only where
+    different blocks have the same anchor, as at the ends of passages.
 
     Returns the columns of docs with the text shortened, and removed, the spans taken out as
     start and end in code points of the original text (null if none). Null texts stay null; a
-    later copy of a whole text becomes empty. Rows equal in doc_id and text are one document.
+    later copy of a whole text of 30 words or more becomes empty. Rows equal in doc_id and text
+    are one document.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    units = _exploded(docs)
-    repeated = scratch.save(units.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"))
-    again = scratch.save(units.join(repeated, "digest"))
-    place = F.struct("ref", "unit")
-    first = scratch.save(again.groupBy("digest").agg(F.min(place).alias("first")))
-    later = again.join(first, "digest").where(F.struct("ref", "unit") != F.col("first"))
-    unit = F.struct("unit", "start", "end", "words")
-    removed = scratch.save(later.groupBy("ref").agg(F.collect_set(unit).alias("units"))
-                           .select("ref", _passages("units").alias("removed")).where(F.size("removed") > 0))
-    scratch.drop(again, repeated, first)
-    return with_found(docs, removed, "removed").withColumn(
+    texts = docs.where("text is not null").select(document_ref().alias("ref"), "text")
+    found = _exploded(texts, _blocks, {"anchor": LongType, "digest": LongType, "low": IntegerType,
+                                       "high": IntegerType, "twice": IntegerType})
+    repeated = scratch.save(found.groupBy("anchor").agg(F.sum(F.col("twice") + 1).alias("n"))
+                            .where("n > 1").select("anchor"))
+    blocks = scratch.save(found.join(repeated, "anchor"))
+    first = scratch.save(blocks.groupBy("anchor", "digest").agg(
+        F.min(F.struct("ref", "low", "high")).alias("first"), F.max("twice").alias("twice")))
+    unlike = scratch.save(first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
+                          .where("n > 1 or twice = 1").select("anchor"))
+    single = (first.join(unlike, "anchor").groupBy("first.ref")
+              .agg(F.collect_list(F.struct("first.low", "first.high")).alias("blocks")))
+    windows = scratch.save(_exploded(texts.join(single, "ref"), _windows, {"digest": LongType, "low": IntegerType}))
+    first_window = scratch.save(windows.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("ref", "low")).alias("first")).where("n > 1").drop("n"))
+    later = _later(blocks, first.drop("twice"), ["anchor", "digest"], "high").union(
+        _later(windows, first_window, ["digest"], "low"))
+    removed = scratch.save(later.groupBy("ref").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
+    scratch.drop(repeated, blocks, first, unlike, windows, first_window)
+    return with_found(docs, removed, "removed").withColumn("removed", _passages("text", "removed")).withColumn(
         "text", without_spans(F.col("text"), F.col("removed")))

@@ -92,6 +92,26 @@ def test_long_passages_inside_lines_are_removed_once(spark):
     assert len(texts[1][start:end].split()) >= 12 * 7 - 7
 
 
+def test_every_repeated_window_goes_and_its_first_place_stays(spark):
+    passage = prose(45)  # no punctuation: it begins and ends inside longer clauses
+    texts = [f"{prose(20)} {passage} {prose(20)}", f"{prose(9)}  {passage.upper()}\n{prose(9)}", prose(80),
+             f"{prose(5)} {' '.join(passage.split()[:29])} {prose(5)}", "on and " * 100, f" {passage}\n"]
+    seen, expected = set(), []
+    for text in texts:
+        words, gone, firsts = text.lower().split(), set(), {}
+        for k in range(len(words) - 29):
+            window = tuple(words[k:k + 30])
+            if window in seen:
+                gone |= set(range(max(k, firsts.get(window, -30) + 30), k + 30))
+            else:
+                seen.add(window)
+                firsts[window] = k
+        expected.append([w for k, w in enumerate(text.split()) if k not in gone])
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeats(docs_of(spark, *texts)).collect()}
+    assert [rows[k].text.split() for k in range(len(texts))] == expected
+    assert [len(e) for e in expected[:6]] == [85, 18, 80, 39, 30, 0] and rows[5].text == ""
+
+
 def plain_fingerprint(text):
     words = text.encode().lower().split()
     runs = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
