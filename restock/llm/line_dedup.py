@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from restock.llm.scratch import Scratch
 from restock.llm.spans import document_ref, with_found
 from restock.llm.vectorised import vectorised
 
-#: Characters of a line that can show an overlap, and of a common block that is deleted.
+#: Characters of a common block that is deleted, and of a line or run of lines that can show one.
 LEAST_CHARS = 40
-#: A line in at most so many documents is rare: it pairs them all with each other.
+#: A line or run in at most so many documents is rare: it pairs them all with each other.
 RARE = 4
 
+_FACTOR = 0x9E3779B97F4A7C15
+
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Places of equal lines in a and b by patience diff, rising in both.
@@ -73,12 +76,37 @@ def _common_blocks(earlier: pd.Series, later: pd.Series, sizes: pd.Series) -> pd
     return pd.Series(out, dtype=object)
 
 
+@vectorised("array<long>")
+def _keys(texts: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Hashes of the long lines and, from every shorter one, of the run that reaches enough characters.
+
+    A common block of enough characters has a long line or, from its first line that is not
+    blank, such a run. Runs that meet a long line are left out.
+    """
+    out = []
+    for lines, size in zip(texts, sizes):
+        hashes, long = lines.astype(np.int64).view(np.uint64), size >= LEAST_CHARS
+        chars, longs = (np.append(0, np.cumsum(x, dtype=np.int64)) for x in (size, long))
+        low = np.flatnonzero((size > 0) & ~long)
+        high = np.searchsorted(chars, chars[low] + LEAST_CHARS)
+        low, high = low[high < len(chars)], high[high < len(chars)]
+        low, high = low[longs[high] == longs[low]], high[longs[high] == longs[low]]
+        # A polynomial of the hashes in a run, from differences of one running sum.
+        power, back = (np.cumprod(np.append(np.uint64(1), np.full(len(size), f, np.uint64)), dtype=np.uint64)
+                       for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+        total = np.append(np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64))
+        runs = (total[high] - total[low]) * back[low]
+        out.append(np.unique(np.concatenate([hashes[long], runs])).view(np.int64))
+    return pd.Series(out, dtype=object)
+
+
 def delete_common_blocks(docs: DataFrame) -> DataFrame:
     """Deletes from each document the blocks of lines that it has in common with an earlier one.
 
     Documents are ordered by doc_id. Two are compared if they share a rare line of 40 characters
-    or more; of documents that share a common line, each is compared with the first that has it,
-    so a group of copies of any size makes one pair per copy. The lines are aligned by patience
+    or more, or a rare run of shorter lines that has as many; of documents that share a common one,
+    each is compared with the first that has it, so a group of copies of any size makes one pair
+    per copy. The lines are aligned by patience
     diff, and aligned blocks of 40 characters or more go from the later document. The first
     document with a line always keeps it.
 
@@ -92,8 +120,7 @@ def delete_common_blocks(docs: DataFrame) -> DataFrame:
     texts = scratch.save(docs.where("text is not null").select(
         document_ref().alias("ref"), F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
         F.transform(lines, lambda x: F.length(F.trim(x))).alias("sizes")).dropDuplicates(["ref"]))
-    long = F.array_distinct(F.expr("filter(lines, (x, k) -> sizes[k] >= %d)" % LEAST_CHARS))
-    held = texts.select(F.explode(long).alias("line"), "ref")
+    held = texts.select(F.explode(_keys("lines", "sizes")).alias("line"), "ref")
     shared = scratch.save(held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("ref").alias("first"))
                           .where("n > 1"))
     holders = scratch.save(held.join(shared, "line"))

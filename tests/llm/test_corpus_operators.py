@@ -81,6 +81,14 @@ def test_common_blocks_go_from_the_later_document(spark):
     assert all(rows[k].text == "" for k in range(3, 9))
 
 
+def test_blocks_of_short_lines_go_too(spark):
+    verse = ["a line of verse", "", "and one more", "then a third one"]
+    texts = ["\n".join([prose(9), *verse, "end"]), "\n".join(["own", *verse, prose(20)]), "\n".join(["own", *verse[:3]])]
+    rows = {r.doc_id: r for r in line_dedup.delete_common_blocks(docs_of(spark, *texts)).collect()}
+    assert rows[0].text == texts[0] and rows[2].text == texts[2]
+    assert rows[1].removed_lines == [1, 2, 3, 4]
+
+
 def test_long_passages_inside_lines_are_removed_once(spark):
     passage = ", ".join(prose(7) for _ in range(12)) + "."
     texts = [f"{prose(30)}. {passage} {prose(30)}.", f"{prose(50)}. {passage} {prose(5)}.", f"{prose(60)}."]
