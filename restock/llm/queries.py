@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import (chat, line_dedup, mixing, neighbours, packing, quality_classifier, repetition,
-                         sharding, simhash, substring_dedup)
+from restock.llm import (chat, collocations, line_dedup, mixing, neighbours, packing, quality_classifier, repetition,
+                         sharding, simhash, substring_dedup, vector_dedup)
 
 QUALITY_THRESHOLD = 0.7
 
@@ -98,6 +98,16 @@ def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "m.covered_words", "m.longest_repeat")
 
 
+def near_equal_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups the embeddings of a label whose cosine is 0.98 or more, and keeps one of each group."""
+    return vector_dedup.near_equal_vectors(_table(spark, tables_dir, "embeddings"), 0.98)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, of two to five words and 100 occurrences."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), least=100, longest=5, most=2000)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations for training and digests what the formatted examples say."""
     back = chat.read_back(chat.prefix_examples(turns))
