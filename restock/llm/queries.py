@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm import (chat, collocations, line_dedup, mixing, neighbours, packing, quality_classifier, repetition,
-                         sharding, simhash, substring_dedup, vector_dedup)
+                         sharding, simhash, substring_dedup, token_alignment, vector_dedup)
 
 QUALITY_THRESHOLD = 0.7
 
@@ -108,6 +108,14 @@ def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations.collocations(_table(spark, tables_dir, "documents"), least=100, longest=5, most=2000)
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligns the byte-level BPE's tokens of every document with those of the sentencepiece model."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), tokenizer_path(), pieces)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations for training and digests what the formatted examples say."""
     back = chat.read_back(chat.prefix_examples(turns))
