@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from restock.llm.scratch import Scratch
 
 SHARD_WORDS = 2_000_000
-#: Words of a phrase that are looked for at a time, after those of fewer words are known.
-_STEPS = ((1, 1), (2, 2), (3, None))
 _BREAK = b"."
 #: A-Z in lower case, and one sign for all that ends a piece of text.
 _PLAIN = bytes(_BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else c for c in bytes(range(256)).lower())
@@ -45,8 +43,8 @@ def _shards(batches):
         numbers, ids = filling.pop(lang)
         words = pa.array([list(numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
         return pa.RecordBatch.from_arrays(
-            [pa.array([f"{task}-{made}"]), pa.array([lang]), words, pa.array([ids.tobytes()])],
-            ["shard", "lang", "words", "ids"])
+            [pa.array([task << 32 | made]), pa.array([lang]), words, pa.array([ids.tobytes()]),
+             pa.array([len(ids) - ids.count(0)])], ["shard", "lang", "words", "ids", "size"])
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -109,8 +107,12 @@ def _where_frequent(ids: np.ndarray, known: np.ndarray, length: int) -> np.ndarr
     return np.append(text, -1)
 
 
-def _counted(least: int, most: int):
-    """Phrases of each shard with their counts, for ``mapInArrow``."""
+def _counted(known: int, least: int, most: int):
+    """Phrases of each shard with their counts, for ``mapInArrow``.
+
+    The shard lists, in the column known, where frequent phrases of so many words stand; others are
+    passed over. With 0, all are counted.
+    """
     def counted(batches):
         for batch in batches:
             for row in range(batch.num_rows):
@@ -118,8 +120,8 @@ def _counted(least: int, most: int):
                 ids = np.frombuffer(batch.column("ids")[row].as_py(), np.int32)
                 words = batch.column("words")[row].values
                 places = np.arange(len(ids))
-                if least > 1:
-                    places = _where_frequent(ids, batch.column("known")[row].values.to_numpy(), least - 1)
+                if known:
+                    places = _where_frequent(ids, batch.column("known")[row].values.to_numpy(), known)
                 text = np.where(places < 0, 0, ids[places])
                 for length, at, counts in intervals(text, least, most):
                     at = places[at]
@@ -127,7 +129,7 @@ def _counted(least: int, most: int):
                         some = at[k:k + 100_000]
                         phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[some + j])) for j in range(length)), " ")
                         yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(shard, len(some)), pa.repeat(lang, len(some)), phrase, pa.array(some),
+                            [pa.repeat(shard, len(some)), pa.repeat(lang, len(some)), phrase, pa.array(some.astype(np.int32)),
                              pa.array(counts[k:k + 100_000])], ["shard", "lang", "phrase", "at", "n"])
     return counted
 
@@ -139,25 +141,26 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    shards = scratch.save(texts.mapInArrow(_shards, "shard string, lang string, words array<string>, ids binary"))
-    told, levels = shards, []
-    for fewest, most in _STEPS:
-        most = min(most or longest, longest)
-        if fewest > most:
-            break
-        found = scratch.save(told.mapInArrow(
-            _counted(fewest, most), "shard string, lang string, phrase string, at long, n long"))
-        if fewest == 1:
-            totals = found.groupBy("lang").agg(F.sum("n").alias("total"))
-        levels.append(scratch.save(found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                                   .where(F.col("n") >= least)))
-        known = (found.join(levels[-1].select("lang", "phrase"), ["lang", "phrase"])
-                 .groupBy("shard").agg(F.collect_list("at").alias("known")))
-        told = shards.join(known, "shard")
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
-    return phrases.withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang")
+    shards = scratch.save(texts.mapInArrow(
+        _shards, "shard long, lang string, words array<string>, ids binary, size long"))
+    totals = shards.groupBy("lang").agg(F.sum("size").alias("total"))
+
+    def counted(shards: DataFrame, *lengths: int) -> DataFrame:
+        return shards.mapInArrow(_counted(*lengths), "shard long, lang string, phrase string, at int, n long")
+
+    def told(frequent: DataFrame) -> DataFrame:
+        return shards.join(frequent.groupBy("shard").agg(F.collect_list("at").alias("known")), "shard")
+
+    # A phrase has one row in each shard, so that these windows stay small however often it occurs.
+    words = scratch.save(counted(shards, 0, 1, 1).withColumn("n", F.sum("n").over(Window.partitionBy("lang", "phrase")))
+                         .where(F.col("n") >= least))
+    # Pairs with the same hash are taken together here, which keeps a few too many; they are counted exactly below.
+    pairs = (counted(told(words), 1, 2, 2).select("shard", "at", "n", F.xxhash64("lang", "phrase").alias("pair"))
+             .withColumn("n", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("n") >= least))
+    longer = (counted(told(pairs), 2, 2, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= least))
+    return (words.select("lang", "phrase", "n").distinct().union(longer)
+            .withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int = 2000) -> DataFrame:
