@@ -2,23 +2,26 @@
 
 Phrases are counted with an FM-index over word numbers, one for each shard of text, and the counts
 summed over the shards. Long phrases are only looked for where all their words, then all their
-pairs of words, are frequent in the whole corpus; every shard learns which of its own are.
+pairs of words, are frequent in the whole corpus.
 """
 
 from __future__ import annotations
 
+import zlib
 from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.scratch import Scratch
 
 SHARD_WORDS = 2_000_000
+#: Size of the sets of frequent words and pairs, as a power of two. Beyond about 100 million frequent
+#: pairs most bits are set: results stay exact, but more phrases are counted.
+FILTER_BITS = 27
 _BREAK = b"."
 #: A-Z in lower case, and one sign for all that ends a piece of text.
 _PLAIN = bytes(_BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else c for c in bytes(range(256)).lower())
@@ -37,14 +40,14 @@ class _Numbers(dict):
 
 def _shards(batches):
     """Texts of one language after another, as the numbers of their words."""
-    task, made, filling = TaskContext.get().partitionId(), 0, {}
+    filling = {}
 
     def shard(lang):
         numbers, ids = filling.pop(lang)
         words = pa.array([list(numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
         return pa.RecordBatch.from_arrays(
-            [pa.array([task << 32 | made]), pa.array([lang]), words, pa.array([ids.tobytes()]),
-             pa.array([len(ids) - ids.count(0)])], ["shard", "lang", "words", "ids", "size"])
+            [pa.array([lang]), words, pa.array([ids.tobytes()]),
+             pa.array([len(ids) - ids.count(0)])], ["lang", "words", "ids", "size"])
 
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -54,10 +57,8 @@ def _shards(batches):
             ids.append(0)
             if len(ids) >= SHARD_WORDS:
                 yield shard(lang)
-                made += 1
     for lang in list(filling):
         yield shard(lang)
-        made += 1
 
 
 def intervals(ids: np.ndarray, least: int, most: int):
@@ -70,9 +71,8 @@ def intervals(ids: np.ndarray, least: int, most: int):
     """
     order = np.arange(len(ids))
     for _ in range(most):
-        order = np.roll(order, 0) - 1
+        order = (order - 1) % len(ids)
         order = order[np.argsort(ids[order], kind="stable")]
-    order %= len(ids)
     first = ids[order]
     # The place in suffix order of what follows the first word of each suffix.
     rest = np.argsort(ids[order - 1], kind="stable")
@@ -90,47 +90,64 @@ def intervals(ids: np.ndarray, least: int, most: int):
             yield length, order[starts[whole]], counts[whole]
 
 
-def _where_frequent(ids: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
-    """The places of the text whose words, or pairs of words, are known; -1 where it breaks off.
+class _Frequent:
+    """A set of frequent words or pairs, one bit for each hash: it may hold a few more, but never fewer.
 
-    known: one place of each frequent phrase of ``length`` words, 1 or 2.
+    It has the same 16 MB at any size of the corpus, so that every task can have it.
     """
-    code = ids.astype(np.int64)
-    if length == 2:
-        code = code * (ids.max() + 1) + np.roll(ids, -1)
-    good = np.isin(code, code[known])
-    kept, joined = (good, np.roll(good, -1)) if length == 1 else (good | np.roll(good, 1), good)
-    places = np.flatnonzero(kept)
-    breaks = ~joined[places]
-    text = np.repeat(places, 1 + breaks)
-    text[(np.cumsum(1 + breaks) - 1)[breaks]] = -1
-    return np.append(text, -1)
 
+    def __init__(self, keys: DataFrame):
+        """keys: the column bit, up to 2 ** FILTER_BITS."""
+        parts = (keys.groupBy(F.shiftright("bit", 15).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(0x7FFF)).alias("bits")).collect())
+        bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+        for part, some in parts:
+            bits[part << 12:part + 1 << 12] = np.frombuffer(some, np.uint8)
+        self.bits = keys.sparkSession.sparkContext.broadcast(bits)
 
-def _counted(known: int, least: int, most: int):
-    """Phrases of each shard with their counts, for ``mapInArrow``.
+    def holds(self, bit: np.ndarray) -> np.ndarray:
+        return self.bits.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
-    The shard lists, in the column known, where frequent phrases of so many words stand; others are
-    passed over. With 0, all are counted.
-    """
+
+def _pair_keys(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """40-bit hashes of the pairs of words that start at each place."""
+    pairs = hashes[text] * np.uint64(0x9E3779B97F4A7C15) + hashes[np.roll(text, -1)]
+    return (pairs * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)).astype(np.int64)
+
+
+def _frequent_text(ids: np.ndarray, hashes: np.ndarray, words: _Frequent, pairs: _Frequent | None) -> np.ndarray:
+    """The text without words that are rare or stand in no frequent pair; 0 where it breaks off."""
+    text = np.where(words.holds((hashes >> np.uint64(32 - FILTER_BITS)).astype(np.int64))[ids], ids, 0)
+    joined = (text > 0) & (np.roll(text, -1) > 0)
+    if pairs:
+        joined &= pairs.holds(_pair_keys(hashes, text) >> 40 - FILTER_BITS)
+    places = np.flatnonzero(joined | np.roll(joined, 1))
+    breaks = ~joined[places]
+    kept = np.repeat(text[places], 1 + breaks)
+    kept[(np.cumsum(1 + breaks) - 1)[breaks]] = 0
+    return np.append(kept, 0)
+
+
+def _counted(least: int, most: int, words: _Frequent | None = None, pairs: _Frequent | None = None, hashed: bool = False):
+    """Phrases of each shard with their counts, for ``mapInArrow``: (lang, phrase, n), or (key, n) of pairs."""
     def counted(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                shard, lang = batch.column("shard")[row], batch.column("lang")[row]
-                ids = np.frombuffer(batch.column("ids")[row].as_py(), np.int32)
-                words = batch.column("words")[row].values
-                places = np.arange(len(ids))
-                if known:
-                    places = _where_frequent(ids, batch.column("known")[row].values.to_numpy(), known)
-                text = np.where(places < 0, 0, ids[places])
+                lang, known = batch.column("lang")[row], batch.column("words")[row].values
+                text = np.frombuffer(batch.column("ids")[row].as_py(), np.int32)
+                if words:
+                    start = zlib.crc32(lang.as_py().encode() + b"\n")
+                    hashes = np.array([zlib.crc32(w, start) for w in known.cast(pa.binary()).to_pylist()], np.uint64)
+                    text = _frequent_text(text, hashes, words, pairs)
                 for length, at, counts in intervals(text, least, most):
-                    at = places[at]
+                    if hashed:
+                        yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(hashes, text)[at]), pa.array(counts)], ["key", "n"])
+                        continue
                     for k in range(0, len(at), 100_000):
                         some = at[k:k + 100_000]
-                        phrase = pc.binary_join_element_wise(*(words.take(pa.array(ids[some + j])) for j in range(length)), " ")
+                        phrase = pc.binary_join_element_wise(*(known.take(pa.array(text[some + j])) for j in range(length)), " ")
                         yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(shard, len(some)), pa.repeat(lang, len(some)), phrase, pa.array(some.astype(np.int32)),
-                             pa.array(counts[k:k + 100_000])], ["shard", "lang", "phrase", "at", "n"])
+                            [pa.repeat(lang, len(some)), phrase, pa.array(counts[k:k + 100_000])], ["lang", "phrase", "n"])
     return counted
 
 
@@ -141,26 +158,19 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    shards = scratch.save(texts.mapInArrow(
-        _shards, "shard long, lang string, words array<string>, ids binary, size long"))
+    shards = scratch.save(texts.mapInArrow(_shards, "lang string, words array<string>, ids binary, size long"))
     totals = shards.groupBy("lang").agg(F.sum("size").alias("total"))
 
-    def counted(shards: DataFrame, *lengths: int) -> DataFrame:
-        return shards.mapInArrow(_counted(*lengths), "shard long, lang string, phrase string, at int, n long")
-
-    def told(frequent: DataFrame) -> DataFrame:
-        return shards.join(frequent.groupBy("shard").agg(F.collect_list("at").alias("known")), "shard")
-
-    # A phrase has one row in each shard, so that these windows stay small however often it occurs.
-    words = scratch.save(counted(shards, 0, 1, 1).withColumn("n", F.sum("n").over(Window.partitionBy("lang", "phrase")))
-                         .where(F.col("n") >= least))
-    # Pairs with the same hash are taken together here, which keeps a few too many; they are counted exactly below.
-    pairs = (counted(told(words), 1, 2, 2).select("shard", "at", "n", F.xxhash64("lang", "phrase").alias("pair"))
-             .withColumn("n", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("n") >= least))
-    longer = (counted(told(pairs), 2, 2, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least))
-    return (words.select("lang", "phrase", "n").distinct().union(longer)
-            .withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang"))
+    def frequent(found: DataFrame, *by: str) -> DataFrame:
+        return found.groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+    phrases = "lang string, phrase string, n long"
+    words = scratch.save(frequent(shards.mapInArrow(_counted(1, 1), phrases), "lang", "phrase"))
+    word_set = _Frequent(words.select(F.shiftright(F.crc32(F.concat("lang", F.lit("\n"), "phrase")), 32 - FILTER_BITS).alias("bit")))
+    pairs = frequent(shards.mapInArrow(_counted(2, 2, word_set, hashed=True), "key long, n long"), "key")
+    pair_set = _Frequent(pairs.select(F.shiftright("key", 40 - FILTER_BITS).alias("bit")))
+    longer = frequent(shards.mapInArrow(_counted(2, longest, word_set, pair_set), phrases), "lang", "phrase")
+    return words.union(longer).withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang")
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int = 2000) -> DataFrame:
