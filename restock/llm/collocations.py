@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.scratch import Scratch
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Size of the sets of frequent words and pairs, as a power of two. Beyond about 100 million frequent
 #: pairs most bits are set: results stay exact, but more phrases are counted.
 FILTER_BITS = 27

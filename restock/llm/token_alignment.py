@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ from pyspark.sql import types as T
 
 from restock.llm.scratch import Scratch
 
-SHARD_WORDS = 2_000_000
-_ROWS = 500
+SHARD_WORDS = 1_000_000
 #: Both tokenizers start a new token at a single space between other characters.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
@@ -40,21 +38,17 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(single[1]) if single else piece.replace("▁", " ").encode()
 
 
-def token_ends(text: bytes, spans: list[int], tokens: list[bytes]) -> list[int] | None:
-    """Where each token ends in the text, in bytes; none if the tokens do not make up the text.
+def token_ends(spans: np.ndarray, tokens: list[bytes], plain: bool) -> np.ndarray:
+    """Where each token of a text ends, in bytes.
 
-    spans holds the ends that the tokenizer reports. They are right for tokens of whole characters.
-    Tokens that share a character, or stand for one byte of it, are told apart by their own bytes.
+    spans holds the ends that the tokenizer reports, which are right in plain text (ASCII). Elsewhere
+    tokens may share a character, or stand for one byte of it: they are told apart by their own bytes.
     """
-    ends, at = [], 0
-    for end, own in zip(spans, tokens):
-        at = end if text[at:end] == own else at + len(own)
-        ends.append(at)
-    return ends if b"".join(tokens) == text else None
+    return spans if plain else np.cumsum([len(token) for token in tokens])
 
 
 class _Aligner:
-    """Aligns the tokens of single words, with the space before them."""
+    """Aligns the tokens of words, each with the space before it."""
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -62,63 +56,67 @@ class _Aligner:
 
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.first_bytes = _byte_level(json.loads(first)["model"]["vocab"])
         self.second = SentencePieceProcessor(model_proto=second)
-
-    def __call__(self, word: str) -> tuple[list[int], int, int, str] | None:
-        """Links as pairs of ids in one number each, the numbers of tokens, and the groups as text."""
-        spaced = " " + word
-        text = spaced.encode()
-        a = self.first.encode(spaced, add_special_tokens=False)
-        b = self.second.encode(word, return_type="proto").pieces  # adds the space itself
-        byte_at = list(accumulate((len(c.encode()) for c in spaced), initial=0))
-        a_ends = token_ends(text, [byte_at[end] for _, end in a.offsets], [self.first_bytes[i] for i in a.ids])
-        b_ends = token_ends(text, [p.end + 1 for p in b], [_piece_bytes(p.piece) for p in b])
-        if a_ends is None or b_ends is None:
-            return None
-        a_ids, b_ids = a.ids, [p.id for p in b]
-        links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
-                first_i, first_j = i, j
-        return links, len(a_ids), len(b_ids), ";".join(groups)
+        self.first_bytes = _byte_level(json.loads(first)["model"]["vocab"])
+        self.second_bytes = {i: _piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.vocab_size())}
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Links of each word: their numbers (none if a tokenizer changes the word), the linked ids as
+        one number each, and whether either token is the first link's, as two bits."""
+        spaced = [" " + word for word in words]
+        first = self.first.encode_batch(spaced, add_special_tokens=False)
+        second = self.second.encode(words, return_type="proto", num_threads=1)  # adds the space itself
+        texts = [text.encode() for text in spaced]
+        starts = np.cumsum([0, *map(len, texts)])
+        sides = []
+        for own, encoded in ((self.first_bytes, ((e.ids, [end for _, end in e.offsets]) for e in first)),
+                             (self.second_bytes, (([p.id for p in e.pieces], [p.end + 1 for p in e.pieces]) for e in second))):
+            good, ids, ends = [], [], []
+            for (found, spans), text, start in zip(encoded, texts, starts.tolist()):
+                tokens = [own[i] for i in found]
+                good.append(b"".join(tokens) == text)
+                ids.extend(found)
+                ends.extend([start + end for end in token_ends(spans, tokens, text.isascii())])
+            sides.append((np.array(good), np.array(ids, np.int64), np.array(ends, np.int64)))
+        (good_a, a, a_ends), (good_b, b, b_ends) = sides
+        good = good_a & good_b
+        for ids, ends in ((a, a_ends), (b, b_ends)):
+            kept = good[np.searchsorted(starts, ends) - 1]
+            ends[~kept] = -1
+        a, a_ends, b, b_ends = a[a_ends > 0], a_ends[a_ends > 0], b[b_ends > 0], b_ends[b_ends > 0]
+        # Between two neighbouring ends lies one link: the bytes that its two tokens share.
+        ends = np.union1d(a_ends, b_ends)
+        i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        new = 2 * np.append(True, i[1:] != i[:-1])[:len(i)] + np.append(True, j[1:] != j[:-1])[:len(j)]
+        sizes = np.bincount(np.searchsorted(starts, ends) - 1, minlength=len(words))
+        return sizes, a[i] << 32 | b[j], new
 
 
 class _Shard(dict):
-    """Numbers the words of some documents, and aligns each once. Number 0 cannot be aligned."""
+    """Numbers the words of some documents, which are then aligned once."""
 
-    def __init__(self, align: _Aligner):
+    def __init__(self):
         super().__init__()
-        self.align = align
-        self.words = [([], 0, 0, "")]
-        self.docs, self.used = [], 0
+        self.doc_ids, self.docs, self.used = [], [], 0
 
     def __missing__(self, word: str) -> int:
-        found = self.align(word)
-        self[word] = number = len(self.words) if found else 0
-        if found:
-            self.words.append(found)
+        self[word] = number = len(self)
         return number
 
     def add(self, doc_id, text: str | None) -> None:
-        ids = array("i", map(self.__getitem__, _WORD_START.split(text))) if text else array("i")
-        self.docs.append((doc_id, (array("i") if 0 in ids else ids).tobytes()))
-        self.used += len(ids) + 1
-
-    def batch(self, name: str, schema: pa.Schema) -> pa.RecordBatch:
-        uses = np.bincount(np.frombuffer(b"".join(d[1] for d in self.docs), np.int32), minlength=len(self.words))
-        sizes = np.array([len(w[0]) for w in self.words])
-        links = np.fromiter((link for w in self.words for link in w[0]), np.int64)
+        self.doc_ids.append(doc_id)
+        self.docs.append(np.fromiter(map(self.__getitem__, _WORD_START.split(text)), np.int32) if text else np.empty(0, np.int32))
+        self.used += len(self.docs[-1]) + 1
+
+    def batch(self, name: str, align: _Aligner, schema: pa.Schema) -> pa.RecordBatch:
+        sizes, links, new = align(list(self)) if self else (np.zeros(0, int),) * 3
+        docs = [ids if (sizes[ids] > 0).all() else ids[:0] for ids in self.docs]
+        uses = np.bincount(np.concatenate(docs), minlength=len(self))
         pairs, slots = np.unique(links, return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, slots, np.repeat(uses, sizes))
-        columns = [[name], [[d[0] for d in self.docs]], [[d[1] for d in self.docs]],
-                   [[w[3] for w in self.words]], [np.array([w[1:3] for w in self.words], np.int64).tobytes()],
-                   [sizes.astype(np.int64).tobytes()], [slots.astype(np.int64).tobytes()], [pairs], [counts]]
+        columns = [[name], [self.doc_ids], [[ids.tobytes() for ids in docs]], [sizes.astype(np.int32).tobytes()],
+                   [(slots * 4 + new).astype(np.int32).tobytes()], [pairs], [counts]]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
@@ -130,26 +128,29 @@ def _shards(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
         models = context.broadcast((first.read(), second.read()))
     schema = T.StructType([
         T.StructField("shard", T.StringType()), T.StructField("doc_ids", T.ArrayType(docs.schema["doc_id"].dataType)),
-        T.StructField("docs", T.ArrayType(T.BinaryType())), T.StructField("groups", T.ArrayType(T.StringType())),
-        *(T.StructField(c, T.BinaryType()) for c in ("tokens", "sizes", "slots")),
-        *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("pairs", "counts"))])
+        T.StructField("docs", T.ArrayType(T.BinaryType())), T.StructField("sizes", T.BinaryType()),
+        T.StructField("links", T.BinaryType()), *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("pairs", "counts"))])
     arrow = to_arrow_schema(schema)
 
     def shards(batches):
-        align, made = _Aligner(*models.value), 0
-        shard = _Shard(align)
+        align, shard, made = _Aligner(*models.value), _Shard(), 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 shard.add(doc_id.as_py(), text.as_py())
                 if shard.used >= SHARD_WORDS:
-                    yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", arrow)
-                    shard, made = _Shard(align), made + 1
+                    yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", align, arrow)
+                    shard, made = _Shard(), made + 1
         if shard.docs:
-            yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", arrow)
+            yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", align, arrow)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(shards, schema)
 
 
+def _joined(strings: pa.Array, sizes: np.ndarray, by: str) -> pa.Array:
+    """Joins so many of the strings at a time."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), strings), by)
+
+
 def _documents(schema: T.StructType):
     """What the corpus-wide counts say about each document of a shard, for ``mapInArrow``."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -160,26 +161,28 @@ def _documents(schema: T.StructType):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {c: batch.column(c)[k] for c in batch.schema.names}
-                sizes, slots = (np.frombuffer(row[c].as_py(), np.int64) for c in ("sizes", "slots"))
-                tokens = np.frombuffer(row["tokens"].as_py(), np.int64).reshape(-1, 2)
-                totals = np.zeros((len(row["pairs"]), 2), np.int64)
+                sizes, links = (np.frombuffer(row[c].as_py(), np.int32) for c in ("sizes", "links"))
+                pairs = row["pairs"].values.to_numpy()
+                totals = np.zeros((len(pairs), 2), np.int64)
                 if row["found"].is_valid:
                     slot, n, best = (row["found"].values.field(c).to_numpy(zero_copy_only=False) for c in ("slot", "n", "best"))
-                    totals[slot] = np.stack([n, best], axis=1)
-                # Sums per word of the shard: its links' counts, and how many are the best of their second id.
-                sums = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(totals[slots], axis=0)])
+                    totals[slot] = np.stack([best, n], axis=1)
+                # A group starts where tokens of both start.
+                slots, new_a, new_b = links >> 2, links >> 1 & 1, links & 1
+                group = np.cumsum(new_a & new_b) - 1
+                groups = pc.binary_join_element_wise(*(
+                    _joined(pa.array(ids[new == 1]).cast(pa.string()), np.bincount(group[new == 1]), ",")
+                    for ids, new in ((pairs[slots] >> 32, new_a), (pairs[slots] & 0xFFFFFFFF, new_b))), "|")
+                # Sums over the links of each word, then over the words of each document.
+                each = np.column_stack([new_a, new_b, new_a & new_b, np.ones_like(links), totals[slots]])
                 ends = np.cumsum(sizes)
-                words = np.column_stack([tokens, sizes, sums[ends] - sums[ends - sizes]])
-                groups = np.array(row["groups"].as_py(), object)
-                parts = np.array([g.count("|") for g in groups])
-                doc_ids, docs = row["doc_ids"].values, row["docs"].values
-                for first in range(0, len(docs), _ROWS):
-                    used = [np.frombuffer(d.as_py(), np.int32) for d in docs[first:first + _ROWS]]
-                    n = np.array([words[ids].sum(axis=0) for ids in used])
-                    columns = [doc_ids[first:first + _ROWS], n[:, 0], n[:, 1], [int(parts[ids].sum()) for ids in used],
-                               n[:, 2], n[:, 4], n[:, 3], [";".join(groups[ids]) for ids in used]]
-                    yield pa.RecordBatch.from_arrays(
-                        [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+                sums = np.vstack([np.zeros((1, 6), np.int64), np.cumsum(each, axis=0)])
+                words = sums[ends] - sums[ends - sizes]
+                texts = _joined(groups, words[:, 2], ";")
+                docs = [np.frombuffer(d, np.int32) for d in row["docs"].as_py()]
+                n = np.array([words[ids].sum(axis=0) for ids in docs])
+                texts = _joined(texts.take(pa.array(np.concatenate(docs))), np.array([len(ids) for ids in docs]), ";")
+                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, *(pa.array(c) for c in n.T), texts], schema=arrow)
     return documents
 
 

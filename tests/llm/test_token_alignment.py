@@ -96,5 +96,5 @@ def test_pairs_of_ids(spark):
 
 
 def test_tokens_that_share_a_character_end_at_their_own_bytes():
-    assert token_alignment.token_ends("日a".encode(), [3, 3, 4], [b"\xe6", b"\x97\xa5", b"a"]) == [1, 3, 4]
-    assert token_alignment.token_ends(b"ab", [1], [b"a"]) is None
+    tokens = [b"\xe6", b"\x97\xa5", b"a"]
+    assert list(token_alignment.token_ends([3, 3, 4], tokens, plain=False)) == [1, 3, 4]
