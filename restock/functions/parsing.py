@@ -81,7 +81,7 @@ def parse_feed_date(c: Column, formats=FEED_DATE_FORMATS) -> Column:
 def parse_iso_date(c: Column) -> Column:
     """Calendar date of text written exactly ``yyyy-MM-dd``; anything else is NULL."""
     t = c.cast("string")
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_log_timestamp(c: Column) -> Column:
@@ -92,7 +92,7 @@ def parse_log_timestamp(c: Column) -> Column:
     does not depend on the session time zone.
     """
     t = c.cast("string")
-    shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
+    shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     return F.when(shape, t.try_cast("timestamp_ntz"))
 
 

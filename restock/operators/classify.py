@@ -10,10 +10,6 @@ by product_id, so no range grows with a hot value.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,56 +79,36 @@ def approx_abc_classes(revenue: DataFrame, value_col: str = "annual_revenue",
                        tolerance: float = 0.001) -> DataFrame:
     """ABC classes from a running share that is off by at most ``tolerance``, without a global order.
 
-    The catalogue is cut into intervals over (revenue descending, product_id). The cuts are keys
-    picked with a chance in proportion to their revenue, about 20 / tolerance of them whatever the
-    size of the catalogue; each cut is an interval of its own. One aggregate gives the intervals'
-    sums and so their offsets. Should an interval of several keys hold more than ``tolerance`` of
-    the total, more cuts are picked. Copies of one key are numbered among themselves.
+    Rows are added up by ranges of revenue, each 0.02% wide, so that there are as many ranges at any
+    size of the catalogue. A row gets the share up to the end of its range. Only the rows of ranges
+    that hold more than ``tolerance`` of the total, mostly equal revenues, are put in order.
     """
     # Several passes read the revenue table: compute it once.
     revenue = cut_lineage(revenue)
     value = F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))
-    total = revenue.agg(F.sum(value)).first()[0] or 1.0
     # Rows without revenue come last and add nothing.
-    keyed = revenue.withColumn("__v", value).withColumn(
-        "__after", F.coalesce(-F.col(value_col).cast("double"), F.lit(float("inf"))))
-    chance = F.pmod(F.xxhash64("product_id", "__v"), F.lit(1 << 40)) / float(1 << 40)
-    wanted = 20 / tolerance
-    while True:
-        cuts = sorted(tuple(r) for r in keyed.filter(chance < F.col("__v") * wanted / total)
-                      .select("__after", F.coalesce("product_id", F.lit(""))).distinct().collect())
-        placed = keyed.withColumn("__i", _interval(cuts)("__after", F.coalesce("product_id", F.lit(""))))
-        key = F.struct("__after", "product_id")
-        sums = placed.groupBy("__i").agg(F.sum("__v").alias("__sum"), (F.min(key) == F.max(key)).alias("__single"))
-        if sums.filter(~F.col("__single") & (F.col("__sum") > tolerance * total)).isEmpty():
-            break
-        wanted *= 2
-    # One row per interval, bounded by the number of cuts.
-    before = Window.orderBy("__i").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.withColumn("__before", F.coalesce(F.sum("__sum").over(before), F.lit(0.0)))
-    copy = F.row_number().over(Window.partitionBy("product_id", "__after").orderBy("__i"))
-    within = F.when(F.col("__single"), F.col("__v") * F.col("__copy")).otherwise(F.col("__sum"))
-    return (placed.withColumn("__copy", copy).join(F.broadcast(offsets), "__i")
-            .select(*_abc_columns(revenue), ((F.col("__before") + within) / total).alias("cum_pct"))
+    ranged = revenue.withColumn("__v", value).withColumn(
+        "__at", F.when(F.col("__v") > 0, F.floor(F.log2("__v") * -4096)).otherwise(F.lit(1 << 40)))
+    sums = cut_lineage(ranged.groupBy("__at").agg(F.sum("__v").alias("__sum"), F.count(F.lit(1)).alias("__n")))
+    total = sums.agg(F.sum("__sum")).first()[0] or 1.0
+    large = (F.col("__n") > 1) & (F.col("__sum") > tolerance * total)
+    # One row per range of revenue: some 200,000 for all amounts from a cent to a trillion.
+    up_to = Window.orderBy("__at").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = sums.select("__at", F.sum("__sum").over(up_to).alias("__end"), large.alias("__large"),
+                          F.sum(F.when(large, F.col("__sum")).otherwise(0.0)).over(up_to).alias("__large_end"))
+    placed = ranged.join(F.broadcast(offsets), "__at")
+    shares = placed.where(~F.col("__large")).withColumn("__share", F.col("__end") / total)
+    if not sums.where(large).isEmpty():
+        order = [F.desc("__v"), F.col("product_id").asc_nulls_last()]
+        summed = _ranged_running_sum(placed.where("__large").withColumn("__vd", F.col("__v").cast(_DEC)), order,
+                                     int(revenue.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        before = F.col("__end") - F.col("__large_end")
+        shares = shares.unionByName(summed.select(*placed.columns, (
+            (before + F.col("__cum").cast("double")) / total).alias("__share")))
+    return (shares.select(*_abc_columns(revenue), F.col("__share").alias("cum_pct"))
             .withColumn("abc_class", _classify(F.col("cum_pct"))))
 
 
-def _interval(cuts: list[tuple[float, str]]):
-    """Column function numbering the intervals between ordered cuts (even) and the cuts (odd)."""
-    values, ids = np.array([c[0] for c in cuts]), [c[1] for c in cuts]
-
-    @F.pandas_udf("long")
-    def interval(after: pd.Series, product_id: pd.Series) -> pd.Series:
-        first, last = (np.searchsorted(values, after, side) for side in ("left", "right"))
-        number = 2 * first
-        for k in np.flatnonzero(last > first):  # the value of a cut: the id decides
-            cut = bisect_left(ids, product_id[k], first[k], last[k])
-            number[k] = 2 * cut + (cut < last[k] and ids[cut] == product_id[k])
-        return pd.Series(number)
-
-    return interval
-
-
 def abc_share(abc: DataFrame) -> DataFrame:
     """Number and share of catalogue rows per ABC class (the pie chart's data)."""
     counts = abc.groupBy("abc_class").agg(F.count(F.lit(1)).alias("n_products"))

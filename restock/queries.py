@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock import settings
-from restock.operators import (classify, cleaning, demand, forecast, grocery, replenish,
-                               seasonality, stock_reports)
+from restock.operators import (classify, cleaning, demand, forecast, grocery, replenish, sales_history,
+                               seasonality, stock_planning, stock_reports)
 from restock.plans import analysis, grocery as grocery_plans
 from restock.session import work_dir
 from restock.sources import readers, writers
@@ -237,8 +237,11 @@ def reorder_from_forecast_feed(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- replenishment from our own forecasts -----------------------------------------
 
-def _all_products_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = _prep(spark, tables_dir)
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(readers.table_path(tables_dir, name))
+
+
+def _all_products_naive(prep: analysis.Prepared) -> DataFrame:
     return replenish.reorder_recommendations(prep.inventory, forecast.forecast_naive(prep.daily),
                                              PLANNING_DAY)
 
@@ -246,7 +249,7 @@ def _all_products_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reorder_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reorder advice for every product with enough history; the report is written as CSV."""
     path = work_dir(spark, "reorder") + "/reorder_recommendations"
-    writers.write_csv(_all_products_naive(spark, tables_dir), path)
+    writers.write_csv(_all_products_naive(_prep(spark, tables_dir)), path)
     return writers.read_reorder_report(spark, path)
 
 
@@ -259,16 +262,58 @@ def reorder_additive_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier order lines in full packs for every product to reorder."""
-    terms = spark.read.parquet(readers.table_path(tables_dir, "supplier_terms"))
-    return stock_reports.purchase_orders(_all_products_naive(spark, tables_dir), load_products(spark, tables_dir), terms)
+    prep = _prep(spark, tables_dir)
+    return stock_reports.purchase_orders(_all_products_naive(prep), prep.products, _table(spark, tables_dir, "supplier_terms"))
+
+
+def shared_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of each supplier's products bundled into as few days as possible."""
+    return stock_planning.shared_order_days(_all_products_naive(_prep(spark, tables_dir)),
+                                            _table(spark, tables_dir, "supplier_terms"))
+
+
+def _location_advice(spark: SparkSession, tables_dir: str, prep: analysis.Prepared) -> DataFrame:
+    places, stock = (_table(spark, tables_dir, name) for name in ("sale_locations", "location_stock"))
+    return stock_reports.location_reorder_report(prep.transactions, places, stock, prep.products, PLANNING_DAY)
 
 
 def location_reorder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reorder advice for every product at every location that sells and stocks it."""
+    return _location_advice(spark, tables_dir, _prep(spark, tables_dir))
+
+
+def stock_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus stock of one location that covers a shortage at another."""
     prep = _prep(spark, tables_dir)
-    places, stock = (spark.read.parquet(readers.table_path(tables_dir, name))
-                     for name in ("sale_locations", "location_stock"))
-    return stock_reports.location_reorder_report(prep.transactions, places, stock, prep.products, PLANNING_DAY)
+    return stock_planning.stock_transfers(_table(spark, tables_dir, "location_stock"),
+                                          _location_advice(spark, tables_dir, prep), prep.products, PLANNING_DAY)
+
+
+def service_level_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock that would have met demand in 95 of 100 lead times."""
+    prep = _prep(spark, tables_dir)
+    return stock_planning.service_level_stock(prep.daily, prep.products, PLANNING_DAY)
+
+
+def suspected_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long runs of days without a sale of products that usually sell."""
+    return sales_history.suspected_stockouts(_prep(spark, tables_dir).daily, PLANNING_DAY)
+
+
+def intermittent_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily demand by Croston's method, for products that rarely sell."""
+    return sales_history.intermittent_forecast(_prep(spark, tables_dir).daily)
+
+
+def daily_sales_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the daily sales table said on every earlier day."""
+    return sales_history.daily_sales_as_known(_prep(spark, tables_dir).transactions)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and products sold by location, category and month, with all subtotals."""
+    prep = _prep(spark, tables_dir)
+    return sales_history.sales_cube(prep.transactions, _table(spark, tables_dir, "sale_locations"), prep.products)
 
 
 def unmatched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,17 +335,17 @@ def stock_vs_sales_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest recommended order quantities."""
-    return replenish.top_reorders(_all_products_naive(spark, tables_dir))
+    return replenish.top_reorders(_all_products_naive(_prep(spark, tables_dir)))
 
 
 def earliest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products to order soonest."""
-    return replenish.earliest_orders(_all_products_naive(spark, tables_dir))
+    return replenish.earliest_orders(_all_products_naive(_prep(spark, tables_dir)))
 
 
 def top_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest expiry-waste estimates."""
-    return replenish.top_waste(_all_products_naive(spark, tables_dir))
+    return replenish.top_waste(_all_products_naive(_prep(spark, tables_dir)))
 
 
 # --- whole runs -----------------------------------------------------------------

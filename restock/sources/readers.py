@@ -45,12 +45,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             else:
                 cols.append(F.col(f"`{c}`"))
         return raw.select(*cols)
-    df = spark.read.parquet(path)
-    present = set(df.columns)
-    declared = [f for f in schema.fields if f.name in present]
-    names = {f.name for f in declared}
-    casts = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared]
-    return df.select(*casts, *[c for c in df.columns if c not in names])
+    names = {f.name: f for f in schema.fields}
+    declared = T.StructType([names.get(f.name, f) for f in spark.read.parquet(path).schema])
+    first = [c for c in schema.names if c in declared.names]
+    return (spark.read.schema(declared).parquet(path)
+            .select(*first, *(c for c in declared.names if c not in names)))
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> DataFrame:

@@ -37,19 +37,25 @@ class StreamPaths:
     table: str          # maintained output table
 
 
-def _run(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None,
-         add: Callable[[SparkSession, DataFrame, str], None]) -> None:
+def run_batches(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None,
+                add: Callable[[SparkSession, DataFrame, int], None]) -> None:
     """Hand every landed file not yet seen to ``add``, in micro-batches, then stop."""
     reader = spark.readStream.schema(schemas.SALE_TXNS).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (reader.parquet(paths.landing).writeStream
              .option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(lambda rows, number: add(rows.sparkSession, rows, f"stream-{number}"))
+             .foreachBatch(lambda rows, number: add(rows.sparkSession, rows, number))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _run(spark: SparkSession, paths: StreamPaths, files_per_trigger: int | None,
+         add: Callable[[SparkSession, DataFrame, str], None]) -> None:
+    run_batches(spark, paths, files_per_trigger,
+                lambda session, rows, number: add(session, rows, f"stream-{number}"))
+
+
 def run_daily_sales(spark: SparkSession, paths: StreamPaths,
                     files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file into the daily table; return the table."""

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ("products", "sale_txns", "grocery_feed", "forecast_feed")
+TABLES = ("products", "sale_txns", "grocery_feed", "forecast_feed", "supplier_terms", "sale_locations", "location_stock")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

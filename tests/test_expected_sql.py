@@ -3,9 +3,10 @@
 import pytest
 
 from restock import queries
-from restock.operators.expected_sql import BY_QUERY
+from restock.operators import expected_planning_sql, expected_sql
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
+BY_QUERY = {**expected_sql.BY_QUERY, **expected_planning_sql.BY_QUERY}
 NAMES = sorted(BY_QUERY)
 
 

@@ -8,7 +8,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "PythonUDF")
 
 NATIVE = ["load_products", "load_transactions", "daily_sales", "prepare_datasets", "current_stock",
-          "product_revenue", "abc_classes", "velocity", "forecast_naive", "forecast_products",
+          "product_revenue", "abc_classes", "approx_abc_classes", "velocity", "forecast_naive", "forecast_products",
           "reorder_from_forecast_feed", "stock_projection", "type_grocery", "spread_sales",
           "cleaning_audit", "table_profile", "top_reorders"]
 
