@@ -15,12 +15,16 @@ DEGREE = 20
 REVERSE = 12
 LEAF = 256
 FORESTS = 2
-ROUNDS = 3
-#: Vectors a search starts from, best ones it keeps per query (more than are asked for), and those
-#: it follows at a time.
+#: The graph is done once a round changes less than this share of all neighbours.
+FEW_CHANGES = 0.02
+#: Vectors a search starts from (half of them the longest), best ones it keeps per query (more than
+#: are asked for), and those it follows at a time. The last two double until the search finds
+#: RECALL of the true answers to SAMPLE queries.
 ENTRIES = 512
 BEAM = 200
 FOLLOWED = 40
+RECALL = 0.95
+SAMPLE = 100
 #: Queries that search together.
 BLOCK = 64
 
@@ -56,21 +60,45 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (usual.n if usual else 0))
 
 
-def _packed(longest: float):
-    """Vectors scaled by the longest, with one more component that makes them equally long.
+class _Packer:
+    """Vectors as bytes for the graph, in which the nearest by distance have the largest products.
 
-    Among these, the nearest by angle are the nearest by distance, which a graph needs; the inner
-    product with a query, whose own last component is zero, stays in order.
+    One more component makes all vectors as long as the longest; a query has none there. Ordinary
+    vectors would then differ little beside a few very long ones, so all are centred and scaled.
     """
-    @F.pandas_udf("binary")
-    def packed(vectors: pd.Series) -> pd.Series:
-        if not len(vectors):
-            return pd.Series([], dtype=object)
-        x = np.stack(vectors.to_list()).astype(np.float64) / longest
-        rest = np.sqrt(np.maximum(0, 1 - np.square(x).sum(axis=1, keepdims=True)))
-        return pd.Series([row.tobytes() for row in np.hstack([x, rest]).astype(np.float16)], dtype=object)
 
-    return packed("embedding")
+    def __init__(self, vectors: DataFrame):
+        squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+        self.longest = vectors.agg(F.max(F.sqrt(squares))).first()[0] or 1.0
+        rest = F.sqrt(F.greatest(1 - squares / self.longest**2, F.lit(0.0)))
+        means = (vectors.select(F.posexplode(F.concat(F.transform("embedding", lambda x: x / self.longest), F.array(rest))))
+                 .groupBy("pos").agg(F.avg("col")).collect())
+        self.mean = np.array([m for _, m in sorted(map(tuple, means))])
+        self.spread = max(1e-6, 1 - np.square(self.mean).sum()) ** 0.5
+
+    def nodes(self):
+        longest, mean, spread = self.longest, self.mean, self.spread
+
+        def pack(x: np.ndarray) -> np.ndarray:
+            x = x / longest
+            rest = np.sqrt(np.maximum(0, 1 - np.square(x).sum(axis=1, keepdims=True)))
+            return np.clip((np.hstack([x, rest]) - mean) / spread, -6e4, 6e4)
+
+        return self._packed(pack)
+
+    def queries(self):
+        return self._packed(lambda x: np.pad(x / np.sqrt(np.square(x).sum(axis=1, keepdims=True)), ((0, 0), (0, 1))))
+
+    @staticmethod
+    def _packed(pack):
+        @F.pandas_udf("binary")
+        def packed(vectors: pd.Series) -> pd.Series:
+            if not len(vectors):
+                return pd.Series([], dtype=object)
+            rows = pack(np.stack(vectors.to_list()).astype(np.float64)).astype(np.float16)
+            return pd.Series([row.tobytes() for row in rows], dtype=object)
+
+        return packed("embedding")
 
 
 @vectorised(f"array<struct<id:long,found:{_NEAR}>>")
@@ -81,7 +109,8 @@ def _local_join(members: pd.Series) -> pd.Series:
         ids = np.array([m["id"] for m in group])
         x = _matrix([m["v"] for m in group])
         worst = np.array([m["worst"] for m in group], np.float32)
-        near = x @ x.T
+        squares = np.square(x).sum(axis=1)
+        near = 2 * x @ x.T - squares - squares[:, None]
         np.fill_diagonal(near, -np.inf)
         most = min(DEGREE, len(ids) - 1)
         top = np.argpartition(-near, most - 1, axis=1)[:, :most] if most else np.zeros((len(ids), 0), int)
@@ -99,8 +128,8 @@ def _local_join(members: pd.Series) -> pd.Series:
 def _merged(lists: pd.Series) -> pd.Series:
     out = []
     for found in lists:
-        ids, near = zip(*((n["id"], n["near"]) for n in found))
-        out.append(_best(np.array(ids), np.array(near, np.float32), DEGREE))
+        ids, near = zip(*((n["id"], n["near"]) for n in found)) if len(found) else ((), ())
+        out.append(_best(np.array(ids, np.int64), np.array(near, np.float32), DEGREE))
     return pd.Series(out, dtype=object)
 
 
@@ -116,14 +145,17 @@ def _kept_nearest(finds: DataFrame) -> DataFrame:
 
 
 def _leaves(nodes: DataFrame, count: int, width: int, forests: int, leaf: int) -> DataFrame:
-    """Groups of about ``leaf`` near vectors, by their sides of random planes, once per forest."""
+    """Groups of about ``leaf`` near vectors, by their sides of random planes, once per forest.
+
+    One more forest has random groups, so that a vector far from all others gets neighbours too.
+    """
     bits = max(0, int(np.ceil(np.log2(max(1, count) / leaf))))
     planes = np.random.default_rng(7).normal(size=(forests, width, bits))
 
     @F.pandas_udf("array<long>")
     def sides(packed: pd.Series) -> pd.Series:
         x = _matrix(packed) if len(packed) else np.zeros((0, width), np.float32)
-        codes = np.stack([(x @ p > 0) @ (1 << np.arange(bits)) for p in planes], axis=1)
+        codes = np.stack([*((x @ p > 0) @ (1 << np.arange(bits)) for p in planes), np.zeros(len(x))], axis=1)
         return pd.Series(list(codes.astype(np.int64)), dtype=object)
 
     leaves = nodes.select("id", "v", F.posexplode(sides("v")).alias("forest", "leaf"))
@@ -131,11 +163,11 @@ def _leaves(nodes: DataFrame, count: int, width: int, forests: int, leaf: int) -
     sizes = leaves.groupBy("forest", "leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * leaf)).alias("parts"))
     return leaves.join(sizes, ["forest", "leaf"]).select(
         F.struct("forest", "leaf", F.pmod(F.xxhash64("id", "forest"), "parts")).alias("group"),
-        "id", "v", F.lit(-2.0).cast("float").alias("worst"))
+        "id", "v", F.lit(float("-inf")).cast("float").alias("worst"))
 
 
-def neighbour_graph(nodes: DataFrame, scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
-    """NN-descent (Dong et al., 2011): (id, near), the nearest found for every node.
+def neighbour_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """NN-descent (Dong et al., 2011): (id, near), the nearest found for every node; none for a single one.
 
     nodes: id and the packed vector v. In each round the neighbours of a node, with some of those
     that have it as a neighbour, are compared with each other: neighbours of neighbours are often
@@ -143,39 +175,46 @@ def neighbour_graph(nodes: DataFrame, scratch: Scratch, rounds: int = ROUNDS) ->
     """
     count = nodes.count()
     width = len(nodes.first().v) // 2 if count else 1
-    graph = scratch.save(_kept_nearest(_joined(_leaves(nodes, count, width, FORESTS, LEAF))))
-    for _ in range(rounds):
+    none = nodes.select("id", F.array().cast(_NEAR).alias("found"))
+    graph = scratch.save(_kept_nearest(_joined(_leaves(nodes, count, width, FORESTS, LEAF)).union(none)))
+    changes = count
+    while changes > FEW_CHANGES * DEGREE * count:
         links = graph.select("id", F.explode("near").alias("n")).select(
             "id", F.col("n.id").alias("other"), F.col("n.near").alias("near"))
         back = _few(links, "other", REVERSE, F.desc("near"), "id").select(
             F.col("other").alias("group"), F.col("id").alias("id"))
         groups = links.select(F.col("id").alias("group"), F.col("other").alias("id")).union(back).distinct()
-        worst = graph.select("id", F.when(F.size("near") < DEGREE, F.lit(-2.0)).otherwise(
+        worst = graph.select("id", F.when(F.size("near") < DEGREE, F.lit(float("-inf"))).otherwise(
             F.get("near", F.lit(DEGREE - 1))["near"]).cast("float").alias("worst"))
         found = _joined(groups.join(nodes.join(worst, "id"), "id"))
         better = scratch.save(_kept_nearest(found.union(graph.select("id", F.col("near").alias("found")))))
+        changed = F.size(F.array_except("now.id", "near.id"))
+        changes = (better.select("id", F.col("near").alias("now")).join(graph, "id").agg(F.sum(changed)).first()[0]) or 0
         scratch.drop(graph)
         graph = better
     return graph
 
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, scratch: Scratch) -> DataFrame:
+def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: list[int], width: int,
+            scratch: Scratch) -> DataFrame:
     """Greedy search: (query, id), for each query the best nodes that lead on from the entries.
 
     Queries near each other search together. What one reaches is scored for all of its block, so
     each step follows the best nodes not yet followed of every query, and fetches them once.
+    longest: nodes to start from, beside random ones. width: 1, or more for a wider search.
     """
-    entries = nodes.orderBy(F.xxhash64("id"), "id").limit(ENTRIES).collect()
+    most, followed = width * BEAM, width * FOLLOWED
+    entries = (nodes.orderBy(~F.col("id").isin(longest), F.xxhash64("id"), "id").limit(ENTRIES).collect())
     if not entries:
         return queries.selectExpr("id query", "id").limit(0)
     entry_ids = np.array([e.id for e in entries], np.int64)
     entry_x = _matrix([bytes(e.v) for e in entries])
-    width = entry_x.shape[1]
+    size = entry_x.shape[1]
 
     def ahead(beam, near, done):
         """The best open nodes of each query, each once."""
         near = np.where(np.isin(beam, done), -np.inf, near)
-        top = np.argsort(-near, axis=1)[:, :FOLLOWED]
+        top = np.argsort(-near, axis=1)[:, :followed]
         return np.unique(np.take_along_axis(beam, top, 1)[np.take_along_axis(near, top, 1) > -np.inf])
 
     def packed(frame):
@@ -185,7 +224,7 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, scratch: Scr
     state_type = "seen binary, done binary, beam binary, near binary, follow array<long>"
 
     def best(beam, near):
-        top = np.argsort(-near, axis=1, kind="stable")[:, :BEAM]
+        top = np.argsort(-near, axis=1, kind="stable")[:, :most]
         return np.take_along_axis(beam, top, 1), np.take_along_axis(near, top, 1)
 
     @F.pandas_udf(state_type)
@@ -202,8 +241,9 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, scratch: Scr
         out = []
         for block, old, lists in zip(blocks, state.itertuples(index=False), reached):
             seen, done, beam = (np.frombuffer(x, np.int64) for x in (old.seen, old.done, old.beam))
-            ids, first = np.unique(np.concatenate([r["ids"] for r in lists]), return_index=True)
-            x = np.frombuffer(b"".join(r["vs"] for r in lists), np.float16).reshape(-1, width)[first]
+            lists = [] if lists is None else lists  # single nodes lead nowhere
+            ids, first = np.unique(np.concatenate([seen[:0], *(r["ids"] for r in lists)]), return_index=True)
+            x = np.frombuffer(b"".join(r["vs"] for r in lists), np.float16).reshape(-1, size)[first]
             new = ~np.isin(ids, seen)
             ids, x = ids[new], x[new].astype(np.float32)
             near = _matrix([q["v"] for q in block])[:, :-1] @ x[:, :-1].T
@@ -226,13 +266,13 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, scratch: Scr
         .groupBy("id").agg(F.collect_list(F.struct("other", "v")).alias("n"))
         .select("id", F.struct(F.col("n.other").alias("ids"), F.aggregate(
             "n.v", F.lit(b""), lambda so_far, v: F.concat(so_far, v)).alias("vs")).alias("reached")))
-    state = scratch.save(_leaves(queries, queries.count(), width, 1, BLOCK).groupBy("group")
+    state = scratch.save(_leaves(queries, queries.count(), size, 1, BLOCK).where("group.forest = 0").groupBy("group")
                          .agg(F.collect_list(F.struct("id", "v")).alias("block"))
                          .withColumn("state", start("block")))
     while True:
         reached = (state.select("group", F.explode("state.follow").alias("id")).join(around, "id")
                    .groupBy("group").agg(F.collect_list("reached").alias("reached")))
-        after = scratch.save(state.join(reached, "group").select("group", "block", step(
+        after = scratch.save(state.where(F.size("state.follow") > 0).join(reached, "group", "left").select("group", "block", step(
             "block", "state", "reached").alias("state")).union(
             state.where(F.size("state.follow") == 0)))
         scratch.drop(state)
@@ -251,24 +291,63 @@ def nearest(vectors: DataFrame, query_ids: DataFrame, most: int = 20) -> DataFra
 
     vectors: vec_id and embedding; query_ids: vec_id of the rows to search for, whose own row is
     no answer. All vectors are in the graph; equal ones are one node, of which enough rows are
-    listed. The search is approximate, the scores are exact, and ties go to the smaller vec_id.
+    listed. The search is approximate: it is widened until it finds RECALL of the true answers to a
+    sample of the queries. The scores are exact, and ties go to the smaller vec_id.
     Vectors that are null, zero, of unusual length or not finite take no part. Other columns are
     ignored; vec_id is taken to be unique. Without usable vectors the result is empty.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     good = scratch.save(usable(vectors))
-    longest = good.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)))).first()[0] or 1.0
+    packer = _Packer(good)
     nodes = scratch.save(good.groupBy("embedding").agg(F.min("vec_id").alias("id"))
-                         .select("id", "embedding", _packed(longest).alias("v")))
+                         .select("id", "embedding", packer.nodes().alias("v")))
     graph = neighbour_graph(nodes.select("id", "v"), scratch)
-    asked = good.join(query_ids.select("vec_id").distinct(), "vec_id")
-    close = _search(asked.select(F.col("vec_id").alias("id"), _packed(longest).alias("v")),
-                    nodes.select("id", "v"), graph, scratch)
-    copies = _few(good.join(nodes.select("id", "embedding"), "embedding").select("id", "vec_id"),
-                  "id", most + 1, "vec_id")
-    scored = (close.join(copies, "id").where("query != vec_id")
-              .join(good, "vec_id").join(asked.select(F.col("vec_id").alias("query"), F.col("embedding").alias("q")), "query")
+    asked = scratch.save(good.join(query_ids.select("vec_id").distinct(), "vec_id"))
+    copies = scratch.save(_few(good.join(nodes.select("id", "embedding"), "embedding").select("id", "vec_id"),
+                               "id", most + 1, "vec_id"))
+    length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    longest = [r.id for r in nodes.select("id").orderBy(length.desc(), "id").limit(ENTRIES // 2).collect()]
+    sample = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    # An answer is right if it is no worse than the last true one: equal vectors are as good as each other.
+    last = {r.query_id: r for r in _exact(good, sample, most).groupBy("query_id").agg(
+        F.min("score").alias("score"), F.count(F.lit(1)).alias("n")).collect()}
+    count, width = nodes.count(), 1
+    while True:
+        close = _search(asked.select(F.col("vec_id").alias("id"), packer.queries().alias("v")),
+                        nodes.select("id", "v"), graph, longest, width, scratch)
+        found = scratch.save(_scored(close.join(copies, "id").where("query != vec_id"), good, asked, most))
+        answers = found.where(F.col("query_id").isin([q.vec_id for q in sample])).collect()
+        right = sum(a.score >= last[a.query_id].score - 1e-9 * abs(last[a.query_id].score) for a in answers)
+        if right >= RECALL * sum(r.n for r in last.values()) or width * BEAM >= count:
+            return found
+        scratch.drop(found)
+        width *= 2
+
+
+def _scored(pairs: DataFrame, good: DataFrame, asked: DataFrame, most: int) -> DataFrame:
+    """The best of the pairs (query, vec_id) of each query, by their inner product."""
+    scored = (pairs.join(good, "vec_id")
+              .join(asked.select(F.col("vec_id").alias("query"), F.col("embedding").alias("q")), "query")
               .select(F.col("query").alias("query_id"), "vec_id", _product("q", "embedding").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
             .select("query_id", "rank", "vec_id", "score"))
+
+
+def _exact(good: DataFrame, sample: list, most: int) -> DataFrame:
+    """The scores of the true answers to a few queries, compared with all vectors: (query_id, score)."""
+    ids = np.array([q.vec_id for q in sample], np.int64)
+    queries = np.array([q.embedding for q in sample], np.float64)
+
+    def best(batches):
+        for batch in batches:
+            if len(batch) and len(ids):
+                near = queries @ np.stack(batch.embedding.to_list()).astype(np.float64).T
+                near[ids[:, None] == batch.vec_id.to_numpy()] = -np.inf
+                top = np.argsort(-near, axis=1, kind="stable")[:, :most]
+                yield pd.DataFrame({"query_id": np.repeat(ids, top.shape[1]), "vec_id": batch.vec_id.to_numpy()[top].ravel(),
+                                    "score": np.take_along_axis(near, top, 1).ravel()})
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (good.mapInPandas(best, "query_id long, vec_id long, score double").where("score > double('-infinity')")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("query_id", "score"))
