@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from restock.llm.scratch import Scratch
 
 SHARD_WORDS = 1_000_000
+#: Words aligned at a time: the tokenizers' own results take about a kilobyte each.
+_BATCH = 10_000
 #: Both tokenizers start a new token at a single space between other characters.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
@@ -38,13 +41,13 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(single[1]) if single else piece.replace("▁", " ").encode()
 
 
-def token_ends(spans: np.ndarray, tokens: list[bytes], plain: bool) -> np.ndarray:
+def token_ends(spans: list[int], tokens: list[bytes], plain: bool) -> list[int]:
     """Where each token of a text ends, in bytes.
 
     spans holds the ends that the tokenizer reports, which are right in plain text (ASCII). Elsewhere
     tokens may share a character, or stand for one byte of it: they are told apart by their own bytes.
     """
-    return spans if plain else np.cumsum([len(token) for token in tokens])
+    return spans if plain else list(accumulate(map(len, tokens)))
 
 
 class _Aligner:
@@ -109,7 +112,9 @@ class _Shard(dict):
         self.used += len(self.docs[-1]) + 1
 
     def batch(self, name: str, align: _Aligner, schema: pa.Schema) -> pa.RecordBatch:
-        sizes, links, new = align(list(self)) if self else (np.zeros(0, int),) * 3
+        words = list(self)
+        aligned = [align(words[k:k + _BATCH]) for k in range(0, len(words), _BATCH)]
+        sizes, links, new = map(np.concatenate, zip(*aligned)) if aligned else (np.zeros(0, np.int64),) * 3
         docs = [ids if (sizes[ids] > 0).all() else ids[:0] for ids in self.docs]
         uses = np.bincount(np.concatenate(docs), minlength=len(self))
         pairs, slots = np.unique(links, return_inverse=True)

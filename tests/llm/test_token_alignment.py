@@ -83,6 +83,7 @@ def enumerate_bytes():
 
 def test_links_and_groups_as_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(token_alignment, "SHARD_WORDS", 50)
+    monkeypatch.setattr(token_alignment, "_BATCH", 7)
     docs = spark.createDataFrame([(k, t, 5) for k, t in enumerate(TEXTS)], "doc_id long, text string, n_a int").repartition(4)
     got = token_alignment.align_tokens(docs, BYTE_BPE, PIECES)
     assert sorted(tuple(r) for r in got.collect()) == by_bytes(TEXTS)
