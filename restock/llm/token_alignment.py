@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from restock.llm.scratch import Scratch
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 600_000
 #: Words aligned at a time: the tokenizers' own results take about a kilobyte each.
 _BATCH = 10_000
 #: Both tokenizers start a new token at a single space between other characters.
@@ -41,13 +41,17 @@ def _piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(single[1]) if single else piece.replace("▁", " ").encode()
 
 
-def token_ends(spans: list[int], tokens: list[bytes], plain: bool) -> list[int]:
-    """Where each token of a text ends, in bytes.
+def token_ends(spans: np.ndarray, sizes: np.ndarray, words: np.ndarray, starts: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """Where each token ends, in bytes, in a row of words.
 
-    spans holds the ends that the tokenizer reports, which are right in plain text (ASCII). Elsewhere
+    spans holds the ends in its word that the tokenizer reports, and sizes the token's own bytes; words
+    names the word, and starts where each begins. Spans are right in plain words (ASCII). Elsewhere
     tokens may share a character, or stand for one byte of it: they are told apart by their own bytes.
     """
-    return spans if plain else list(accumulate(map(len, tokens)))
+    sums = np.cumsum(sizes)
+    first = np.append(True, words[1:] != words[:-1])[:len(words)]
+    before = np.maximum.accumulate(np.where(first, sums - sizes, 0))
+    return starts[words] + np.where(plain[words], spans, sums - before)
 
 
 class _Aligner:
@@ -71,22 +75,18 @@ class _Aligner:
         second = self.second.encode(words, return_type="proto", num_threads=1)  # adds the space itself
         texts = [text.encode() for text in spaced]
         starts = np.cumsum([0, *map(len, texts)])
-        sides = []
-        for own, encoded in ((self.first_bytes, ((e.ids, [end for _, end in e.offsets]) for e in first)),
-                             (self.second_bytes, (([p.id for p in e.pieces], [p.end + 1 for p in e.pieces]) for e in second))):
-            good, ids, ends = [], [], []
-            for (found, spans), text, start in zip(encoded, texts, starts.tolist()):
-                tokens = [own[i] for i in found]
-                good.append(b"".join(tokens) == text)
-                ids.extend(found)
-                ends.extend([start + end for end in token_ends(spans, tokens, text.isascii())])
-            sides.append((np.array(good), np.array(ids, np.int64), np.array(ends, np.int64)))
-        (good_a, a, a_ends), (good_b, b, b_ends) = sides
-        good = good_a & good_b
-        for ids, ends in ((a, a_ends), (b, b_ends)):
-            kept = good[np.searchsorted(starts, ends) - 1]
-            ends[~kept] = -1
-        a, a_ends, b, b_ends = a[a_ends > 0], a_ends[a_ends > 0], b[b_ends > 0], b_ends[b_ends > 0]
+        plain = np.array([text.isascii() for text in texts])
+        good, sides = np.ones(len(words), bool), []
+        for own, ids, spans in (
+                (self.first_bytes, [e.ids for e in first], [[end for _, end in e.offsets] for e in first]),
+                (self.second_bytes, [[p.id for p in e.pieces] for e in second], [[p.end + 1 for p in e.pieces] for e in second])):
+            of = np.repeat(np.arange(len(words)), list(map(len, ids)))
+            tokens = [own[i] for i in chain.from_iterable(ids)]
+            if b"".join(tokens) != b"".join(texts):
+                good &= [b"".join(own[i] for i in found) == text for found, text in zip(ids, texts)]
+            ends = token_ends(np.fromiter(chain.from_iterable(spans), np.int64), np.fromiter(map(len, tokens), np.int64), of, starts, plain)
+            sides.append((of, np.fromiter(chain.from_iterable(ids), np.int64), ends))
+        (a, a_ends), (b, b_ends) = ((ids[good[of]], ends[good[of]]) for of, ids, ends in sides)
         # Between two neighbouring ends lies one link: the bytes that its two tokens share.
         ends = np.union1d(a_ends, b_ends)
         i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
@@ -97,5 +98,7 @@ def test_pairs_of_ids(spark):
 
 
 def test_tokens_that_share_a_character_end_at_their_own_bytes():
-    tokens = [b"\xe6", b"\x97\xa5", b"a"]
-    assert list(token_alignment.token_ends([3, 3, 4], tokens, plain=False)) == [1, 3, 4]
+    # The words "ab" and a character of three bytes with "a" after it, in tokens of 1, 1 and 1, 2, 1 bytes.
+    ends = token_alignment.token_ends(np.array([1, 2, 1, 1, 2]), np.array([1, 1, 1, 2, 1]), np.array([0, 0, 1, 1, 1]),
+                                      np.array([0, 2]), np.array([True, False]))
+    assert ends.tolist() == [1, 2, 3, 5, 6]
