@@ -17,6 +17,8 @@ LEAF = 256
 FORESTS = 2
 #: The graph is done once a round changes less than this share of all neighbours.
 FEW_CHANGES = 0.02
+#: Rounds after which it is used as it is; a wider search makes up for what it lacks.
+MOST_ROUNDS = 20
 #: Vectors a search starts from (half of them the longest), best ones it keeps per query (more than
 #: are asked for), and those it follows at a time. The last two double until the search finds
 #: RECALL of the true answers to SAMPLE queries.
@@ -177,8 +179,7 @@ def neighbour_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     width = len(nodes.first().v) // 2 if count else 1
     none = nodes.select("id", F.array().cast(_NEAR).alias("found"))
     graph = scratch.save(_kept_nearest(_joined(_leaves(nodes, count, width, FORESTS, LEAF)).union(none)))
-    changes = count
-    while changes > FEW_CHANGES * DEGREE * count:
+    for _ in range(MOST_ROUNDS if count > 1 else 0):
         links = graph.select("id", F.explode("near").alias("n")).select(
             "id", F.col("n.id").alias("other"), F.col("n.near").alias("near"))
         back = _few(links, "other", REVERSE, F.desc("near"), "id").select(
@@ -192,6 +193,8 @@ def neighbour_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
         changes = (better.select("id", F.col("near").alias("now")).join(graph, "id").agg(F.sum(changed)).first()[0]) or 0
         scratch.drop(graph)
         graph = better
+        if changes <= FEW_CHANGES * DEGREE * count:
+            break
     return graph
 
 
