@@ -6,7 +6,7 @@ they came with; the last returns their places in training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm import line_dedup, mixing, packing, quality_classifier, queries, simhash
@@ -19,13 +19,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(model.score(quality_classifier.statistics(F.col("text"))) >= queries.QUALITY_THRESHOLD)
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """Keeps the columns that a stage does not use in one column, so that their names cannot clash with its own."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("_"), *others).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str], *used: str) -> list[Column]:
+    """The original columns, in their order."""
+    return [docs[c] if c in used else docs["others"][c].alias(c) for c in columns]
+
+
 def drop_common_blocks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the blocks of lines that an earlier document has; emptied documents go."""
-    shorter = line_dedup.delete_common_blocks(docs)
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shorter = shorter.withColumn("n_chars", F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(length))
-    return shorter.where("removed_lines is null or trim(text) != ''").select(docs.columns)
+    """Texts without the blocks of lines that an earlier document has; emptied documents go.
+
+    Documents without a text stay as they are, and rows equal in doc_id and text share one fate.
+    """
+    shorter = line_dedup.delete_common_blocks(_set_aside(docs, "doc_id", "text")).where("removed_lines is null or trim(text) != ''")
+    kept = shorter.select("removed_lines", *(c.alias(f"_{k}") for k, c in enumerate(_restored(shorter, docs.columns, "doc_id", "text"))))
+    columns = {c: F.col(f"_{k}") for k, c in enumerate(docs.columns)}
+    if "n_chars" in columns:
+        length = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("removed_lines").isNull(), columns["n_chars"]).otherwise(length)
+    return kept.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +50,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The sources in their target proportions; a document taken twice is there twice."""
-    return mixing.repeated(mixing.mix_sources(docs), docs.columns)
+    """The sources in their target proportions; a document taken twice is there twice.
+
+    Texts without words count for nothing and are taken with their source; null is a source too.
+    """
+    used = "doc_id", "text", "source"
+    mix = mixing.repeated(mixing.mix_sources(_set_aside(docs, *used)), [*used, "others"])
+    return mix.select(*_restored(mix, docs.columns, *used))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
