@@ -59,44 +59,63 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def _runs(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, low, high) of the long lines and, from every shorter one, of the run that reaches enough characters.
+
+    A common block of enough characters has a long line or, from its first line that is not
+    blank, such a run. Runs that meet a long line are left out.
+    """
+    hashes, long = hashes.astype(np.int64).view(np.uint64), sizes >= LEAST_CHARS
+    chars, longs = (np.append(0, np.cumsum(x, dtype=np.int64)) for x in (sizes, long))
+    low = np.flatnonzero((sizes > 0) & ~long)
+    high = np.searchsorted(chars, chars[low] + LEAST_CHARS)
+    low, high = low[high < len(chars)], high[high < len(chars)]
+    low, high = low[longs[high] == longs[low]], high[longs[high] == longs[low]]
+    # A polynomial of the hashes in a run, from differences of one running sum.
+    power, back = (np.cumprod(np.append(np.uint64(1), np.full(len(sizes), f, np.uint64)), dtype=np.uint64)
+                   for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    total = np.append(np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64))
+    alone = np.flatnonzero(long)
+    return (np.concatenate([hashes[alone], (total[high] - total[low]) * back[low]]).view(np.int64),
+            np.append(alone, low), np.append(alone + 1, high))
+
+
+@vectorised("array<long>")
+def _keys(texts: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series([np.unique(_runs(lines, size)[0]) for lines, size in zip(texts, sizes)], dtype=object)
+
+
+def _moved(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Lines of b in long lines and runs that a has too, in whatever order and however often."""
+    # Lines that b lacks end a common run, as long lines do.
+    size_of = dict(zip(b.tolist(), sizes.tolist()))
+    in_a = _runs(a, np.array([size_of.get(x, LEAST_CHARS) for x in a.tolist()], np.int64))[0]
+    keys, low, high = _runs(b, sizes)
+    common = np.isin(keys, in_a)
+    edges = np.zeros(len(b) + 1, np.int64)
+    np.add.at(edges, low[common], 1)
+    np.add.at(edges, high[common], -1)
+    return np.flatnonzero(np.cumsum(edges[:-1]))
+
+
 @vectorised("array<int>")
 def _common_blocks(earlier: pd.Series, later: pd.Series, sizes: pd.Series) -> pd.Series:
-    """Lines of the later document in aligned blocks of enough characters."""
+    """Lines of the later document in aligned blocks of enough characters.
+
+    An alignment takes each line once and keeps the order. Aligning what is left again and again
+    would find the blocks that moved or repeat; they are looked up at once instead.
+    """
     out = []
     for a, b, size in zip(earlier, later, sizes):
-        lines, block, last = [], [], None
+        lines, block, last = set(_moved(a, b, size).tolist()), [], None
         for i, j in [*aligned(a.tolist(), b.tolist()), (None, None)]:
             if last is None or i is None or (i, j) != (last[0] + 1, last[1] + 1):
                 if sum(size[k] for k in block) >= LEAST_CHARS:
-                    lines += block
+                    lines.update(block)
                 block = []
             block.append(j)
             last = (i, j)
-        out.append(lines)
-    return pd.Series(out, dtype=object)
-
-
-@vectorised("array<long>")
-def _keys(texts: pd.Series, sizes: pd.Series) -> pd.Series:
-    """Hashes of the long lines and, from every shorter one, of the run that reaches enough characters.
-
-    A common block of enough characters has a long line or, from its first line that is not
-    blank, such a run. Runs that meet a long line are left out.
-    """
-    out = []
-    for lines, size in zip(texts, sizes):
-        hashes, long = lines.astype(np.int64).view(np.uint64), size >= LEAST_CHARS
-        chars, longs = (np.append(0, np.cumsum(x, dtype=np.int64)) for x in (size, long))
-        low = np.flatnonzero((size > 0) & ~long)
-        high = np.searchsorted(chars, chars[low] + LEAST_CHARS)
-        low, high = low[high < len(chars)], high[high < len(chars)]
-        low, high = low[longs[high] == longs[low]], high[longs[high] == longs[low]]
-        # A polynomial of the hashes in a run, from differences of one running sum.
-        power, back = (np.cumprod(np.append(np.uint64(1), np.full(len(size), f, np.uint64)), dtype=np.uint64)
-                       for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
-        total = np.append(np.uint64(0), np.cumsum(hashes * power[:-1], dtype=np.uint64))
-        runs = (total[high] - total[low]) * back[low]
-        out.append(np.unique(np.concatenate([hashes[long], runs])).view(np.int64))
+        out.append(sorted(lines))
     return pd.Series(out, dtype=object)
 
 
@@ -106,9 +125,9 @@ def delete_common_blocks(docs: DataFrame) -> DataFrame:
     Documents are ordered by doc_id. Two are compared if they share a rare line of 40 characters
     or more, or a rare run of shorter lines that has as many; of documents that share a common one,
     each is compared with the first that has it, so a group of copies of any size makes one pair
-    per copy. The lines are aligned by patience
-    diff, and aligned blocks of 40 characters or more go from the later document. The first
-    document with a line always keeps it.
+    per copy. The lines are aligned by patience diff, and aligned blocks of 40 characters or more
+    go from the later document, as do those that moved or repeat there. The first document with a
+    line always keeps it, repeats included.
 
     Returns the columns of docs with the text shortened, and removed_lines, the numbers (from 0)
     of the lines deleted, null if none. Surrounding white space does not tell lines apart. Null
