@@ -1,4 +1,4 @@
-"""Substring deduplication: passages that earlier documents hold already, by hashing runs of words."""
+"""Substring deduplication: lines and passages that earlier documents hold already, by their hashes."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ from restock.llm.vectorised import vectorised
 
 #: Words of a passage, at least, that is removed as a repeat.
 LEAST_WORDS = 30
+#: Words of a whole line, at least, that is removed as a repeat. Shorter ones are notices and headings.
+LEAST_LINE_WORDS = 15
 #: Words hashed together as an anchor, a power of two; a window of LEAST_WORDS words holds ANCHORS of them.
 ANCHOR_WORDS = 16
 ANCHORS = LEAST_WORDS - ANCHOR_WORDS + 1
@@ -27,9 +29,8 @@ _FACTOR = 0x9E3779B97F4A7C15
 _BATCH_ROWS = 200_000
 
 
-def _anchors(text: str) -> np.ndarray:
-    """A hash of every run of ANCHOR_WORDS words, their case and spacing normalised."""
-    words = text.lower().split()
+def _anchors(words: list[str]) -> np.ndarray:
+    """A hash of every run of ANCHOR_WORDS words."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = 1
     while width < ANCHOR_WORDS:
@@ -46,12 +47,27 @@ def _hashed_windows(anchors: np.ndarray) -> np.ndarray:
     return _pairs(anchors[:1 - ANCHORS], anchors[ANCHORS - 1:])
 
 
-def _blocks(text: str) -> tuple[np.ndarray, ...]:
+def _units(text: str) -> tuple[np.ndarray, ...]:
+    """(anchor, digest, low, high, twice) of the lines and the blocks of windows, case and spacing normalised.
+
+    A line is its own anchor; its last window begins before the line does if it is shorter than a window.
+    """
+    lines = [line.split() for line in text.lower().split("\n")]
+    ends = np.cumsum([len(line) for line in lines])
+    found = [(xxhash.xxh3_64_intdigest(" ".join(line)), end - len(line), end - LEAST_WORDS)
+             for line, end in zip(lines, ends.tolist()) if len(line) >= LEAST_LINE_WORDS]
+    digest = np.array([f[0] for f in found], np.uint64).view(np.int64)
+    low, high = (np.array([f[k] for f in found], np.int64) for k in (1, 2))
+    own = digest, digest, low, high, np.zeros(len(found), np.int64)
+    return tuple(map(np.append, own, _blocks([word for line in lines for word in line])))
+
+
+def _blocks(words: list[str]) -> tuple[np.ndarray, ...]:
     """(anchor, digest, low, high, twice) of the blocks, neighbouring windows with one least anchor.
 
     low and high are the first words of its first and last window; twice is 1 if it holds equal windows.
     """
-    least = anchors = _anchors(text)
+    least = anchors = _anchors(words)
     width = 1
     while width < ANCHORS:
         step = min(width, ANCHORS - width)
@@ -72,7 +88,7 @@ def _blocks(text: str) -> tuple[np.ndarray, ...]:
 def _windows(text: str, blocks: list[dict]) -> tuple[np.ndarray, ...]:
     """(digest, low) of the windows in some blocks."""
     low = np.concatenate([np.arange(block["low"], block["high"] + 1) for block in blocks])
-    return _hashed_windows(_anchors(text))[low].view(np.int64), low
+    return _hashed_windows(_anchors(text.lower().split()))[low].view(np.int64), low
 
 
 def _exploded(docs: DataFrame, function, columns: dict) -> DataFrame:
@@ -121,19 +137,20 @@ def _passages(texts: pd.Series, covered: pd.Series) -> pd.Series:
 def _later(rows: DataFrame, first: DataFrame, keys: list[str], high: str) -> DataFrame:
     """Words (ref, start, end) of rows that are not the first of their keys.
 
-    What overlaps its own first place leaves the window there whole.
+    A window that overlaps its own first place leaves that place whole; lines never overlap.
     """
-    start = F.when(F.col("ref") == F.col("first.ref"), F.greatest("low", F.col("first.low") + LEAST_WORDS))
+    start = F.when((F.col("ref") == F.col("first.ref")) & (F.col(high) >= F.col("low")), F.greatest("low", F.col("first.low") + LEAST_WORDS))
     return rows.join(first, keys).where(F.struct("ref", "low") != F.struct("first.ref", "first.low")).select(
         "ref", start.otherwise(F.col("low")).alias("start"), (F.col(high) + LEAST_WORDS).alias("end"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Removes passages of 30 words or more that occur earlier, in another document or the same.
+    """Removes lines of 15 words and passages of 30 words or more that occur earlier, anywhere.
 
-    A passage may begin and end at any word; case and spacing do not tell words apart. Every
-    window of 30 words that occurs more than once stays where it is first, by doc_id and place,
-    and goes elsewhere. Shorter repeats stay, being common phrases and notices.
+    Every line is hashed, as is every window of 30 words, for passages that begin or end inside a
+    line. A hash that occurs more than once stays where it is first, by doc_id and place, and goes
+    elsewhere, also in the same document. Case and spacing do not tell words apart. Shorter repeats
+    stay, being common phrases and notices.
 
     Equal windows have the same least anchor, a hash of 16 words (winnowing; Schleimer et al.,
     2003). Neighbouring windows with one least anchor form a block, and inside a repeated passage
@@ -147,7 +164,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "passages")
     texts = docs.where("text is not null").select(document_ref().alias("ref"), "text")
-    found = _exploded(texts, _blocks, {"anchor": LongType, "digest": LongType, "low": IntegerType,
+    found = _exploded(texts, _units, {"anchor": LongType, "digest": LongType, "low": IntegerType,
                                        "high": IntegerType, "twice": IntegerType})
     repeated = scratch.save(found.groupBy("anchor").agg(F.sum(F.col("twice") + 1).alias("n"))
                             .where("n > 1").select("anchor"))
