@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.components import connected_components
 from restock.llm.scratch import Scratch
+from restock.llm.spans import document_ref
 from restock.llm.vectorised import vectorised
 
 SHINGLE_WORDS = 3
@@ -154,9 +155,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without the near copies: of each component, the one with the smallest doc_id.
+    """Documents without the near copies: one row of each component.
 
-    Rows without a doc_id cannot be told apart and stay.
+    The smallest doc_id stays, null last, then the smallest hash of the text; of rows equal in both,
+    any one. Documents without words are near copies of each other.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    refs = docs.select(document_ref().alias("doc_id"), "text")
+    kept = near_duplicates(refs).where("doc_id = component_id").select(F.col("doc_id").alias("__ref")).distinct()
+    return (docs.withColumn("__ref", document_ref()).dropDuplicates(["__ref"])
+            .join(kept, "__ref", "left_semi").select(docs.columns))

@@ -89,6 +89,50 @@ def test_blocks_of_short_lines_go_too(spark):
     assert rows[1].removed_lines == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_long_line_of_an_earlier_document_is_left(spark, seed):
+    rng = random.Random(seed)
+    long, short = [prose(9, rng) + " long enough to show a common block" for _ in range(12)], [prose(1, rng) for _ in range(4)]
+    texts = ["\n".join(rng.choices(long + short + ["", prose(12, rng)], k=rng.randrange(14))) for _ in range(40)]
+    rows = {r.doc_id: r for r in line_dedup.delete_common_blocks(docs_of(spark, *texts)).collect()}
+    seen = set()
+    for k, text in enumerate(texts):
+        lines, gone = text.split("\n"), set(rows[k].removed_lines or [])
+        assert {j for j, x in enumerate(lines) if len(x) >= 40 and x in seen} == {j for j in gone if len(lines[j]) >= 40}
+        assert all(lines[j] in seen for j in gone)
+        assert rows[k].text == "\n".join(x for j, x in enumerate(lines) if j not in gone)
+        seen |= set(lines)
+
+
+def test_moved_runs_of_short_lines_go(spark):
+    verse = [f"short line {k} of a verse" for k in range(4)]
+    texts = ["\n".join([prose(9), *verse, prose(9)]), "\n".join([*verse[2:], "own words", *verse[:2], *verse[:2]])]
+    rows = {r.doc_id: r for r in line_dedup.delete_common_blocks(docs_of(spark, *texts)).collect()}
+    assert rows[1].text == "own words"
+
+
+def test_repeated_lines_go_by_their_own_digest(spark):
+    line, notice = prose(15), prose(14)
+    texts = [f"{prose(5)}\n{line}\n{notice}\n{line}", f"{notice}\n {line.upper()} \nits own end", f"inside {line} a line"]
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeats(docs_of(spark, *texts)).collect()}
+    assert rows[0].text == texts[0][:-len(line)]
+    assert rows[1].text.split("\n")[0] == notice and rows[1].text.split()[14:] == ["its", "own", "end"]
+    assert rows[2].text == texts[2] and rows[2].removed is None
+    for k in (0, 1):
+        (start, end), = rows[k].removed
+        assert texts[k][:start] + texts[k][end:] == rows[k].text
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = prose(60)
+    docs = spark.createDataFrame([(3, text, "a"), (3, text, "a"), (5, text, "b"), (None, text, "c"), (5, prose(60), "d"),
+                                  (None, None, "e"), (None, "", "f"), (7, prose(60), "g")], "doc_id long, text string, fp string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.fp for r in kept.collect() if r.fp not in "ef") == ["a", "d", "g"] and kept.count() == 4
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def test_long_passages_inside_lines_are_removed_once(spark):
     passage = ", ".join(prose(7) for _ in range(12)) + "."
     texts = [f"{prose(30)}. {passage} {prose(30)}.", f"{prose(50)}. {passage} {prose(5)}.", f"{prose(60)}."]
