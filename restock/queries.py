@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from restock import settings
 from restock.operators import (classify, cleaning, demand, forecast, grocery, replenish, sales_history,
                                seasonality, stock_planning, stock_reports)
+from restock.operators import reorder_backtest as backtest
 from restock.plans import analysis, grocery as grocery_plans
 from restock.session import work_dir
 from restock.sources import readers, writers
@@ -295,6 +296,12 @@ def service_level_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_planning.service_level_stock(prep.daily, prep.products, PLANNING_DAY)
 
 
+def reorder_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the reorder advice would have ordered in the past, and the sales still lost."""
+    prep = _prep(spark, tables_dir)
+    return backtest.reorder_backtest(prep.daily, prep.products)
+
+
 def suspected_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long runs of days without a sale of products that usually sell."""
     return sales_history.suspected_stockouts(_prep(spark, tables_dir).daily, PLANNING_DAY)
