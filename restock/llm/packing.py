@@ -50,21 +50,21 @@ class _Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
     A byte-level BPE starts a new token at every single space between words, so a text's ids are
-    those of its words, most of which recur. Texts with other spacing, and all texts of other
-    kinds of tokenizer, are encoded whole.
+    those of its words, most of which recur. Texts with other spacing or with a string that is one
+    special token, and all texts of other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token["content"] for token in json.loads(definition).get("added_tokens", [])]
         self.short = _word_encoder(json.loads(definition))
         self.words = _Words(self.short)
 
     def __call__(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        if self.short and first and not first[-1].isspace():
+        if self.short and first and not first[-1].isspace() and not any(s in text for s in self.special):
             try:
                 return b"".join([array("I", self.short(first)).tobytes(), *map(self.words.__getitem__, words)])
             except _OtherSpacing:

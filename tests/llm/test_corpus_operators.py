@@ -281,6 +281,16 @@ def test_packing_holds_all_tokens_in_few_sequences(spark, tokenizer):
     assert len(sequences) <= sum(r.length for r in rows) / 1024 * 1.02 + 1
 
 
+def test_tokens_are_those_of_the_tokenizer(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    texts = ["plain words", "one text<|endoftext|>and another", "<|endoftext|>", "a <|endoftext|> b  c", "half <|endof"]
+    plain = Tokenizer.from_file(tokenizer)
+    for r in packing.token_pieces(docs_of(spark, *texts), tokenizer).collect():
+        ids = [*plain.encode(texts[r.doc_id], add_special_tokens=False).ids, packing.END_ID]
+        assert r.length == len(ids) and r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_bin_completion_finds_the_fewest_bins():
     def fewest(sizes, room, bins=()):
         if not sizes:
