@@ -2,7 +2,7 @@
 
 Phrases are counted with an FM-index over word numbers, one for each shard of text, and the counts
 summed over the shards. Long phrases are only looked for where all their words, then all their
-pairs of words, are frequent in the whole corpus.
+pairs and triples of words, are frequent in the whole corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from restock.llm.scratch import Scratch
 
 SHARD_WORDS = 1_000_000
-#: Size of the sets of frequent words and pairs, as a power of two. Beyond about 100 million frequent
+#: Size of the sets of frequent words, pairs and triples, as a power of two. Beyond about 100 million frequent
 #: pairs most bits are set: results stay exact, but more phrases are counted.
 FILTER_BITS = 27
 _BREAK = b"."
@@ -91,7 +91,7 @@ def intervals(ids: np.ndarray, least: int, most: int):
 
 
 class _Frequent:
-    """A set of frequent words or pairs, one bit for each hash: it may hold a few more, but never fewer.
+    """A set of frequent words, pairs or triples, one bit for each hash: it may hold a few more, but never fewer.
 
     It has the same 16 MB at any size of the corpus, so that every task can have it.
     """
@@ -109,10 +109,12 @@ class _Frequent:
         return self.bits.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
 
-def _pair_keys(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """40-bit hashes of the pairs of words that start at each place."""
-    pairs = hashes[text] * np.uint64(0x9E3779B97F4A7C15) + hashes[np.roll(text, -1)]
-    return (pairs * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)).astype(np.int64)
+def _keys(hashes: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+    """40-bit hashes of the phrases of so many words that start at each place."""
+    keys = hashes[text]
+    for k in range(1, length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[np.roll(text, -k)]
+    return (keys * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(24)).astype(np.int64)
 
 
 def _frequent_text(ids: np.ndarray, hashes: np.ndarray, words: _Frequent, pairs: _Frequent | None) -> np.ndarray:
@@ -120,7 +122,7 @@ def _frequent_text(ids: np.ndarray, hashes: np.ndarray, words: _Frequent, pairs:
     text = np.where(words.holds((hashes >> np.uint64(32 - FILTER_BITS)).astype(np.int64))[ids], ids, 0)
     joined = (text > 0) & (np.roll(text, -1) > 0)
     if pairs:
-        joined &= pairs.holds(_pair_keys(hashes, text) >> 40 - FILTER_BITS)
+        joined &= pairs.holds(_keys(hashes, text, 2) >> 40 - FILTER_BITS)
     places = np.flatnonzero(joined | np.roll(joined, 1))
     breaks = ~joined[places]
     kept = np.repeat(text[places], 1 + breaks)
@@ -128,8 +130,12 @@ def _frequent_text(ids: np.ndarray, hashes: np.ndarray, words: _Frequent, pairs:
     return np.append(kept, 0)
 
 
-def _counted(least: int, most: int, words: _Frequent | None = None, pairs: _Frequent | None = None, hashed: bool = False):
-    """Phrases of each shard with their counts, for ``mapInArrow``: (lang, phrase, n), or (key, n) of pairs."""
+def _counted(least: int, most: int, words: _Frequent | None = None, pairs: _Frequent | None = None,
+             triples: _Frequent | None = None, hashed: bool = False):
+    """Phrases of each shard with their counts, for ``mapInArrow``: (lang, phrase, n), or (key, n) if hashed.
+
+    With sets of frequent words, pairs and triples, phrases that hold a rare one are left out.
+    """
     def counted(batches):
         for batch in batches:
             for row in range(batch.num_rows):
@@ -139,10 +145,16 @@ def _counted(least: int, most: int, words: _Frequent | None = None, pairs: _Freq
                     start = zlib.crc32(lang.as_py().encode() + b"\n")
                     hashes = np.array([zlib.crc32(w, start) for w in known.cast(pa.binary()).to_pylist()], np.uint64)
                     text = _frequent_text(text, hashes, words, pairs)
+                if triples:
+                    frequent = triples.holds(_keys(hashes, text, 3) >> 40 - FILTER_BITS)
                 for length, at, counts in intervals(text, least, most):
                     if hashed:
-                        yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(hashes, text)[at]), pa.array(counts)], ["key", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, text, length)[at]), pa.array(counts)], ["key", "n"])
                         continue
+                    if triples:
+                        for k in range(length - 2):
+                            inside = frequent[at + k]
+                            at, counts = at[inside], counts[inside]
                     for k in range(0, len(at), 100_000):
                         some = at[k:k + 100_000]
                         phrase = pc.binary_join_element_wise(*(known.take(pa.array(text[some + j])) for j in range(length)), " ")
@@ -158,7 +170,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    shards = scratch.save(texts.mapInArrow(_shards, "lang string, words array<string>, ids binary, size long"))
+    shards = scratch.save(texts.mapInArrow(_shards, "lang string, words array<string>, ids binary, size long"), compression="zstd")
     totals = shards.groupBy("lang").agg(F.sum("size").alias("total"))
 
     def frequent(found: DataFrame, *by: str) -> DataFrame:
@@ -167,9 +179,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, scratch: Scratch
     phrases = "lang string, phrase string, n long"
     words = scratch.save(frequent(shards.mapInArrow(_counted(1, 1), phrases), "lang", "phrase"))
     word_set = _Frequent(words.select(F.shiftright(F.crc32(F.concat("lang", F.lit("\n"), "phrase")), 32 - FILTER_BITS).alias("bit")))
-    pairs = frequent(shards.mapInArrow(_counted(2, 2, word_set, hashed=True), "key long, n long"), "key")
-    pair_set = _Frequent(pairs.select(F.shiftright("key", 40 - FILTER_BITS).alias("bit")))
-    longer = frequent(shards.mapInArrow(_counted(2, longest, word_set, pair_set), phrases), "lang", "phrase")
+    sets = [word_set]
+    for length in range(2, min(longest, 3) + 1):
+        keys = frequent(shards.mapInArrow(_counted(length, length, *sets, hashed=True), "key long, n long"), "key")
+        sets.append(_Frequent(keys.select(F.shiftright("key", 40 - FILTER_BITS).alias("bit"))))
+    longer = frequent(shards.mapInArrow(_counted(2, longest, *sets), phrases), "lang", "phrase")
     return words.union(longer).withColumn("words", F.size(F.split("phrase", " "))).join(totals, "lang")
 
 

@@ -20,10 +20,11 @@ class Scratch:
         self.base = work_dir(spark, job)
         self._made = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, **options: str) -> DataFrame:
+        """Writes a table and returns it as read again. options: those of Parquet files."""
         path = f"{self.base}/{self._made:03d}"
         self._made += 1
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         saved.scratch_path = path
         return saved
