@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from itertools import accumulate, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from restock.llm.scratch import Scratch
 SHARD_WORDS = 600_000
 #: Words aligned at a time: the tokenizers' own results take about a kilobyte each.
 _BATCH = 10_000
+#: A task forgets the words it has aligned once it knows so many.
+_KEPT_WORDS = 250_000
 #: Both tokenizers start a new token at a single space between other characters.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
@@ -76,16 +79,20 @@ class _Aligner:
         texts = [text.encode() for text in spaced]
         starts = np.cumsum([0, *map(len, texts)])
         plain = np.array([text.isascii() for text in texts])
+        pieces = list(chain.from_iterable(p.pieces for p in second))
+        offsets = chain.from_iterable(chain.from_iterable(e.offsets for e in first))
         good, sides = np.ones(len(words), bool), []
-        for own, ids, spans in (
-                (self.first_bytes, [e.ids for e in first], [[end for _, end in e.offsets] for e in first]),
-                (self.second_bytes, [[p.id for p in e.pieces] for e in second], [[p.end + 1 for p in e.pieces] for e in second])):
-            of = np.repeat(np.arange(len(words)), list(map(len, ids)))
-            tokens = [own[i] for i in chain.from_iterable(ids)]
+        for own, counts, ids, spans in (
+                (self.first_bytes, list(map(len, first)), chain.from_iterable(e.ids for e in first), np.fromiter(offsets, np.int64)[1::2]),
+                (self.second_bytes, [len(p.pieces) for p in second], map(attrgetter("id"), pieces),
+                 np.fromiter(map(attrgetter("end"), pieces), np.int64) + 1)):
+            of, ids = np.repeat(np.arange(len(words)), counts), list(ids)
+            tokens = list(map(own.__getitem__, ids))
             if b"".join(tokens) != b"".join(texts):
-                good &= [b"".join(own[i] for i in found) == text for found, text in zip(ids, texts)]
-            ends = token_ends(np.fromiter(chain.from_iterable(spans), np.int64), np.fromiter(map(len, tokens), np.int64), of, starts, plain)
-            sides.append((of, np.fromiter(chain.from_iterable(ids), np.int64), ends))
+                edges = [0, *accumulate(counts)]
+                good &= [b"".join(tokens[i:j]) == text for i, j, text in zip(edges, edges[1:], texts)]
+            ends = token_ends(spans, np.fromiter(map(len, tokens), np.int64), of, starts, plain)
+            sides.append((of, np.array(ids, np.int64), ends))
         (a, a_ends), (b, b_ends) = ((ids[good[of]], ends[good[of]]) for of, ids, ends in sides)
         # Between two neighbouring ends lies one link: the bytes that its two tokens share.
         ends = np.union1d(a_ends, b_ends)
@@ -95,28 +102,47 @@ class _Aligner:
         return sizes, a[i] << 32 | b[j], new
 
 
-class _Shard(dict):
-    """Numbers the words of some documents, which are then aligned once."""
+class _Words(dict):
+    """Numbers words, and aligns each once however many shards it stands in."""
 
-    def __init__(self):
+    def __init__(self, align: _Aligner):
         super().__init__()
-        self.doc_ids, self.docs, self.used = [], [], 0
+        self.align, self.waiting = align, []
+        self.sizes, self.links, self.new = (np.zeros(0, np.int64),) * 3
 
     def __missing__(self, word: str) -> int:
+        self.waiting.append(word)
         self[word] = number = len(self)
         return number
 
+    def aligned(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the aligner says about the words with these numbers."""
+        more = [self.align(self.waiting[k:k + _BATCH]) for k in range(0, len(self.waiting), _BATCH)]
+        self.waiting = []
+        self.sizes, self.links, self.new = map(np.concatenate, zip((self.sizes, self.links, self.new), *more))
+        sizes = self.sizes[used]
+        first = np.cumsum(self.sizes)[used] - sizes
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return sizes, self.links[at], self.new[at]
+
+
+class _Shard:
+    """Some documents as the numbers of their words."""
+
+    def __init__(self, words: _Words):
+        self.words, self.doc_ids, self.docs, self.used = words, [], [], 0
+
     def add(self, doc_id, text: str | None) -> None:
         self.doc_ids.append(doc_id)
-        self.docs.append(np.fromiter(map(self.__getitem__, _WORD_START.split(text)), np.int32) if text else np.empty(0, np.int32))
+        self.docs.append(np.fromiter(map(self.words.__getitem__, _WORD_START.split(text)), np.int32) if text else np.empty(0, np.int32))
         self.used += len(self.docs[-1]) + 1
 
-    def batch(self, name: str, align: _Aligner, schema: pa.Schema) -> pa.RecordBatch:
-        words = list(self)
-        aligned = [align(words[k:k + _BATCH]) for k in range(0, len(words), _BATCH)]
-        sizes, links, new = map(np.concatenate, zip(*aligned)) if aligned else (np.zeros(0, np.int64),) * 3
-        docs = [ids if (sizes[ids] > 0).all() else ids[:0] for ids in self.docs]
-        uses = np.bincount(np.concatenate(docs), minlength=len(self))
+    def batch(self, name: str, schema: pa.Schema) -> pa.RecordBatch:
+        used, own = np.unique(np.concatenate(self.docs), return_inverse=True)
+        sizes, links, new = self.words.aligned(used)
+        docs = np.split(own.astype(np.int32), np.cumsum(list(map(len, self.docs)))[:-1])
+        docs = [ids if (sizes[ids] > 0).all() else ids[:0] for ids in docs]
+        uses = np.bincount(np.concatenate(docs), minlength=len(used))
         pairs, slots = np.unique(links, return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, slots, np.repeat(uses, sizes))
@@ -138,15 +164,16 @@ def _shards(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def shards(batches):
-        align, shard, made = _Aligner(*models.value), _Shard(), 0
+        align, made = _Aligner(*models.value), 0
+        shard = _Shard(_Words(align))
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 shard.add(doc_id.as_py(), text.as_py())
                 if shard.used >= SHARD_WORDS:
-                    yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", align, arrow)
-                    shard, made = _Shard(), made + 1
+                    yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", arrow)
+                    shard, made = _Shard(shard.words if len(shard.words) < _KEPT_WORDS else _Words(align)), made + 1
         if shard.docs:
-            yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", align, arrow)
+            yield shard.batch(f"{TaskContext.get().partitionId()}-{made}", arrow)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(shards, schema)
 
@@ -206,7 +233,7 @@ def linked_ids(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     See ``align_tokens`` for the arguments and for which texts count. best is true for the most
     frequent partners of a second id, ties included.
     """
-    shards = Scratch(docs.sparkSession, "linked-ids").save(_shards(docs, byte_bpe, pieces))
+    shards = Scratch(docs.sparkSession, "linked-ids").save(_shards(docs, byte_bpe, pieces), compression="zstd")
     return _linked(shards).select(F.shiftright("pair", 32).alias("first_id"),
                                   F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second_id"), "n", "best")
 
@@ -229,7 +256,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     Texts that are null or empty, or that a tokenizer does not give back byte for byte, have no
     tokens: zeros, and no groups.
     """
-    shards = Scratch(docs.sparkSession, "token-alignment").save(_shards(docs, byte_bpe, pieces))
+    shards = Scratch(docs.sparkSession, "token-alignment").save(_shards(docs, byte_bpe, pieces), compression="zstd")
     own = shards.select("shard", F.posexplode("pairs").alias("slot", "pair"))
     found = (own.join(_linked(shards), "pair").groupBy("shard")
              .agg(F.collect_list(F.struct("slot", "n", "best")).alias("found")))
