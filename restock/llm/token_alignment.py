@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import accumulate, chain
 from operator import attrgetter
 
@@ -102,6 +103,12 @@ class _Aligner:
         return sizes, a[i] << 32 | b[j], new
 
 
+@lru_cache(maxsize=1)
+def _aligner(first: str, second: bytes) -> _Aligner:
+    """The aligner of a Python worker, which keeps it from one task to the next."""
+    return _Aligner(first, second)
+
+
 class _Words(dict):
     """Numbers words, and aligns each once however many shards it stands in."""
 
@@ -164,7 +171,7 @@ def _shards(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def shards(batches):
-        align, made = _Aligner(*models.value), 0
+        align, made = _aligner(*models.value), 0
         shard = _Shard(_Words(align))
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
