@@ -52,6 +52,18 @@ def test_additive_recovers_trend_and_week():
     assert np.all(lo <= yhat) and np.all(yhat <= hi)
 
 
+def test_additive_fits_of_many_series_equal_single_ones():
+    random = np.random.default_rng(3)
+    series = []
+    for n, gap in ((5, 1), (6, 30), (40, 2), (90, 1), (300, 3), (41, 2)):
+        ds = np.datetime64("2022-01-01") + np.cumsum(random.integers(1, gap + 1, n)).astype("timedelta64[D]")
+        series.append((ds, random.poisson(4, n), ds[-1] + np.arange(1, 8).astype("timedelta64[D]")))
+    for one, fitted in zip(series, forecast.predict_additive(series)):
+        for alone, together in zip(forecast.predict_additive([one])[0], fitted):
+            assert len(together) == len(one[0]) + 7
+            np.testing.assert_allclose(together, alone, rtol=1e-8, atol=1e-8)
+
+
 def test_additive_forecast_table(spark):
     start = dt.date(2024, 1, 1)
     rows = [("p", start + dt.timedelta(days=i), int(10 + (i % 7))) for i in range(60)]
