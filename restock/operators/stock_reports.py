@@ -42,7 +42,9 @@ def unmatched_sales(clean_txns: DataFrame, products: DataFrame) -> DataFrame:
     sold = clean_txns.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("sales").cast("long").alias("units"),
         F.min(F.to_date("date")).alias("first_date"), F.max(F.to_date("date")).alias("last_date"))
-    return (sold.join(known, "product_id", "left_anti").withColumn("plain", plain("product_id"))
+    # An anti join would be moved before the sums, where it sorts the whole log by product.
+    return (sold.join(known.withColumn("__known", F.lit(True)), "product_id", "left")
+            .where("__known is null").drop("__known").withColumn("plain", plain("product_id"))
             .join(likely, "plain", "left").drop("plain"))
 
 

@@ -41,3 +41,18 @@ def test_parquet_scan_reads_only_needed_columns(spark, tables):
     text = plan(queries.daily_sales(spark, tables["sf0.001"]))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.startswith("struct<date:string,product_id:string,sales:double>")
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_log_is_summed_before_it_meets_the_catalogue(spark, tables):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = optimized(queries.unmatched_sales(spark, tables["sf0.001"]))
+    finally:
+        spark.conf.set(key, before)
+    assert "LeftAnti" not in text
