@@ -49,25 +49,22 @@ def service_level_stock(daily: DataFrame, products: DataFrame, as_of: dt.date, p
     terms = products.groupBy("product_id").agg(
         F.greatest(F.max("lead_time"), F.lit(1)).cast("long").alias("lead_time"), F.max("reorder_level").alias("reorder_level"))
     end = F.lit(as_of)
-    history = daily.where(F.col("date") < end)
-    first = history.groupBy("product_id").agg(F.min("date").alias("first"))
-    terms = (terms.join(first, "product_id").withColumn("n_cases", F.datediff(end, "first") - F.col("lead_time") + 1)
-             .where("n_cases > 0").withColumn("first_case", F.expr("date_add(first, cast(lead_time - 1 as int))")))
+    first = F.min("date").over(Window.partitionBy("product_id").orderBy("date"))
+    history = (daily.where(F.col("date") < end).withColumn("first", first).join(terms, "product_id")
+               .withColumn("n_cases", (F.datediff(end, "first") - F.col("lead_time") + 1).cast("long")).where("n_cases > 0"))
     # A case is named by its last day. Units come in on the day of sale and go out a lead time later.
     changes = F.array(F.struct(F.col("date").alias("day"), F.col("sales").alias("units")),
                       F.struct(F.expr("date_add(date, cast(lead_time as int))").alias("day"), (-F.col("sales")).alias("units")))
-    steps = (history.join(terms.select("product_id", "lead_time", "first_case"), "product_id")
-             .select("product_id", "first_case", F.explode(changes).alias("change"))
-             .groupBy("product_id", "first_case", "change.day").agg(F.sum("change.units").alias("units")))
+    facts = ["product_id", "lead_time", "n_cases", "reorder_level"]
+    steps = history.select(*facts, F.expr("date_add(first, cast(lead_time - 1 as int))").alias("first_case"),
+                           F.inline(changes))
+    # Both sums take in all rows of the same day or demand. Of the changes of one day only the last lasts.
     by_day = Window.partitionBy("product_id").orderBy("day")
     lasting = F.datediff(F.least(F.coalesce(F.lead("day").over(by_day), end), end), F.greatest("day", "first_case"))
-    demand = (steps.select("product_id", F.sum("units").over(by_day).alias("demand"), lasting.alias("cases"))
-              .where("cases > 0").groupBy("product_id", "demand").agg(F.sum("cases").alias("cases")))
-    by_demand = Window.partitionBy("product_id").orderBy("demand")
-    met = demand.select("product_id", "demand", F.sum("cases").over(by_demand).alias("met"))
-    return (met.join(terms, "product_id").where(F.col("met") * 100 >= F.col("n_cases") * percent)
-            .groupBy("product_id", "lead_time", F.col("n_cases").cast("long").alias("n_cases"), "reorder_level")
-            .agg(F.min("demand").cast("long").alias("service_level_stock"))
+    demand = steps.select(*facts, F.sum("units").over(by_day).alias("demand"), lasting.alias("cases")).where("cases > 0")
+    met = F.sum("cases").over(Window.partitionBy("product_id").orderBy("demand"))
+    return (demand.withColumn("met", met).where(F.col("met") * 100 >= F.col("n_cases") * percent)
+            .groupBy(*facts).agg(F.min("demand").cast("long").alias("service_level_stock"))
             .select("product_id", "lead_time", "n_cases", "service_level_stock", "reorder_level"))
 
 

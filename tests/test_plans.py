@@ -56,3 +56,7 @@ def test_log_is_summed_before_it_meets_the_catalogue(spark, tables):
     finally:
         spark.conf.set(key, before)
     assert "LeftAnti" not in text
+
+
+def test_service_level_joins_the_daily_rows_once(spark, tables):
+    assert optimized(queries.service_level_stock(spark, tables["sf0.001"])).count("Join ") == 1
