@@ -31,16 +31,25 @@ def sales_cube(clean_txns: DataFrame, sale_locations: DataFrame, products: DataF
 
     by_location, by_category and by_month tell which columns a row splits by. Sales without a
     location, and products without a category, form a group of their own under NULL. The log is
-    summed per product and month first, so the levels are built from far fewer rows.
+    summed per product and month first, so the levels are built from far fewer rows. Each product is
+    in one category, so the products of a level without categories are the sum over its categories.
     """
     categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
     monthly = (clean_txns.join(sale_locations.select("txn_id", "location_id"), "txn_id", "left")
                .groupBy("location_id", "product_id", F.trunc(F.to_date("date"), "MM").alias("month"))
-               .agg(F.sum("sales").alias("units")).join(categories, "product_id", "left"))
-    levels = ("location", "location_id"), ("category", "category"), ("month", "month")
-    return (monthly.cube(*(c for _, c in levels))
-            .agg(*((F.grouping(c) == 0).alias(f"by_{name}") for name, c in levels),
-                 F.sum("units").cast("long").alias("units"), F.count_distinct("product_id").alias("n_products")))
+               .agg(F.sum("sales").alias("units")))
+    product, place, month = map(F.col, ("product_id", "location_id", "month"))
+    sold = (monthly.groupingSets([[product, place, month], [product, place], [product, month], [product]], product, place, month)
+            .agg((F.grouping("location_id") == 0).alias("by_location"), (F.grouping("month") == 0).alias("by_month"),
+                 F.sum("units").alias("units")))
+    level = [F.col(c) for c in ("location_id", "month", "by_location", "by_month")]
+    category = F.col("category")
+    by_category = (sold.join(categories, "product_id", "left").groupBy(*level, category)
+                   .agg(F.sum("units").alias("units"), F.count("product_id").alias("n_products")))
+    return (by_category.groupingSets([[*level, category], level], *level, category)
+            .agg((F.grouping("category") == 0).alias("by_category"), F.sum("units").cast("long").alias("units"),
+                 F.sum("n_products").alias("n_products"))
+            .select("location_id", "category", "month", "by_location", "by_category", "by_month", "units", "n_products"))
 
 
 def suspected_stockouts(daily: DataFrame, as_of: dt.date, usual_days: int = USUAL_DAYS) -> DataFrame:

@@ -60,3 +60,7 @@ def test_log_is_summed_before_it_meets_the_catalogue(spark, tables):
 
 def test_service_level_joins_the_daily_rows_once(spark, tables):
     assert optimized(queries.service_level_stock(spark, tables["sf0.001"])).count("Join ") == 1
+
+
+def test_sales_cube_keeps_no_product_ids_beyond_its_first_level(spark, tables):
+    assert "distinct" not in optimized(queries.sales_cube(spark, tables["sf0.001"]))
