@@ -40,6 +40,14 @@ def test_batched_equals_one_by_one():
     assert batch == pytest.approx(single, rel=1e-9)
 
 
+def test_smoothing_windows_serve_all_passes_with_the_same_weights(monkeypatch):
+    built, windows = [], seasonality._windows
+    monkeypatch.setattr(seasonality, "_windows", lambda n, *rest: built.append(n) or windows(n, *rest))
+    seasonality.stl(np.random.default_rng(5).poisson(6, 70), outer=15)
+    # Cycles and trend for each of 16 weights, and the low pass, which has none.
+    assert len(built) == 2 * 16 + 1
+
+
 def test_additive_recovers_trend_and_week():
     days = np.arange(np.datetime64("2023-01-01"), np.datetime64("2023-07-01"))
     t = np.arange(len(days))
@@ -93,6 +101,21 @@ def test_accuracy_of_held_out_days(spark):
     assert too_short.isEmpty()
 
 
+def test_products_fitted_together_keep_their_own_days(spark):
+    start = dt.date(2024, 1, 1)
+    last = {f"p{k}": start + dt.timedelta(days=3 * (9 + k % 5)) for k in range(300)}
+    rows = [(p, day, k % 7 + 1) for k, (p, end) in enumerate(last.items())
+            for day in (start + dt.timedelta(days=3 * i) for i in range(40)) if day <= end]
+    daily = spark.createDataFrame(rows, "product_id string, date date, sales long")
+    out = forecast.forecast_additive(daily, horizon=4).toPandas()
+    assert len(out) == len(rows) + 4 * len(last)
+    assert all(r.ds == last[r.product_id] + dt.timedelta(days=int(r.step)) for r in out[out.is_future].itertuples())
+    assert out[~out.is_future].step.isna().all()
+    held = forecast.held_out_forecasts(daily, days=7).toPandas()
+    assert set(held.product_id) == set(last) and (held.naive == held.sales).all()
+    assert (held.additive - held.sales).abs().max() < 0.5
+
+
 def test_held_out_sales_change_no_forecast(spark):
     earlier = [(day, 3 + day % 4) for day in range(36)]
     forecasts = [forecast.held_out_forecasts(_daily(spark, [*earlier, (60, n), (65, 5 * n)]))
