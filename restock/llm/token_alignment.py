@@ -7,6 +7,7 @@ of ids tells which tokens stand for each other, for moving embeddings or scores
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -25,6 +26,8 @@ from restock.llm.scratch import Scratch
 SHARD_WORDS = 600_000
 #: Words aligned at a time: the tokenizers' own results take about a kilobyte each.
 _BATCH = 10_000
+#: Words that the tokenizers get as one text.
+_ROW = 100
 #: A task forgets the words it has aligned once it knows so many.
 _KEPT_WORDS = 250_000
 #: Both tokenizers start a new token at a single space between other characters.
@@ -65,29 +68,37 @@ class _Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = SentencePieceProcessor(model_proto=second)
         self.first_bytes = _byte_level(json.loads(first)["model"]["vocab"])
         self.second_bytes = {i: _piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.vocab_size())}
 
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, words: list[str], row: int = _ROW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Links of each word: their numbers (none if a tokenizer changes the word), the linked ids as
-        one number each, and whether either token is the first link's, as two bits."""
-        spaced = [" " + word for word in words]
+        one number each, and whether either token is the first link's, as two bits.
+
+        The tokenizers get rows of so many words, since each call of theirs costs more than a word. A word
+        with white space at an edge would change the tokens beside it, and has a row of its own.
+        """
+        alone = np.array([word[:1].isspace() or word[-1:].isspace() or not word for word in words])
+        first_words = np.flatnonzero((np.arange(len(words)) % row == 0) | alone | np.append(False, alone[:-1]))
+        rows = [" ".join(words[i:j]) for i, j in zip(first_words, [*first_words[1:], len(words)])]
+        spaced = [" " + text for text in rows]
         first = self.first.encode_batch(spaced, add_special_tokens=False)
-        second = self.second.encode(words, return_type="proto", num_threads=1)  # adds the space itself
+        second = self.second.encode(rows, return_type="proto", num_threads=1)  # adds the space itself
         texts = [text.encode() for text in spaced]
         starts = np.cumsum([0, *map(len, texts)])
         plain = np.array([text.isascii() for text in texts])
         pieces = list(chain.from_iterable(p.pieces for p in second))
         offsets = chain.from_iterable(chain.from_iterable(e.offsets for e in first))
-        good, sides = np.ones(len(words), bool), []
+        good, sides = np.ones(len(rows), bool), []
         for own, counts, ids, spans in (
                 (self.first_bytes, list(map(len, first)), chain.from_iterable(e.ids for e in first), np.fromiter(offsets, np.int64)[1::2]),
                 (self.second_bytes, [len(p.pieces) for p in second], map(attrgetter("id"), pieces),
                  np.fromiter(map(attrgetter("end"), pieces), np.int64) + 1)):
-            of, ids = np.repeat(np.arange(len(words)), counts), list(ids)
+            of, ids = np.repeat(np.arange(len(rows)), counts), list(ids)
             tokens = list(map(own.__getitem__, ids))
             if b"".join(tokens) != b"".join(texts):
                 edges = [0, *accumulate(counts)]
@@ -99,8 +110,16 @@ class _Aligner:
         ends = np.union1d(a_ends, b_ends)
         i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         new = 2 * np.append(True, i[1:] != i[:-1])[:len(i)] + np.append(True, j[1:] != j[:-1])[:len(j)]
-        sizes = np.bincount(np.searchsorted(starts, ends) - 1, minlength=len(words))
-        return sizes, a[i] << 32 | b[j], new
+        word_starts = np.cumsum([0, *(1 + len(word.encode()) for word in words)])
+        of, links = np.searchsorted(word_starts, ends) - 1, a[i] << 32 | b[j]
+        # One changed word spoils its row: the others are aligned again, each alone.
+        again = np.flatnonzero(np.repeat(~good, np.diff([*first_words, len(words)])))
+        if row > 1 and len(again):
+            sizes, more_links, more_new = self([words[k] for k in again], 1)
+            of = np.append(of, np.repeat(again, sizes))
+            order = np.argsort(of, kind="stable")
+            of, links, new = of[order], np.append(links, more_links)[order], np.append(new, more_new)[order]
+        return np.bincount(of, minlength=len(words)), links, new
 
 
 @lru_cache(maxsize=1)
@@ -185,6 +204,11 @@ def _shards(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(shards, schema)
 
 
+def _saved_shards(docs: DataFrame, byte_bpe: str, pieces: str, job: str) -> DataFrame:
+    """The shards as a table. A shard takes megabytes, and files are written and read many rows at a time, so each has few."""
+    return Scratch(docs.sparkSession, job).save(_shards(docs, byte_bpe, pieces), compression="zstd", maxRecordsPerFile="4")
+
+
 def _joined(strings: pa.Array, sizes: np.ndarray, by: str) -> pa.Array:
     """Joins so many of the strings at a time."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), strings), by)
@@ -240,7 +264,7 @@ def linked_ids(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     See ``align_tokens`` for the arguments and for which texts count. best is true for the most
     frequent partners of a second id, ties included.
     """
-    shards = Scratch(docs.sparkSession, "linked-ids").save(_shards(docs, byte_bpe, pieces), compression="zstd")
+    shards = _saved_shards(docs, byte_bpe, pieces, "linked-ids")
     return _linked(shards).select(F.shiftright("pair", 32).alias("first_id"),
                                   F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second_id"), "n", "best")
 
@@ -263,10 +287,12 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     Texts that are null or empty, or that a tokenizer does not give back byte for byte, have no
     tokens: zeros, and no groups.
     """
-    shards = Scratch(docs.sparkSession, "token-alignment").save(_shards(docs, byte_bpe, pieces), compression="zstd")
+    shards = _saved_shards(docs, byte_bpe, pieces, "token-alignment")
+    # Python gets a partition's shards together: about two, however large the corpus.
+    parts = shards.count() // 2 + 1
     own = shards.select("shard", F.posexplode("pairs").alias("slot", "pair"))
-    found = (own.join(_linked(shards), "pair").groupBy("shard")
+    found = (own.join(_linked(shards), "pair").repartition(parts, "shard").groupBy("shard")
              .agg(F.collect_list(F.struct("slot", "n", "best")).alias("found")))
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in (
         "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), T.StructField("groups", T.StringType())])
-    return shards.drop("counts").join(found, "shard", "left").mapInArrow(_documents(schema), schema)
+    return shards.drop("counts").repartition(parts, "shard").join(found, "shard", "left").mapInArrow(_documents(schema), schema)

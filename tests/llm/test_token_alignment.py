@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
@@ -97,6 +98,24 @@ def test_pairs_of_ids(spark):
     assert token_alignment.align_tokens(docs.limit(0), BYTE_BPE, PIECES).count() == 0
 
 
+def test_tasks_hold_few_shards_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "SHARD_WORDS", 5)
+    docs = spark.createDataFrame([(k, "a b c d e f") for k in range(60)], "doc_id long, text string").coalesce(1)
+    aligned = token_alignment.align_tokens(docs, BYTE_BPE, PIECES)
+    files = [f for f in aligned.inputFiles() if f.endswith(".parquet")]
+    assert len(set(files)) == 15
+    assert aligned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 10
+    assert {r.count_sum for r in aligned.collect()} == {360}
+
+
+def test_words_in_rows_as_alone():
+    with open(BYTE_BPE, encoding="utf-8") as first, open(PIECES, "rb") as second:
+        align = token_alignment._Aligner(first.read(), second.read())
+    words = [word for text in TEXTS[2:] for word in token_alignment._WORD_START.split(text)][:300]
+    for together, alone in zip(align(words), align(words, 1)):
+        assert together.tolist() == alone.tolist()
+
+
 def test_tokens_that_share_a_character_end_at_their_own_bytes():
     # The words "ab" and a character of three bytes with "a" after it, in tokens of 1, 1 and 1, 2, 1 bytes.
     ends = token_alignment.token_ends(np.array([1, 2, 1, 1, 2]), np.array([1, 1, 1, 2, 1]), np.array([0, 0, 1, 1, 1]),
