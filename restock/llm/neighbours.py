@@ -1,56 +1,42 @@
-"""Approximate nearest neighbours by largest inner product: NN-descent graph, greedy search."""
+"""Approximate nearest neighbours by largest inner product: NN-descent graphs, greedy search.
+
+Building one graph over all vectors would shuffle them many times over. They are dealt once to cells
+of near vectors instead. A task builds the graph of a cell, and searches it for the queries that may
+have neighbours there.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.scratch import Scratch
-from restock.llm.vectorised import vectorised
 
 #: Neighbours kept per vector, and links from others followed beside them.
 DEGREE = 20
 REVERSE = 12
+#: Vectors compared with each other to start a graph, and how often.
 LEAF = 256
 FORESTS = 2
-#: The graph is done once a round changes less than this share of all neighbours.
+#: A graph is done once a round changes less than this share of its neighbours.
 FEW_CHANGES = 0.02
 #: Rounds after which it is used as it is; a wider search makes up for what it lacks.
 MOST_ROUNDS = 20
-#: Vectors a search starts from (half of them the longest), best ones it keeps per query (more than
-#: are asked for), and those it follows at a time. The last two double until the search finds
-#: RECALL of the true answers to SAMPLE queries.
-ENTRIES = 512
-BEAM = 200
-FOLLOWED = 40
-RECALL = 0.95
-SAMPLE = 100
-#: Queries that search together.
+#: Usual vectors of a cell. Small tables have smaller cells, down to the second number, for up to so many tasks.
+CELL, SMALL_CELL, TASKS = 32_768, 4_096, 16
+#: Vectors to which the cells are fitted, at least, and per cell.
+FITTED, FITTED_PER_CELL = 4_096, 64
+#: Nodes a search starts from (half of them the longest), and queries that search together.
+ENTRIES = 64
 BLOCK = 64
-
-_NEAR = "array<struct<id:long,near:float>>"
-
-
-def _matrix(packed) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), np.float16).reshape(len(packed), -1).astype(np.float32)
-
-
-def _best(ids: np.ndarray, near: np.ndarray, most: int) -> list[dict]:
-    """The nearest of some candidates, each once."""
-    ids, first = np.unique(ids, return_index=True)
-    near = near[first]
-    order = np.lexsort((ids, -near))[:most]
-    return [{"id": i, "near": s} for i, s in zip(ids[order].tolist(), near[order].tolist())]
-
-
-def _few(rows: DataFrame, key: str, most: int, *order) -> DataFrame:
-    """At most so many rows per key. A key with very many is cut in 64 parts first."""
-    part = Window.partitionBy(key, F.pmod(F.xxhash64(*rows.columns), F.lit(64))).orderBy(*order)
-    whole = Window.partitionBy(key).orderBy(*order)
-    return (rows.withColumn("__nth", F.row_number().over(part)).where(F.col("__nth") <= most)
-            .withColumn("__nth", F.row_number().over(whole)).where(F.col("__nth") <= most).drop("__nth"))
+#: Both the cells that a query visits and the search in each are widened until they hold this share
+#: of the true answers to so many queries.
+RECALL = 0.98
+SAMPLE = 100
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -62,295 +48,257 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (usual.n if usual else 0))
 
 
-class _Packer:
-    """Vectors as bytes for the graph, in which the nearest by distance have the largest products.
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_list())
 
-    One more component makes all vectors as long as the longest; a query has none there. Ordinary
-    vectors would then differ little beside a few very long ones, so all are centred and scaled.
-    """
 
-    def __init__(self, vectors: DataFrame):
-        squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-        self.longest = vectors.agg(F.max(F.sqrt(squares))).first()[0] or 1.0
-        rest = F.sqrt(F.greatest(1 - squares / self.longest**2, F.lit(0.0)))
-        means = (vectors.select(F.posexplode(F.concat(F.transform("embedding", lambda x: x / self.longest), F.array(rest))))
-                 .groupBy("pos").agg(F.avg("col")).collect())
-        self.mean = np.array([m for _, m in sorted(map(tuple, means))])
-        self.spread = max(1e-6, 1 - np.square(self.mean).sum()) ** 0.5
-
-    def nodes(self):
-        longest, mean, spread = self.longest, self.mean, self.spread
-
-        def pack(x: np.ndarray) -> np.ndarray:
-            x = x / longest
-            rest = np.sqrt(np.maximum(0, 1 - np.square(x).sum(axis=1, keepdims=True)))
-            return np.clip((np.hstack([x, rest]) - mean) / spread, -6e4, 6e4)
-
-        return self._packed(pack)
-
-    def queries(self):
-        return self._packed(lambda x: np.pad(x / np.sqrt(np.square(x).sum(axis=1, keepdims=True)), ((0, 0), (0, 1))))
-
-    @staticmethod
-    def _packed(pack):
-        @F.pandas_udf("binary")
-        def packed(vectors: pd.Series) -> pd.Series:
-            if not len(vectors):
-                return pd.Series([], dtype=object)
-            rows = pack(np.stack(vectors.to_list()).astype(np.float64)).astype(np.float16)
-            return pd.Series([row.tobytes() for row in rows], dtype=object)
-
-        return packed("embedding")
-
-
-@vectorised(f"array<struct<id:long,found:{_NEAR}>>")
-def _local_join(members: pd.Series) -> pd.Series:
-    """For each member of a group, the others nearer to it than the worst neighbour it has."""
-    out = []
-    for group in members:
-        ids = np.array([m["id"] for m in group])
-        x = _matrix([m["v"] for m in group])
-        worst = np.array([m["worst"] for m in group], np.float32)
-        squares = np.square(x).sum(axis=1)
-        near = 2 * x @ x.T - squares - squares[:, None]
-        np.fill_diagonal(near, -np.inf)
-        most = min(DEGREE, len(ids) - 1)
-        top = np.argpartition(-near, most - 1, axis=1)[:, :most] if most else np.zeros((len(ids), 0), int)
-        rows = []
-        for k, best in enumerate(top):
-            better = best[near[k, best] > worst[k]]
-            if len(better):
-                rows.append({"id": int(ids[k]), "found": [
-                    {"id": i, "near": s} for i, s in zip(ids[better].tolist(), near[k, better].tolist())]})
-        out.append(rows)
-    return pd.Series(out, dtype=object)
-
-
-@vectorised(_NEAR)
-def _merged(lists: pd.Series) -> pd.Series:
-    out = []
-    for found in lists:
-        ids, near = zip(*((n["id"], n["near"]) for n in found)) if len(found) else ((), ())
-        out.append(_best(np.array(ids, np.int64), np.array(near, np.float32), DEGREE))
-    return pd.Series(out, dtype=object)
-
-
-def _joined(groups: DataFrame) -> DataFrame:
-    """Finds of all groups: (id, found). groups has the rows (group, id, v, worst)."""
-    return (groups.groupBy("group").agg(F.collect_list(F.struct("id", "v", "worst")).alias("members"))
-            .select(F.explode(_local_join("members")).alias("x")).select("x.id", "x.found"))
-
-
-def _kept_nearest(finds: DataFrame) -> DataFrame:
-    return (finds.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("all"))
-            .select("id", _merged("all").alias("near")))
-
-
-def _leaves(nodes: DataFrame, count: int, width: int, forests: int, leaf: int) -> DataFrame:
-    """Groups of about ``leaf`` near vectors, by their sides of random planes, once per forest.
-
-    One more forest has random groups, so that a vector far from all others gets neighbours too.
-    """
-    bits = max(0, int(np.ceil(np.log2(max(1, count) / leaf))))
-    planes = np.random.default_rng(7).normal(size=(forests, width, bits))
+def _level(x: np.ndarray, longest: float) -> np.ndarray:
+    """One more component makes all vectors as long as the longest: the nearest then have the largest products."""
+    x = x.astype(np.float64) / longest
+    return np.hstack([x, np.sqrt(np.maximum(0, 1 - np.square(x).sum(axis=1, keepdims=True)))])
 
-    @F.pandas_udf("array<long>")
-    def sides(packed: pd.Series) -> pd.Series:
-        x = _matrix(packed) if len(packed) else np.zeros((0, width), np.float32)
-        codes = np.stack([*((x @ p > 0) @ (1 << np.arange(bits)) for p in planes), np.zeros(len(x))], axis=1)
-        return pd.Series(list(codes.astype(np.int64)), dtype=object)
 
-    leaves = nodes.select("id", "v", F.posexplode(sides("v")).alias("forest", "leaf"))
-    # Uneven leaves are dealt out again to parts of the usual size.
-    sizes = leaves.groupBy("forest", "leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * leaf)).alias("parts"))
-    return leaves.join(sizes, ["forest", "leaf"]).select(
-        F.struct("forest", "leaf", F.pmod(F.xxhash64("id", "forest"), "parts")).alias("group"),
-        "id", "v", F.lit(float("-inf")).cast("float").alias("worst"))
+class _Cells:
+    """Centres of near vectors, fitted to a sample by k-means. Cells that turn out too large are cut in parts."""
 
+    def __init__(self, sample: np.ndarray, count: int, longest: float):
+        self.longest = longest
+        x = _level(sample, longest)
+        self.centres = x[:count]
+        for _ in range(10):
+            cell = self.of(sample)
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, cell, x)
+            sizes = np.bincount(cell, minlength=len(sums))[:, None]
+            self.centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), self.centres)
+        self.parts = np.ones(len(self.centres), np.int64)
 
-def neighbour_graph(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """NN-descent (Dong et al., 2011): (id, near), the nearest found for every node; none for a single one.
+    def of(self, x: np.ndarray) -> np.ndarray:
+        return np.argmax(2 * _level(x, self.longest) @ self.centres.T - np.square(self.centres).sum(axis=1), axis=1)
 
-    nodes: id and the packed vector v. In each round the neighbours of a node, with some of those
-    that have it as a neighbour, are compared with each other: neighbours of neighbours are often
-    neighbours. Only finds better than a node's present neighbours are passed on.
-    """
-    count = nodes.count()
-    width = len(nodes.first().v) // 2 if count else 1
-    none = nodes.select("id", F.array().cast(_NEAR).alias("found"))
-    graph = scratch.save(_kept_nearest(_joined(_leaves(nodes, count, width, FORESTS, LEAF)).union(none)))
-    for _ in range(MOST_ROUNDS if count > 1 else 0):
-        links = graph.select("id", F.explode("near").alias("n")).select(
-            "id", F.col("n.id").alias("other"), F.col("n.near").alias("near"))
-        back = _few(links, "other", REVERSE, F.desc("near"), "id").select(
-            F.col("other").alias("group"), F.col("id").alias("id"))
-        groups = links.select(F.col("id").alias("group"), F.col("other").alias("id")).union(back).distinct()
-        worst = graph.select("id", F.when(F.size("near") < DEGREE, F.lit(float("-inf"))).otherwise(
-            F.get("near", F.lit(DEGREE - 1))["near"]).cast("float").alias("worst"))
-        found = _joined(groups.join(nodes.join(worst, "id"), "id"))
-        better = scratch.save(_kept_nearest(found.union(graph.select("id", F.col("near").alias("found")))))
-        changed = F.size(F.array_except("now.id", "near.id"))
-        changes = (better.select("id", F.col("near").alias("now")).join(graph, "id").agg(F.sum(changed)).first()[0]) or 0
-        scratch.drop(graph)
-        graph = better
-        if changes <= FEW_CHANGES * DEGREE * count:
-            break
-    return graph
+    def order(self, queries: np.ndarray) -> np.ndarray:
+        """The cells from the most to the least promising one, for each query."""
+        return np.argsort(-(queries.astype(np.float64) @ self.centres[:, :-1].T), axis=1, kind="stable")
 
+    def parts_of(self, cells: np.ndarray) -> np.ndarray:
+        """The numbers of all parts of some cells."""
+        ends = np.cumsum(self.parts)
+        return np.concatenate([np.arange(ends[c] - self.parts[c], ends[c]) for c in cells])
 
-def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, longest: list[int], width: int,
-            scratch: Scratch) -> DataFrame:
-    """Greedy search: (query, id), for each query the best nodes that lead on from the entries.
 
-    Queries near each other search together. What one reaches is scored for all of its block, so
-    each step follows the best nodes not yet followed of every query, and fetches them once.
-    longest: nodes to start from, beside random ones. width: 1, or more for a wider search.
+def _nearest_of(ids: np.ndarray, near: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest of each row's candidates, each once."""
+    order = np.argsort(ids, axis=1, kind="stable")
+    ids, near = np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
+    near[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
+    top = np.argpartition(-near, most - 1, axis=1)[:, :most]
+    return np.take_along_axis(ids, top, 1), np.take_along_axis(near, top, 1)
+
+
+def _around(links: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The neighbours of each node, and the nearest of the nodes that have it as theirs (or itself, for want of more)."""
+    n, degree = links.shape
+    of, other = np.repeat(np.arange(n), degree), links.ravel()
+    order = np.lexsort((-near.ravel(), other))
+    of, other = of[order], other[order]
+    nth = np.arange(len(other)) - np.searchsorted(other, other)
+    back = np.repeat(np.arange(n)[:, None], REVERSE, axis=1)
+    back[other[nth < REVERSE], nth[nth < REVERSE]] = of[nth < REVERSE]
+    return np.hstack([links, back])
+
+
+def neighbour_graph(x: np.ndarray) -> np.ndarray:
+    """NN-descent (Dong et al., 2011): for each row of x, the numbers of near rows to go on to.
+
+    Groups of rows on the same sides of random planes give each row its first neighbours. Each round
+    then compares it with its neighbours' neighbours, which are often neighbours too.
     """
-    most, followed = width * BEAM, width * FOLLOWED
-    entries = (nodes.orderBy(~F.col("id").isin(longest), F.xxhash64("id"), "id").limit(ENTRIES).collect())
-    if not entries:
-        return queries.selectExpr("id query", "id").limit(0)
-    entry_ids = np.array([e.id for e in entries], np.int64)
-    entry_x = _matrix([bytes(e.v) for e in entries])
-    size = entry_x.shape[1]
-
-    def ahead(beam, near, done):
-        """The best open nodes of each query, each once."""
-        near = np.where(np.isin(beam, done), -np.inf, near)
-        top = np.argsort(-near, axis=1)[:, :followed]
-        return np.unique(np.take_along_axis(beam, top, 1)[np.take_along_axis(near, top, 1) > -np.inf])
-
-    def packed(frame):
-        return pd.DataFrame([{k: v.tobytes() if k in ("seen", "done", "beam", "near") else v for k, v in row.items()}
-                             for row in frame], columns=["seen", "done", "beam", "near", "follow"])
-
-    state_type = "seen binary, done binary, beam binary, near binary, follow array<long>"
-
-    def best(beam, near):
-        top = np.argsort(-near, axis=1, kind="stable")[:, :most]
-        return np.take_along_axis(beam, top, 1), np.take_along_axis(near, top, 1)
-
-    @F.pandas_udf(state_type)
-    def start(blocks: pd.Series) -> pd.DataFrame:
-        out, none = [], np.array([], np.int64)
-        for block in blocks:
-            near = _matrix([q["v"] for q in block])[:, :-1] @ entry_x[:, :-1].T
-            beam, near = best(np.tile(entry_ids, (len(block), 1)), near)
-            out.append({"seen": entry_ids, "done": none, "beam": beam, "near": near, "follow": ahead(beam, near, none)})
-        return packed(out)
-
-    @F.pandas_udf(state_type)
-    def step(blocks: pd.Series, state: pd.DataFrame, reached: pd.Series) -> pd.DataFrame:
-        out = []
-        for block, old, lists in zip(blocks, state.itertuples(index=False), reached):
-            seen, done, beam = (np.frombuffer(x, np.int64) for x in (old.seen, old.done, old.beam))
-            lists = [] if lists is None else lists  # single nodes lead nowhere
-            ids, first = np.unique(np.concatenate([seen[:0], *(r["ids"] for r in lists)]), return_index=True)
-            x = np.frombuffer(b"".join(r["vs"] for r in lists), np.float16).reshape(-1, size)[first]
-            new = ~np.isin(ids, seen)
-            ids, x = ids[new], x[new].astype(np.float32)
-            near = _matrix([q["v"] for q in block])[:, :-1] @ x[:, :-1].T
-            done = np.concatenate([done, old.follow])
-            beam, near = best(np.hstack([beam.reshape(len(block), -1), np.tile(ids, (len(block), 1))]),
-                              np.hstack([np.frombuffer(old.near, np.float32).reshape(len(block), -1), near]))
-            out.append({"seen": np.concatenate([seen, ids]), "done": done, "beam": beam, "near": near,
-                        "follow": ahead(beam, near, done)})
-        return packed(out)
-
-    @F.pandas_udf("array<struct<query:long,id:long>>")
-    def answers(blocks: pd.Series, beams: pd.Series) -> pd.Series:
-        return pd.Series([[{"query": q["id"], "id": i} for q, ids in zip(
-            block, np.frombuffer(beam, np.int64).reshape(len(block), -1).tolist()) for i in ids]
-            for block, beam in zip(blocks, beams)], dtype=object)
-
-    around = scratch.save(
-        graph.select("id", F.explode("near.id").alias("other"))
-        .join(nodes.select(F.col("id").alias("other"), "v"), "other")
-        .groupBy("id").agg(F.collect_list(F.struct("other", "v")).alias("n"))
-        .select("id", F.struct(F.col("n.other").alias("ids"), F.aggregate(
-            "n.v", F.lit(b""), lambda so_far, v: F.concat(so_far, v)).alias("vs")).alias("reached")))
-    state = scratch.save(_leaves(queries, queries.count(), size, 1, BLOCK).where("group.forest = 0").groupBy("group")
-                         .agg(F.collect_list(F.struct("id", "v")).alias("block"))
-                         .withColumn("state", start("block")))
-    while True:
-        reached = (state.select("group", F.explode("state.follow").alias("id")).join(around, "id")
-                   .groupBy("group").agg(F.collect_list("reached").alias("reached")))
-        after = scratch.save(state.where(F.size("state.follow") > 0).join(reached, "group", "left").select("group", "block", step(
-            "block", "state", "reached").alias("state")).union(
-            state.where(F.size("state.follow") == 0)))
-        scratch.drop(state)
-        state = after
-        if state.where(F.size("state.follow") > 0).isEmpty():
-            return state.select(F.explode(answers("block", "state.beam")).alias("a")).select("a.query", "a.id")
-
-
-@vectorised("double")
-def _product(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([float(np.dot(x.astype(np.float64), y.astype(np.float64))) for x, y in zip(a, b)], dtype=float)
+    n, draw = len(x), np.random.default_rng(7)
+    degree = min(DEGREE, n - 1)
+    if not degree:
+        return np.zeros((n, 1), np.int64)
+    squares = np.square(x).sum(axis=1)
+    links, near = np.zeros((n, 0), np.int64), np.zeros((n, 0), np.float32)
+    for _ in range(FORESTS):
+        sides = (x - x.mean(axis=0)) @ draw.normal(size=(x.shape[1], 16)).astype(np.float32) > 0
+        found, found_near = np.zeros((n, degree), np.int64), np.zeros((n, degree), np.float32)
+        for leaf in np.array_split(np.lexsort(sides.T), max(1, n // LEAF)):
+            each = 2 * x[leaf] @ x[leaf].T - squares[leaf]
+            np.fill_diagonal(each, -np.inf)
+            top = np.argpartition(-each, degree - 1, axis=1)[:, :degree]
+            found[leaf], found_near[leaf] = leaf[top], np.take_along_axis(each, top, 1)
+        links, near = _nearest_of(np.hstack([links, found]), np.hstack([near, found_near]), degree)
+    for _ in range(MOST_ROUNDS):
+        around, changes = _around(links, near), 0
+        for start in range(0, n, BLOCK):
+            rows = np.arange(start, min(n, start + BLOCK))
+            ids = np.sort(around[around[rows]].reshape(len(rows), -1), axis=1)
+            each = 2 * (x[ids] @ x[rows][:, :, None])[:, :, 0] - squares[ids]
+            each[ids == rows[:, None]] = -np.inf
+            ids, each = _nearest_of(np.hstack([links[rows], ids]), np.hstack([near[rows], each]), degree)
+            changes += (each > near[rows].min(axis=1, keepdims=True)).sum() - (near[rows] > near[rows].min(axis=1, keepdims=True)).sum()
+            links[rows], near[rows] = ids, each
+        if changes <= FEW_CHANGES * degree * n:
+            break
+    return _around(links, near)
+
+
+class _Cell:
+    """The vectors of a cell and their graph, in which equal vectors are one node."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, most: int):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors, self.most = ids[order], vectors[order], most
+        nodes, node = np.unique(self.vectors, axis=0, return_inverse=True)
+        self.rows = np.argsort(node.ravel(), kind="stable")  # of each node, by id
+        self.sizes = np.bincount(node.ravel())
+        lengths = np.sqrt(np.square(nodes.astype(np.float64)).sum(axis=1))
+        level = _level(nodes, lengths.max())
+        self.around = neighbour_graph((level - level.mean(axis=0)).astype(np.float32))
+        self.nodes = (nodes / lengths.max()).astype(np.float32)
+        some = np.random.default_rng(7).permutation(len(nodes))[:ENTRIES // 2]
+        self.entries = np.union1d(np.argsort(-lengths, kind="stable")[:ENTRIES // 2], some)
+        self.width = 0
+
+    def reached(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy search: the best nodes for each query that lead on from the entries, and their products.
+
+        What one query reaches is scored for all of them. The search ends once it has followed the
+        best ``width`` nodes of every query.
+        """
+        seen, followed = np.zeros((2, len(self.nodes)), bool)
+        best, near, fresh = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0), np.float32), self.entries
+        while len(fresh):
+            seen[fresh] = True
+            best = np.hstack([best, np.tile(fresh, (len(queries), 1))])
+            near = np.hstack([near, queries @ self.nodes[fresh].T])
+            if best.shape[1] > width:
+                top = np.argpartition(-near, width - 1, axis=1)[:, :width]
+                best, near = np.take_along_axis(best, top, 1), np.take_along_axis(near, top, 1)
+            ahead = np.unique(best[~followed[best]])
+            followed[ahead] = True
+            fresh = np.unique(self.around[ahead])
+            fresh = fresh[~seen[fresh]]
+        return best, near
+
+    def _wide_enough(self, queries: np.ndarray) -> int:
+        width, most = 2 * self.most, min(self.most, len(self.nodes))
+        last = -np.partition(-(queries @ self.nodes.T), most - 1, axis=1)[:, most - 1:most]
+        while width < len(self.nodes):
+            right = sum((self.reached(queries[k:k + 1], width)[1] >= last[k] - 1e-6).sum().clip(max=most) for k in range(len(queries)))
+            if right >= RECALL * most * len(queries):
+                break
+            width *= 2
+        return width
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The best rows for each query but its own: (query_id, found), with exact products."""
+        queries = (vectors / np.sqrt(np.square(vectors.astype(np.float64)).sum(axis=1, keepdims=True))).astype(np.float32)
+        self.width = self.width or self._wide_enough(queries[:SAMPLE])
+        copies = np.arange(min(self.most + 1, self.sizes.max()))
+        first = np.cumsum(self.sizes) - self.sizes
+        for k in range(0, len(ids), BLOCK):
+            own, x = ids[k:k + BLOCK, None], vectors[k:k + BLOCK].astype(np.float64)
+            best, near = self.reached(queries[k:k + BLOCK], self.width)
+            best = np.take_along_axis(best, np.argsort(-near, axis=1, kind="stable")[:, :2 * self.most], 1)[:, :, None]
+            there = (copies < self.sizes[best]).reshape(len(x), -1)
+            rows = self.rows[np.where(copies < self.sizes[best], first[best] + copies, 0)].reshape(len(x), -1)
+            scores = (self.vectors[rows].astype(np.float64) @ x[:, :, None])[:, :, 0]
+            scores[~there | (self.ids[rows] == own)] = -np.inf
+            order = np.lexsort((self.ids[rows], -scores), axis=1)[:, :self.most]
+            found = zip(own[:, 0].tolist(), np.take_along_axis(scores, order, 1).tolist(), self.ids[np.take_along_axis(rows, order, 1)].tolist())
+            yield pd.DataFrame([(q, [{"less": -s, "vec_id": i} for s, i in zip(each, other) if s > -np.inf]) for q, each, other in found],
+                               columns=["query_id", "found"])
+
+
+def _searched(most: int):
+    """For ``mapInPandas``: rows come by part, in each the vectors before the queries."""
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, held, cell = None, [], None
+        for batch in batches:
+            for (number, query), rows in batch.groupby(["part", "query"]):
+                if number != part:
+                    part, held, cell = number, [], None
+                some = rows["vec_id"].to_numpy(), _stacked(rows["embedding"])
+                if not query:
+                    held.append(some)
+                elif held or cell:
+                    if not cell:
+                        cell, held = _Cell(*map(np.concatenate, zip(*held)), most), []
+                    yield from cell.search(*some)
+    return searched
 
 
 def nearest(vectors: DataFrame, query_ids: DataFrame, most: int = 20) -> DataFrame:
     """The vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     vectors: vec_id and embedding; query_ids: vec_id of the rows to search for, whose own row is
-    no answer. All vectors are in the graph; equal ones are one node, of which enough rows are
+    no answer. All vectors are in a graph; equal ones are one node, of which enough rows are
     listed. The search is approximate: it is widened until it finds RECALL of the true answers to a
     sample of the queries. The scores are exact, and ties go to the smaller vec_id.
     Vectors that are null, zero, of unusual length or not finite take no part. Other columns are
     ignored; vec_id is taken to be unique. Without usable vectors the result is empty.
     """
-    scratch = Scratch(vectors.sparkSession, "neighbours")
-    good = scratch.save(usable(vectors))
-    packer = _Packer(good)
-    nodes = scratch.save(good.groupBy("embedding").agg(F.min("vec_id").alias("id"))
-                         .select("id", "embedding", packer.nodes().alias("v")))
-    graph = neighbour_graph(nodes.select("id", "v"), scratch)
-    asked = scratch.save(good.join(query_ids.select("vec_id").distinct(), "vec_id"))
-    copies = scratch.save(_few(good.join(nodes.select("id", "embedding"), "embedding").select("id", "vec_id"),
-                               "id", most + 1, "vec_id"))
-    length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    longest = [r.id for r in nodes.select("id").orderBy(length.desc(), "id").limit(ENTRIES // 2).collect()]
-    sample = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    # An answer is right if it is no worse than the last true one: equal vectors are as good as each other.
-    last = {r.query_id: r for r in _exact(good, sample, most).groupBy("query_id").agg(
-        F.min("score").alias("score"), F.count(F.lit(1)).alias("n")).collect()}
-    count, width = nodes.count(), 1
-    while True:
-        close = _search(asked.select(F.col("vec_id").alias("id"), packer.queries().alias("v")),
-                        nodes.select("id", "v"), graph, longest, width, scratch)
-        found = scratch.save(_scored(close.join(copies, "id").where("query != vec_id"), good, asked, most))
-        answers = found.where(F.col("query_id").isin([q.vec_id for q in sample])).collect()
-        right = sum(a.score >= last[a.query_id].score - 1e-9 * abs(last[a.query_id].score) for a in answers)
-        if right >= RECALL * sum(r.n for r in last.values()) or width * BEAM >= count:
-            return found
-        scratch.drop(found)
-        width *= 2
-
-
-def _scored(pairs: DataFrame, good: DataFrame, asked: DataFrame, most: int) -> DataFrame:
-    """The best of the pairs (query, vec_id) of each query, by their inner product."""
-    scored = (pairs.join(good, "vec_id")
-              .join(asked.select(F.col("vec_id").alias("query"), F.col("embedding").alias("q")), "query")
-              .select(F.col("query").alias("query_id"), "vec_id", _product("q", "embedding").alias("score")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-            .select("query_id", "rank", "vec_id", "score"))
-
-
-def _exact(good: DataFrame, sample: list, most: int) -> DataFrame:
-    """The scores of the true answers to a few queries, compared with all vectors: (query_id, score)."""
-    ids = np.array([q.vec_id for q in sample], np.int64)
-    queries = np.array([q.embedding for q in sample], np.float64)
-
-    def best(batches):
+    asked = query_ids.select("vec_id", F.lit(True).alias("asked")).distinct()
+    good = Scratch(vectors.sparkSession, "neighbours").save(
+        usable(vectors).join(asked, "vec_id", "left"), **{"parquet.enable.dictionary": "false"})
+    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    count, longest = good.agg(F.count(F.lit(1)), F.max(F.sqrt(squares))).first()
+    size = min(CELL, max(SMALL_CELL, count // TASKS))
+    wanted = count // size + 1
+
+    def some(rows: DataFrame, n: int) -> pd.DataFrame:
+        return rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toPandas()
+
+    fitted = some(good, max(FITTED, FITTED_PER_CELL * wanted))
+    cells = _Cells(_stacked(fitted["embedding"]) if count else np.zeros((1, 1)), wanted, longest or 1.0)
+    visited = _cells_to_visit(good, some(good.where("asked"), SAMPLE), cells, most)
+
+    @F.pandas_udf("long")
+    def cell(x: pd.Series) -> pd.Series:
+        return pd.Series(cells.of(_stacked(x)) if len(x) else [], dtype="int64")
+
+    for number, n in good.groupBy(cell("embedding")).count().collect():
+        cells.parts[number] = -(-n // (2 * size))
+
+    @F.pandas_udf("long")
+    def part(x: pd.Series, draw: pd.Series) -> pd.Series:
+        own = cells.of(_stacked(x)) if len(x) else np.zeros(0, np.int64)
+        return pd.Series(np.cumsum(cells.parts)[own] - 1 - draw.to_numpy() % cells.parts[own], dtype="int64")
+
+    @F.pandas_udf("array<long>")
+    def parts(x: pd.Series) -> pd.Series:
+        return pd.Series([cells.parts_of(c[:visited]) for c in cells.order(_stacked(x))] if len(x) else [], dtype=object)
+
+    dealt = good.select(part("embedding", F.xxhash64("vec_id")).alias("part"), F.lit(False).alias("query"), "vec_id", "embedding").union(
+        good.where("asked").select(F.explode(parts("embedding")), F.lit(True), "vec_id", "embedding"))
+    found = (dealt.repartition(int(cells.parts.sum()), "part").sortWithinPartitions("part", "query")
+             .mapInPandas(_searched(most), "query_id long, found array<struct<less:double,vec_id:long>>"))
+    return (found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, most).alias("found"))
+            .select("query_id", F.posexplode("found").alias("nth", "x"))
+            .select("query_id", (F.col("nth") + 1).alias("rank"), "x.vec_id", (-F.col("x.less")).alias("score")))
+
+
+def _cells_to_visit(good: DataFrame, sample: pd.DataFrame, cells: _Cells, most: int) -> int:
+    """In how many cells a query has RECALL of its true answers, by comparing a few queries with all vectors."""
+    if not len(sample):
+        return 1
+    ids, queries = sample["vec_id"].to_numpy(), _stacked(sample["embedding"]).astype(np.float64)
+    turn = np.argsort(cells.order(queries), axis=1)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch) and len(ids):
-                near = queries @ np.stack(batch.embedding.to_list()).astype(np.float64).T
-                near[ids[:, None] == batch.vec_id.to_numpy()] = -np.inf
+            if len(batch):
+                x = _stacked(batch["embedding"])
+                near = queries @ x.astype(np.float64).T
+                near[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
                 top = np.argsort(-near, axis=1, kind="stable")[:, :most]
-                yield pd.DataFrame({"query_id": np.repeat(ids, top.shape[1]), "vec_id": batch.vec_id.to_numpy()[top].ravel(),
-                                    "score": np.take_along_axis(near, top, 1).ravel()})
-
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (good.mapInPandas(best, "query_id long, vec_id long, score double").where("score > double('-infinity')")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("query_id", "score"))
+                yield pd.DataFrame({"query_id": np.repeat(ids, top.shape[1]), "score": np.take_along_axis(near, top, 1).ravel(),
+                                    "turn": np.take_along_axis(turn, cells.of(x)[top], 1).ravel()})
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "turn")
+    turns = (good.select("vec_id", "embedding").mapInPandas(best, "query_id long, score double, turn long")
+             .where("score > double('-infinity')").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+             .groupBy("turn").count().orderBy("turn").collect())
+    held = np.cumsum([r["count"] for r in turns])
+    return turns[int(np.searchsorted(held, RECALL * held[-1]))].turn + 1 if turns else 1

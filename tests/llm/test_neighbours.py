@@ -29,3 +29,12 @@ def test_a_few_very_long_vectors(spark):
     near[np.arange(len(queries)), queries] = -np.inf
     right = [len(set(found[q]) & set(np.argsort(-row)[:20].tolist())) / 20 for q, row in zip(queries, near)]
     assert len(found) == len(queries) and np.mean(right) >= 0.9 and min(right) >= 0.5
+
+
+def test_each_vector_is_dealt_once(spark):
+    x = np.random.default_rng(5).normal(size=(9000, 16)).astype(np.float32)
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    plan = neighbours.nearest(df, df.where("vec_id % 900 = 0"))._jdf.queryExecution().optimizedPlan().toString()
+    # One exchange deals vectors and queries to the cells; the other gathers what was found.
+    assert plan.count("RepartitionByExpression") == 1 and "Join" not in plan
+    assert plan.count("Aggregate") == 1
