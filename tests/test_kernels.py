@@ -116,6 +116,14 @@ def test_products_fitted_together_keep_their_own_days(spark):
     assert (held.additive - held.sales).abs().max() < 0.5
 
 
+def test_sales_reach_the_fits_as_arrow_tables(spark):
+    """Turning every forecast row into pandas objects and back took longer than the fits."""
+    daily = _daily(spark, [(day, 4) for day in range(8)])
+    for forecasts in forecast.forecast_additive(daily), forecast.held_out_forecasts(daily):
+        plan = forecasts._jdf.queryExecution().executedPlan().toString()
+        assert "FlatMapGroupsInArrow" in plan and "InPandas" not in plan
+
+
 def test_held_out_sales_change_no_forecast(spark):
     earlier = [(day, 3 + day % 4) for day in range(36)]
     forecasts = [forecast.held_out_forecasts(_daily(spark, [*earlier, (60, n), (65, 5 * n)]))
