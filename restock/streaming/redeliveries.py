@@ -1,9 +1,10 @@
 """Daily sales with every sale counted once, kept current while the log arrives as a stream.
 
 Tills send some sales again, up to weeks later. The first row of a txn_id to land is the sale; all
-later ones are redeliveries. Which sales have landed is a table of its own, with one folder for each
-micro-batch: a micro-batch that is tried again replaces its folder and does not see it, so that it
-comes to the same result.
+later ones are redeliveries. The deliveries that have landed are a table of their own, with one folder
+for each micro-batch: a micro-batch that is tried again replaces its folder and does not see it, so
+that it comes to the same result. The daily sums are taken from that folder, so that a micro-batch is
+cleaned and compared with earlier ones only once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from restock.streaming.sales_stream import StreamPaths, run_batches
 DELIVERED_TABLE = T.StructType([
     T.StructField("product_id", T.StringType()), T.StructField("date", T.DateType()),
     T.StructField("again", T.BooleanType()), T.StructField("units", T.LongType()), T.StructField("month", T.DateType())])
-_LANDED_TABLE = T.StructType([T.StructField("txn_id", T.LongType()), T.StructField("batch", T.LongType())])
+_LANDED_TABLE = T.StructType([
+    T.StructField("txn_id", T.LongType()), *DELIVERED_TABLE.fields[:4], T.StructField("batch", T.LongType())])
 
 
 def first_deliveries(rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -42,18 +44,18 @@ def run_redelivered_sales(spark: SparkSession, paths: StreamPaths, files_per_tri
     delivered, landed = f"{paths.table}/delivered", f"{paths.table}/landed"
 
     def add(session: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        kept = cleaning.clean_transactions(rows)
         # Parquet keeps the range of txn_id of each file, so that only files with such ids are read.
-        low, high = kept.agg(F.min("txn_id"), F.max("txn_id")).first()
+        low, high = rows.agg(F.min("txn_id"), F.max("txn_id")).first()
         earlier = (tables.read_or_empty(session, landed, _LANDED_TABLE)
-                   .where((F.col("batch") < batch_id) & F.col("txn_id").between(low, high)))
-        marked = first_deliveries(kept, earlier)
-        date = F.to_date("date")
-        sums = (marked.groupBy("product_id", date.alias("date"), "again").agg(F.sum("sales").cast("long").alias("units"))
+                   .where((F.col("batch") < batch_id) & F.col("txn_id").between(low, high) & F.expr("again is not true")))
+        kept = cleaning.clean_transactions(rows).select(
+            "txn_id", "product_id", F.to_date("date").alias("date"), F.col("sales").alias("units"), "loaded_at")
+        folder = f"{landed}/batch={batch_id}"
+        first_deliveries(kept, earlier).drop("loaded_at").write.mode("overwrite").parquet(folder)
+        sums = (session.read.schema(T.StructType(_LANDED_TABLE.fields[:-1])).parquet(folder)
+                .groupBy("product_id", "date", "again").agg(F.sum("units").cast("long").alias("units"))
                 .withColumn("month", F.trunc("date", "MM")))
         tables.add_totals(session, delivered, sums, f"stream-{batch_id}", DELIVERED_TABLE, "units", "month")
-        (marked.where(~F.col("again")).select("txn_id").sort("txn_id")
-         .write.mode("overwrite").parquet(f"{landed}/batch={batch_id}"))
 
     run_batches(spark, paths, files_per_trigger, add)
     counted = tables.read_or_empty(spark, delivered, DELIVERED_TABLE)

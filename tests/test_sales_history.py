@@ -73,3 +73,7 @@ def test_sales_delivered_again_change_nothing(spark):
     # The same sale on another day and with other units is still a redelivery.
     assert land((1, "2024-01-07", 9, 5), (3, "2024-01-05", 1, 5)) == [(0, 9), (4, 3), (4, 4)]
     assert land(*first) == [(0, 9), (4, 9), (4, 12)]
+    # The daily sums come from the deliveries that each micro-batch has marked, once.
+    landed = spark.read.parquet(f"{paths.table}/landed")
+    assert sorted(tuple(r) for r in landed.groupBy("batch", "again").sum("units").collect()) == [
+        (0, False, 7), (0, True, 7), (1, False, 1), (1, True, 9), (2, True, 14)]
