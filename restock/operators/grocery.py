@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from restock import settings
 from restock.functions import parsing
 from restock.operators.ranking import top_k
+from restock.session import python_stage_partitions
 
 COUNT_COLUMNS = ("Stock_Quantity", "Reorder_Level", "Reorder_Quantity", "Sales_Volume",
                  "Inventory_Turnover_Rate")
@@ -154,9 +155,12 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
         count("Sales_Volume").alias("total"),
         F.least(start, end).alias("first_day"), F.greatest(start, end).alias("last_day"),
         F.xxhash64(*[F.col(c).cast("string") for c in feed.columns]).alias("__row"))
-    # The one shuffle: feed rows by content, before they are spread over days.
+    # The one shuffle: feed rows by content, before they are spread over days. A feed row is small
+    # and its days are many: an explicit partition count keeps adaptive coalescing from leaving
+    # them to a few tasks.
     copies = Window.partitionBy("__row").orderBy("product_id")
-    base = base.filter(F.col("total") > 0).withColumn("__copy", F.row_number().over(copies))
+    base = base.filter(F.col("total") > 0).repartition(2 * python_stage_partitions(feed.sparkSession), "__row")
+    base = base.withColumn("__copy", F.row_number().over(copies))
     n_days = (F.datediff("last_day", "first_day") + 1).cast("long")
     # Weekend days in the span: two per full week plus those in the last partial week.
     tail_start = F.date_add("first_day", (F.floor(n_days / 7) * 7).cast("int"))
@@ -175,16 +179,17 @@ def spread_sales(feed: DataFrame, as_of: dt.date, seed: int = 42,
     spans = spans.withColumn(
         "__left", F.col("total") - (F.col("n_days") - F.col("n_weekend")) * F.col("per_weekday")
         - F.col("n_weekend") * F.col("per_weekend"))
+    # Numbers below n_days are the days themselves, those from there on the leftover units
+    # (fewer than the days), each hashed onto one day of the span.
     keys = ["__row", "__copy", "product_id", "category", "first_day"]
-    floors = F.transform(F.sequence(F.lit(0), (F.col("n_days") - 1).cast("int")), lambda i: F.struct(
-        i.alias("day"), F.when(F.dayofweek(F.date_add("first_day", i)).isin(1, 7), F.col("per_weekend"))
-        .otherwise(F.col("per_weekday")).cast("long").alias("units")))
-    # Leftover units (fewer than the days): each hashed onto one day of the span.
-    extras = F.transform(F.filter(F.sequence(F.lit(0), F.col("__left").cast("int")), lambda u: u > 0), lambda u: F.struct(
-        F.pmod(F.xxhash64(F.lit(seed), "__row", "__copy", u), F.col("n_days")).cast("int").alias("day"),
-        F.lit(1).cast("long").alias("units")))
-    spread = (spans.select(*keys, F.explode(F.concat(floors, extras)).alias("__d"))
-              .groupBy(*keys, F.col("__d.day").alias("__i")).agg(F.sum("__d.units").alias("sales"))
+    at, unit = F.col("__at"), F.col("__at") - F.col("n_days").cast("int") + 1
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "__row", "__copy", unit), F.col("n_days")).cast("int")
+    weekend = F.dayofweek(F.date_add("first_day", at)).isin(1, 7)
+    is_day = at < F.col("n_days")
+    spread = (spans.select("*", F.explode(F.sequence(F.lit(0), (F.col("n_days") + F.col("__left") - 1).cast("int"))).alias("__at"))
+              .select(*keys, F.when(is_day, at).otherwise(drawn).alias("__i"),
+                      F.when(~is_day, 1).when(weekend, F.col("per_weekend")).otherwise(F.col("per_weekday")).alias("units"))
+              .filter(F.col("units") > 0).groupBy(*keys, "__i").agg(F.sum("units").alias("sales"))
               .filter(F.col("sales") > 0))
     return spread.select(F.date_add("first_day", F.col("__i")).alias("date"), "product_id",
                          "category", F.col("sales").cast("long").alias("sales"))

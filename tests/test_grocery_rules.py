@@ -84,6 +84,12 @@ def test_spread_laws(spark):
     assert out.filter(F.col("sales") <= 0).count() == 0
 
 
+def test_spread_shares_the_days_of_few_rows_among_tasks(spark):
+    feed = _feed(spark, [(f"p{k}", "x", "1/1/2024", "12/31/2024", "900") for k in range(100)])
+    out = grocery.spread_sales(feed, dt.date(2025, 1, 1))
+    assert out.select(F.spark_partition_id()).distinct().count() >= 8
+
+
 def test_cleaning_audit_counts(spark):
     cols = ["Product_ID", "Product_Name", "Category", "Stock_Quantity", "Reorder_Level",
             "Reorder_Quantity", "Sales_Volume", "percentage", "Status"]
