@@ -48,6 +48,13 @@ def test_smoothing_windows_serve_all_passes_with_the_same_weights(monkeypatch):
     assert len(built) == 2 * 16 + 1
 
 
+@pytest.mark.parametrize("size", [1, 17, 18, 33, 53])
+def test_inverse_by_halves_is_the_inverse(size):
+    rows = np.random.default_rng(7).normal(size=(4, 90, size)) * np.logspace(0, 3, size)
+    squares = rows.transpose(0, 2, 1) @ rows
+    assert forecast._inverse(squares) @ squares == pytest.approx(np.broadcast_to(np.eye(size), squares.shape), abs=1e-6)
+
+
 def test_additive_recovers_trend_and_week():
     days = np.arange(np.datetime64("2023-01-01"), np.datetime64("2023-07-01"))
     t = np.arange(len(days))
